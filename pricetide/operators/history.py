@@ -204,14 +204,12 @@ DAILY_HIGH_LOW_LAST_SQL = COMPACT_BACKFILL_SQL.replace(
     "FROM prices", "FROM (" + DEDUPE_QUOTES_SQL + ")")
 
 COMPACTION_REPORT_SQL = """
-WITH kept AS (""" + COMPACT_BACKFILL_SQL + """)
-SELECT p.security_id, CAST(p.value_ts AS DATE) AS value_day,
-  CAST(count(*) AS BIGINT) AS rows_before,
-  CAST((SELECT count(*) FROM kept k WHERE k.security_id = p.security_id
-        AND CAST(k.value_ts AS DATE) = CAST(p.value_ts AS DATE)) AS BIGINT) AS rows_after,
-  CAST(count(*) AS BIGINT) - CAST((SELECT count(*) FROM kept k WHERE k.security_id = p.security_id
-        AND CAST(k.value_ts AS DATE) = CAST(p.value_ts AS DATE)) AS BIGINT) AS deleted
-FROM prices p GROUP BY p.security_id, CAST(p.value_ts AS DATE)
+WITH kept AS (""" + COMPACT_BACKFILL_SQL + """),
+k AS (SELECT security_id, CAST(value_ts AS DATE) AS d, count(*) AS n FROM kept GROUP BY 1, 2),
+p AS (SELECT security_id, CAST(value_ts AS DATE) AS d, count(*) AS n FROM prices GROUP BY 1, 2)
+SELECT p.security_id, p.d AS value_day, CAST(p.n AS BIGINT) AS rows_before,
+  CAST(k.n AS BIGINT) AS rows_after, CAST(p.n - k.n AS BIGINT) AS deleted
+FROM p JOIN k ON p.security_id = k.security_id AND p.d = k.d
 """
 
 

@@ -35,8 +35,10 @@ from pricetide.schemas import PRICE_COLUMNS, PRICE_KEY
 
 RUN_COLUMNS = ["run_ts", "run_id"]
 
+# Arrow turns NaN into NULL on the way back from pandas, so the fold
+# returns explicit NULL and NaN flags next to the price.
 _FOLD_SCHEMA = ("security_id long, ts_us long, price double, price_null boolean, "
-                "currency string, source string")
+                "price_nan boolean, currency string, source string")
 
 
 def _run_winners(quotes: DataFrame) -> DataFrame:
@@ -90,6 +92,7 @@ def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
         "ts_us": list(state.keys()),
         "price": [v[0] for v in state.values()],
         "price_null": [v[1] for v in state.values()],
+        "price_nan": [(not v[1]) and math.isnan(v[0]) for v in state.values()],
         "currency": [v[2] for v in state.values()],
         "source": [v[3] for v in state.values()],
     })
@@ -146,7 +149,8 @@ def apply_runs(history: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFr
                          "currency", "source", "kind", "run_ts", "run_id", "ft_ts", "ft_id"))
     folded = (folded_in.groupBy("security_id", DAY).applyInPandas(_fold_group, _FOLD_SCHEMA)
               .select("security_id", micros_to_ts("ts_us").alias("value_ts"),
-                      F.when(~F.col("price_null"), F.col("price")).alias("price"),
+                      F.when(F.col("price_nan"), F.lit(float("nan")))
+                      .when(~F.col("price_null"), F.col("price")).alias("price"),
                       "currency", "source"))
     out = untouched.unionByName(simple_out).unionByName(folded)
     return out, first_touch.select(DAY)
