@@ -164,16 +164,14 @@ def tenor_curve(payloads: DataFrame, product_type: str, tenors) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def _truthy(v: Column) -> Column:
-    """Truthiness of a JSON value: present, not null, not false, not a
-    numeric zero, not an empty string, array or object."""
+    """Whether a JSON value may be used: present, not null, not false, not
+    a numeric zero and not an empty string."""
     t = F.schema_of_variant(v)
     as_double = F.try_variant_get(v, "$", "double")
     return (v.isNotNull() & (t != "VOID")
             & ~((t == "BOOLEAN") & ~F.coalesce(F.try_variant_get(v, "$", "boolean"), F.lit(False)))
             & ~(t.rlike(_NUMERIC_TYPE) & (as_double == 0))
-            & ~((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
-            & ~(t.startswith("ARRAY") & (F.array_size(F.try_variant_get(v, "$", "array<variant>")) == 0))
-            & ~(t.startswith("OBJECT") & (t == "OBJECT<>")))
+            & ~((t == "STRING") & (F.try_variant_get(v, "$", "string") == "")))
 
 
 def _number(v: Column) -> Column:
@@ -187,8 +185,8 @@ def extract_json_quotes(payloads: DataFrame, field: str = "last",
                         fallback_field: str = "previousLast") -> DataFrame:
     """An index level from every quote payload.
 
-    ``field`` is used when it is present and truthy (not null, zero, false
-    or empty); otherwise ``fallback_field``. The used value, a number or a
+    ``field`` is used when it is present and not null, numeric zero, false
+    or an empty string; otherwise ``fallback_field``. The used value, a number or a
     numeric string, is the price ('0' gives 0.0). A body that is not a JSON
     object, or a used value that is absent, null or not numeric, is an
     error.
