@@ -26,7 +26,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.functions.times import micros_to_ts, ts_to_micros
@@ -71,30 +71,43 @@ def _fold_group(pdf: pd.DataFrame) -> pd.DataFrame:
     """Replay one (security, day) group: stored rows first, then each run's
     quotes followed by a compaction. The day's first compaction happens at
     the first run touching the day, even without quotes of this group."""
-    first_touch = (int(pdf["ft_ts"].iloc[0]), str(pdf["ft_id"].iloc[0]))
+    first_touch = (int(pdf["ft_ts"].iat[0]), str(pdf["ft_id"].iat[0]))
+    kind = pdf["kind"].to_numpy()
+    ts = pdf["ts_us"].to_numpy()
+    price = pdf["price"].to_numpy()
+    is_null = pdf["price_null"].to_numpy()
+    ccy = pdf["currency"].tolist()
+    src = pdf["source"].tolist()
+    run_ts = pdf["run_ts"].tolist()
+    run_id = pdf["run_id"].tolist()
     state: dict = {}
-    stored = pdf[pdf["kind"] == 0]
-    for ts, price, is_null, ccy, src in zip(stored["ts_us"], stored["price"], stored["price_null"],
-                                            stored["currency"], stored["source"]):
-        state[int(ts)] = (price, bool(is_null), ccy, src)
-    fed = pdf[pdf["kind"] == 1].sort_values(["run_ts", "run_id"], kind="stable")
-    runs = list(dict.fromkeys(zip(fed["run_ts"].astype("int64"), fed["run_id"].astype(str))))
-    if not runs or runs[0] != first_touch:
+    fed = []
+    for i in range(len(kind)):
+        if kind[i] == 0:
+            state[int(ts[i])] = (float(price[i]), bool(is_null[i]), ccy[i], src[i])
+        else:
+            fed.append(((int(run_ts[i]), str(run_id[i])), i))
+    fed.sort(key=lambda e: e[0])
+    if not fed or fed[0][0] != first_touch:
         state = _top3(state)
-    for (run_ts, run_id), rows in fed.groupby(["run_ts", "run_id"], sort=True):
-        for ts, price, is_null, ccy, src in zip(rows["ts_us"], rows["price"], rows["price_null"],
-                                                rows["currency"], rows["source"]):
-            state[int(ts)] = (price, bool(is_null), ccy, src)
+    k = 0
+    while k < len(fed):
+        run = fed[k][0]
+        while k < len(fed) and fed[k][0] == run:
+            i = fed[k][1]
+            state[int(ts[i])] = (float(price[i]), bool(is_null[i]), ccy[i], src[i])
+            k += 1
         state = _top3(state)
-    sec = int(pdf["security_id"].iloc[0])
+    sec = int(pdf["security_id"].iat[0])
+    values = list(state.values())
     return pd.DataFrame({
         "security_id": [sec] * len(state),
         "ts_us": list(state.keys()),
-        "price": [v[0] for v in state.values()],
-        "price_null": [v[1] for v in state.values()],
-        "price_nan": [(not v[1]) and math.isnan(v[0]) for v in state.values()],
-        "currency": [v[2] for v in state.values()],
-        "source": [v[3] for v in state.values()],
+        "price": [v[0] for v in values],
+        "price_null": [v[1] for v in values],
+        "price_nan": [(not v[1]) and math.isnan(v[0]) for v in values],
+        "currency": [v[2] for v in values],
+        "source": [v[3] for v in values],
     })
 
 
@@ -132,12 +145,17 @@ def apply_runs(history: DataFrame, quotes: DataFrame) -> tuple[DataFrame, DataFr
     fed = q.select(*PRICE_COLUMNS, DAY, F.lit(1).alias("kind"), *RUN_COLUMNS)
     rows = stored.unionByName(fed)
 
-    writes = rows.groupBy("security_id", DAY, "value_ts").agg(F.count(F.lit(1)).alias("n"))
-    complex_groups = (writes.where(F.col("n") > 1).select("security_id", DAY).distinct()
-                      .withColumn("_complex", F.lit(True)))
-    tagged = rows.join(complex_groups, ["security_id", DAY], "left")
-
-    simple = tagged.where(F.col("_complex").isNull()).select(*PRICE_COLUMNS, DAY)
+    # A group is complex when some key occurs twice in it. One window per
+    # (security, day), ordered by time, finds repeated keys; the compaction
+    # aggregate and the fold below reuse its partitioning, so the touched
+    # rows are shuffled once.
+    group = Window.partitionBy("security_id", DAY)
+    repeated = F.coalesce(F.lag("value_ts").over(group.orderBy("value_ts")) == F.col("value_ts"),
+                          F.lit(False))
+    tagged = (rows.withColumn("_rep", repeated)
+              .withColumn("_complex", F.max("_rep").over(group)))
+
+    simple = tagged.where(~F.col("_complex")).select(*PRICE_COLUMNS, DAY)
     simple_out = (daily_keepers(simple).select("security_id", F.inline("kept"))
                   .select(*PRICE_COLUMNS))
 

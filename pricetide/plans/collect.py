@@ -79,12 +79,21 @@ def writable_feed_rows(resolved: DataFrame, cfg: RunConfig) -> DataFrame:
     return resolved.where(F.col("reason").isNull() & rejection_reason(cfg.positive_sources).isNull())
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a small intermediate result (extracted rows carry
+    no bodies) so the extraction runs once per job, not once per action."""
+    from pricetide.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def feed_quotes(payloads: DataFrame, feed_series: DataFrame, securities: DataFrame,
                 cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
     """(quotes of a feed run over the newest payload per feed key, the
     resolved rows with their verdicts)."""
     latest = feeds.newest_payloads(payloads, cfg.as_of)
-    resolved = feeds.resolved_feeds(latest, feed_series, securities, cfg)
+    resolved = _materialized(feeds.resolved_feeds(latest, feed_series, securities, cfg))
     quotes = (feeds.feed_quotes(writable_feed_rows(resolved, cfg), ts_literal(cfg.run_minute))
               .withColumn("seq", F.lit(micros_of(cfg.as_of)).cast("long"))
               .select(*QUOTE_COLUMNS))
@@ -103,14 +112,16 @@ def feed_report(payloads: DataFrame, resolved: DataFrame) -> DataFrame:
 
 
 def collect_feed_prices(prices: DataFrame, payloads: DataFrame, feed_series: DataFrame,
-                        securities: DataFrame, cfg: RunConfig, quote_days: list) -> RunResult:
+                        securities: DataFrame, cfg: RunConfig) -> RunResult:
     """One feed run: upsert the newest payloads' quotes, then compact the
-    run day, even when every feed failed. ``quote_days`` are the value days
-    of the quotes (fund and coin pages carry their own dates)."""
+    run day, even when every feed failed. The days to write are the run day
+    and the value days of the quotes (fund and coin pages carry their own
+    dates); they are bounded by the calendar and collected."""
     quotes, resolved = feed_quotes(payloads, feed_series, securities, cfg)
     upserted = history.upsert_prices(prices, quotes)
     out = history.compact_prices(upserted, [cfg.run_date])
-    latest = feeds.newest_payloads(payloads, cfg.as_of)
+    latest = feeds.newest_payloads(payloads, cfg.as_of).select("feed", "body")
+    quote_days = [r[0] for r in history.touched_days(quotes).collect()]
     days = sorted(set(quote_days) | {cfg.run_date})
     return RunResult(out, quotes, feed_report(latest, resolved), days)
 
@@ -132,7 +143,7 @@ def payload_runs(payloads: DataFrame, feed_series: DataFrame, securities: DataFr
     """Every payload as one run at its fetch time: (quotes tagged with the
     run order, resolved rows with their verdicts). The run minute is
     ``fetched_at`` floored to the minute."""
-    resolved = feeds.resolved_feeds(payloads, feed_series, securities, cfg)
+    resolved = _materialized(feeds.resolved_feeds(payloads, feed_series, securities, cfg))
     quotes = (feeds.feed_quotes(writable_feed_rows(resolved, cfg), floor_minute("fetched_at"))
               .select("security_id", "value_ts", "price", "currency", "source",
                       ts_to_micros("fetched_at").alias("run_ts"), F.col("payload_id").alias("run_id")))
