@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 # Path layout of a landed response: feed, feed key and payload id.
 _PATH = r"/([^/]+)/([^/]+)/([^/]+)\.raw$"
+_KEY = ["payload_id", "feed", "feed_key"]
+
+
+def _keys(path_col):
+    return [F.regexp_extract(path_col, _PATH, i).alias(name)
+            for i, name in ((3, "payload_id"), (1, "feed"), (2, "feed_key"))]
 
 
 def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
@@ -16,16 +22,18 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
     row per file, read in parallel). Feed, feed key and payload id come
     from the path; ``body`` is the bytes decoded as UTF-8 with each invalid
     sequence replaced by U+FFFD, so undecodable bytes never fail the job.
-    An empty file gives an empty body.
+
+    File sources make no read split for a zero-length file, so the file
+    list of the source's index (already held by the Spark driver) supplies
+    the empty files, which get an empty body and 0 bytes.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.raw")
              .load(path))
-    return files.select(
-        F.regexp_extract("path", _PATH, 3).alias("payload_id"),
-        F.regexp_extract("path", _PATH, 1).alias("feed"),
-        F.regexp_extract("path", _PATH, 2).alias("feed_key"),
-        F.col("length").alias("n_bytes"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    read = files.select(*_keys("path"), F.col("length").alias("n_bytes"),
+                        F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
+    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(*_keys("path"))
+    empty = (listed.join(files.select(*_keys("path")), _KEY, "left_anti")
+             .select(*_KEY, F.lit(0).cast("long").alias("n_bytes"), F.lit("").alias("body")))
+    return read.unionByName(empty)
