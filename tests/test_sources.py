@@ -9,14 +9,15 @@ def test_scan_payloads_replaces_bad_bytes_and_keeps_empty_files(spark):
     os.makedirs(f"{root}/fund/101")
     os.makedirs(f"{root}/rss/main")
     # Made-up response bodies for the test; one starts with an invalid UTF-8 sequence.
+    damaged = b"\xc3\x28<b>CHF</b> B\xc3\xb6rse"
     with open(f"{root}/fund/101/a7.raw", "wb") as f:
-        f.write(b"\xc3\x28<b>CHF</b> B\xc3\xb6rse")
+        f.write(damaged)
     with open(f"{root}/rss/main/b1.raw", "wb") as f:
         f.write(b"")
     with open(f"{root}/rss/main/ignored.txt", "wb") as f:
         f.write(b"x")
     rows = {r.payload_id: r for r in scan_payloads(spark, root).collect()}
     assert set(rows) == {"a7", "b1"}
-    assert (rows["a7"].feed, rows["a7"].feed_key, rows["a7"].n_bytes) == ("fund", "101", 17)
+    assert (rows["a7"].feed, rows["a7"].feed_key, rows["a7"].n_bytes) == ("fund", "101", len(damaged))
     assert rows["a7"].body == "�(<b>CHF</b> Börse"
     assert (rows["b1"].feed, rows["b1"].n_bytes, rows["b1"].body) == ("rss", 0, "")
