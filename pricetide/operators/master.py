@@ -67,6 +67,13 @@ def ambiguous_names(securities: DataFrame) -> DataFrame:
             .where(F.col("n_securities") >= 2))
 
 
+AMBIGUOUS_NAMES_SQL = """
+SELECT lower(trim(nfc_normalize(name))) AS name_key, CAST(count(*) AS BIGINT) AS n_securities,
+  CAST(count(DISTINCT name) AS BIGINT) AS n_spellings, max(security_id) AS max_security_id
+FROM securities WHERE name IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+
 def unresolved_series(feed_series: DataFrame, securities: DataFrame) -> DataFrame:
     """Configured series whose name resolves to no security, with the
     highest id whose folded name equals the folded series name."""
@@ -81,6 +88,15 @@ def unresolved_series(feed_series: DataFrame, securities: DataFrame) -> DataFram
             .select("feed", "series_key", "name", "candidate_id"))
 
 
+UNRESOLVED_SERIES_SQL = """
+SELECT f.feed, f.series_key, f.name,
+  (SELECT max(s.security_id) FROM securities s
+   WHERE lower(trim(nfc_normalize(s.name))) = lower(trim(nfc_normalize(f.name)))) AS candidate_id
+FROM feed_series f
+WHERE NOT EXISTS (SELECT 1 FROM securities s WHERE s.name = f.name)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Main-security chains
 # ---------------------------------------------------------------------------
@@ -138,6 +154,24 @@ def main_security_roots(securities: DataFrame) -> DataFrame:
                         F.when(F.col("done"), F.col("depth")).cast("int").alias("depth"))
 
 
+MAIN_SECURITY_ROOTS_SQL = """
+WITH RECURSIVE nxt AS (
+  SELECT s.security_id, CASE WHEN s.main_id IS NOT NULL AND s.main_id <> s.security_id
+    AND s.main_id IN (SELECT security_id FROM securities) THEN s.main_id END AS nxt
+  FROM securities s),
+walk(start, cur, depth, seen) AS (
+  SELECT security_id, security_id, 0, [security_id] FROM nxt
+  UNION ALL
+  SELECT w.start, n.nxt, w.depth + 1, list_append(w.seen, n.nxt)
+  FROM walk w JOIN nxt n ON n.security_id = w.cur
+  WHERE n.nxt IS NOT NULL AND NOT list_contains(w.seen, n.nxt)),
+last AS (SELECT start, arg_max(cur, depth) AS cur, max(depth) AS depth FROM walk GROUP BY start)
+SELECT l.start AS security_id, CASE WHEN n.nxt IS NULL THEN l.cur END AS root_id,
+  CASE WHEN n.nxt IS NULL THEN CAST(l.depth AS INTEGER) END AS depth
+FROM last l JOIN nxt n ON n.security_id = l.cur
+"""
+
+
 # ---------------------------------------------------------------------------
 # Orphans
 # ---------------------------------------------------------------------------

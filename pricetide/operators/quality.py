@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.text import clean_currency
 from pricetide.functions.times import date_literal, day_of, ts_literal
+from pricetide.operators.parameters import ACTIVE_TICKERS_SQL
 from pricetide.schemas import PRICE_COLUMNS
 
 # Rule names, in reporting order.
@@ -128,3 +129,12 @@ def missing_price_days(tickers: DataFrame, prices: DataFrame, first_day: dt.date
     present = (prices.where((F.col("value_ts") >= ts_literal(start)) & (F.col("value_ts") < ts_literal(end)))
                .select("security_id", day_of("value_ts").alias("missing_day")).distinct())
     return candidates.join(present, ["security_id", "missing_day"], "left_anti")
+
+
+MISSING_PRICE_DAYS_SQL = """
+WITH t AS (""" + ACTIVE_TICKERS_SQL + """),
+d AS (SELECT CAST(g AS DATE) AS missing_day FROM generate_series(DATE '2024-12-16', DATE '2025-01-15', INTERVAL 1 DAY) x(g)
+      WHERE isodow(g) <= 5)
+SELECT DISTINCT t.security_id, d.missing_day FROM t, d
+WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.security_id = t.security_id AND CAST(p.value_ts AS DATE) = d.missing_day)
+"""

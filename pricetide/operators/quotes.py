@@ -59,6 +59,12 @@ SELECT security_id, value_ts, price, nullif(upper(substring(currency, 1, 3)), ''
 """
 
 
+PREPARED_QUOTES_SQL = """
+SELECT security_id, value_ts, price, nullif(upper(substring(currency, 1, 3)), '') AS currency, source, seq
+FROM quotes WHERE NOT (price IS NULL OR isnan(price) OR (price <= 0 AND source IN ('Valbank Börse')))
+"""
+
+
 def prepare_quotes(quotes: DataFrame, positive_sources) -> DataFrame:
     """Accepted quotes with normalized currencies, ready to upsert."""
     accepted, _ = split_quotes(quotes, positive_sources)

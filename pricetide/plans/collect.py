@@ -14,7 +14,7 @@ from pricetide.config import RunConfig
 from pricetide.functions.text import normalize_currency
 from pricetide.functions.times import floor_minute, micros_of, ts_literal, ts_to_micros
 from pricetide.operators import extract, feeds, history, parameters
-from pricetide.operators.quotes import prepare_quotes, rejection_reason
+from pricetide.operators.quotes import PREPARED_QUOTES_SQL, prepare_quotes, rejection_reason
 from pricetide.operators.runs import apply_runs
 from pricetide.schemas import QUOTE_COLUMNS
 
@@ -138,6 +138,25 @@ def rebuild_history_from_quotes(prices: DataFrame, quotes: DataFrame, cfg: RunCo
     return history.compact_prices(history.upsert_prices(prices, ready), days)
 
 
+REBUILD_HISTORY_FROM_QUOTES_SQL = """
+WITH q AS (""" + PREPARED_QUOTES_SQL + """),
+w AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY security_id, value_ts
+        ORDER BY seq DESC, price DESC NULLS LAST, currency DESC NULLS LAST, source DESC NULLS LAST) AS rn
+      FROM q) WHERE rn = 1),
+u AS (SELECT p.security_id, p.value_ts, p.price, p.currency, p.source FROM prices p
+      WHERE NOT EXISTS (SELECT 1 FROM w WHERE w.security_id = p.security_id AND w.value_ts = p.value_ts)
+      UNION ALL SELECT security_id, value_ts, price, currency, source FROM w),
+days AS (SELECT DISTINCT CAST(value_ts AS DATE) AS d FROM q),
+r AS (SELECT *, CAST(value_ts AS DATE) IN (SELECT d FROM days) AS touched,
+  row_number() OVER (PARTITION BY security_id, CAST(value_ts AS DATE) ORDER BY price DESC NULLS LAST, value_ts DESC) AS rh,
+  row_number() OVER (PARTITION BY security_id, CAST(value_ts AS DATE) ORDER BY price ASC NULLS FIRST, value_ts DESC) AS rl,
+  row_number() OVER (PARTITION BY security_id, CAST(value_ts AS DATE) ORDER BY value_ts DESC) AS rt
+  FROM u)
+SELECT security_id, value_ts, price, currency, source FROM r
+WHERE NOT touched OR rh = 1 OR rl = 1 OR rt = 1
+"""
+
+
 def payload_runs(payloads: DataFrame, feed_series: DataFrame, securities: DataFrame,
                  cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
     """Every payload as one run at its fetch time: (quotes tagged with the

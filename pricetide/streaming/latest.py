@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricetide.config import RunConfig
 from pricetide.functions.numbers import is_usable
 from pricetide.operators import feeds
-from pricetide.operators.quotes import prepare_quotes
+from pricetide.operators.quotes import PREPARED_QUOTES_SQL, prepare_quotes
 
 
 def _result_writer(path: str):
@@ -40,6 +40,14 @@ def latest_quotes(quotes: DataFrame, cfg: RunConfig) -> DataFrame:
             .select("security_id", "q.value_ts", "q.price", "q.currency", "q.source", "q.seq"))
 
 
+LATEST_QUOTES_SQL = """
+SELECT security_id, value_ts, price, currency, source, seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY value_ts DESC, seq DESC,
+    price DESC NULLS LAST, currency DESC NULLS LAST, source DESC NULLS LAST) AS rn
+  FROM (""" + PREPARED_QUOTES_SQL + """)) WHERE rn = 1
+"""
+
+
 def stream_latest_prices(quote_stream: DataFrame, path: str, checkpoint: str, cfg: RunConfig,
                          available_now: bool = True):
     return _start(latest_quotes(quote_stream, cfg), path, checkpoint, available_now)
@@ -53,6 +61,14 @@ def latest_closes(bars: DataFrame) -> DataFrame:
             .select("symbol", "bar_interval", "b.bar_ts", "b.close"))
 
 
+LATEST_CLOSES_SQL = """
+SELECT symbol, bar_interval, bar_ts, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, bar_interval ORDER BY bar_ts DESC,
+    (close IS NOT NULL AND NOT isnan(close)) DESC, close DESC NULLS LAST) AS rn FROM bars)
+WHERE rn = 1
+"""
+
+
 def stream_last_close(bar_stream: DataFrame, path: str, checkpoint: str,
                       available_now: bool = True):
     return _start(latest_closes(bar_stream), path, checkpoint, available_now)

@@ -9,7 +9,8 @@ import duckdb
 import pytest
 
 from pricetide.operators import analytics, feeds, history, master, parameters, quality, quotes
-from pricetide.plans import jobs
+from pricetide.plans import collect, jobs
+from pricetide.streaming import latest
 
 CASES = {
     "active_securities": (jobs.active_securities, master.ACTIVE_SECURITIES_SQL),
@@ -52,6 +53,13 @@ CASES = {
     "validate_quotes": (jobs.validate_quotes, quotes.VALIDATE_QUOTES_SQL),
     "write_prices": (jobs.write_prices, history.UPSERT_PRICES_SQL),
     "year_end_prices": (jobs.year_end_prices, history.YEAR_END_PRICES_SQL),
+    "ambiguous_names": (jobs.ambiguous_names, master.AMBIGUOUS_NAMES_SQL),
+    "unresolved_series": (jobs.unresolved_series, master.UNRESOLVED_SERIES_SQL),
+    "main_security_roots": (jobs.main_security_roots, master.MAIN_SECURITY_ROOTS_SQL),
+    "missing_price_days": (jobs.missing_price_days, quality.MISSING_PRICE_DAYS_SQL),
+    "stream_latest_prices": (jobs.stream_latest_prices, latest.LATEST_QUOTES_SQL),
+    "stream_last_close": (jobs.stream_last_close, latest.LATEST_CLOSES_SQL),
+    "rebuild_history_from_quotes": (jobs.rebuild_history_from_quotes, collect.REBUILD_HISTORY_FROM_QUOTES_SQL),
 }
 
 
