@@ -95,3 +95,24 @@ def test_stream_run_report_equals_batch(spark, data_dir):
     got = stream_latest.report_from_counts(spark.read.parquet(f"{work}/out")).collect()
     want = feeds.run_report(t.payloads, t.feed_series, t.securities, DEFAULT).collect()
     assert _norm(got) == _norm(want)
+
+
+def test_payload_stream_restart_equals_backfill(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    work = tempfile.mkdtemp(prefix="run-")
+    staged = f"{work}/staged"
+    _split_hash(t.payloads, staged, 3)
+    incoming = f"{work}/incoming"
+    os.makedirs(incoming)
+    store, ckpt = f"{work}/history", f"{work}/ckpt"
+    history_store.init_store(t.prices, store)
+    for batch in (["part0"], ["part1", "part2"]):
+        for p in batch:
+            os.rename(f"{staged}/{p}", f"{incoming}/{p}")
+        q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, incoming), store,
+                                                f"{work}/quarantine", ckpt, t.feed_series, t.securities, DEFAULT)
+        q.awaitTermination()
+    streamed = history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()
+    run = collect.backfill_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, DEFAULT)
+    assert _norm(streamed) == _norm(run.history.collect())
+    assert spark.read.parquet(f"{work}/quarantine").count() > 0
