@@ -71,3 +71,15 @@ def write_prices_jdbc(history: DataFrame, url: str, staging_table: str, **option
 def collect_days(days: DataFrame) -> list[dt.date]:
     """Distinct days of a small day frame (one row per calendar day)."""
     return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
+
+
+def write_prices(prices: DataFrame, location: str, days: list[dt.date] | None = None) -> int:
+    """Persist a history: the whole of it when ``days`` is None (the first
+    write of a store), else only the listed days, replacing them. Returns
+    the number of rows written, counted before any file is replaced."""
+    if days is None:
+        staged = with_value_day(prices).select(*PRICE_COLUMNS, DAY)
+        n = staged.count()
+        init_store(staged, location)
+        return n
+    return write_days(prices, location, days)

@@ -55,3 +55,16 @@ def scan_jdbc(spark: SparkSession, url: str, table: str, schema_name: str,
     df = reader.load()
     wanted = schemas.TABLES[schema_name]
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in wanted.fields])
+
+
+def scan_table(spark: SparkSession, table: str, location: str, **options) -> DataFrame:
+    """Read one stored table by name with its declared schema.
+
+    ``location`` is a folder of ``<table>.parquet`` datasets, or a JDBC URL
+    (``jdbc:...``), in which case ``options`` go to :func:`scan_jdbc`
+    (``dbtable`` defaults to the table name).
+    """
+    if location.startswith("jdbc:"):
+        dbtable = options.pop("dbtable", table)
+        return scan_jdbc(spark, location, dbtable, table, **options)
+    return read_table(spark, location, table)

@@ -4,6 +4,8 @@ import datetime as dt
 import math
 import random
 
+import pytest
+
 from pricetide.operators.runs import apply_runs
 from tests.conftest import prices_df
 
@@ -95,6 +97,27 @@ def test_matches_replay_on_random_runs(spark):
     assert {r.value_day for r in days.collect()} == {q[1].date() for q in quotes}
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3, 4])
+def test_dense_rewrites_match_replay(spark, seed):
+    """Many quotes per run in the same security and day, rewriting keys
+    often, so the per-run reduction and the tombstones are exercised."""
+    rng = random.Random(seed)
+    base = dt.datetime(2024, 3, 1, 9, 0)
+    history = [(1, base + dt.timedelta(minutes=m), float(rng.randint(1, 20)), "CHF", "h")
+               for m in range(0, 12)]
+    history += [(2, base + dt.timedelta(days=1, minutes=m), float(rng.randint(1, 20)), None, "h")
+                for m in range(0, 6)]
+    quotes = []
+    for run in range(1, 7):
+        for _ in range(rng.randint(2, 10)):
+            sec = rng.choice((1, 1, 2))
+            t = base + dt.timedelta(days=rng.choice((0, 0, 1)), minutes=rng.randrange(0, 12))
+            price = rng.choice([None, math.nan] + [float(rng.randint(1, 20))] * 6)
+            quotes.append((sec, t, price, "CHF", "q", run, rng.choice(("", "b"))))
+    out, _ = apply_runs(prices_df(spark, history), _quotes_df(spark, quotes))
+    assert _norm(map(tuple, out.collect())) == _norm(replay(history, quotes))
+
+
 def test_untouched_days_pass_through(spark):
     t = dt.datetime(2024, 1, 1, 10, 0)
     history = [(1, t + dt.timedelta(minutes=i), float(i), None, "h") for i in range(5)]
