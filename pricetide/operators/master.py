@@ -131,20 +131,19 @@ def main_security_roots(securities: DataFrame) -> DataFrame:
         F.when(F.col("nxt").isNotNull(), 1).otherwise(0).alias("depth"),
         F.col("nxt").isNull().alias("root"),
     )
-    # 'done' marks a pointer that has reached a root.
+    # 'done' marks a pointer that has reached a root. Only unresolved rows
+    # take part in a round's join; resolved rows pass through, so many
+    # securities sharing one root do not pile onto one join key.
     state = state.withColumn("done", F.col("root")).checkpoint()
     unresolved = state.where(~F.col("done")).count()
     while unresolved:
         b = state.select(F.col("security_id").alias("ptr"), F.col("ptr").alias("ptr2"),
                          F.col("depth").alias("depth2"), F.col("done").alias("done2"))
-        state = (state.join(b, "ptr")
-                 .select("security_id",
-                         F.when(F.col("done"), F.col("ptr")).otherwise(F.col("ptr2")).alias("ptr"),
-                         F.when(F.col("done"), F.col("depth"))
-                         .otherwise(F.col("depth") + F.col("depth2")).alias("depth"),
-                         "root",
-                         (F.col("done") | F.col("done2")).alias("done"))
-                 .checkpoint())
+        moved = (state.where(~F.col("done")).join(b, "ptr")
+                 .select("security_id", F.col("ptr2").alias("ptr"),
+                         (F.col("depth") + F.col("depth2")).alias("depth"), "root",
+                         F.col("done2").alias("done")))
+        state = state.where(F.col("done")).unionByName(moved).checkpoint()
         left = state.where(~F.col("done")).count()
         if left == unresolved:
             break
