@@ -190,3 +190,33 @@ DEDUPE_PAYLOADS_SQL = """
 SELECT min(payload_id) AS payload_id, feed, feed_key, fetched_at, body, CAST(count(*) AS BIGINT) AS n_copies
 FROM payloads GROUP BY feed, feed_key, fetched_at, body
 """
+
+
+def feed_staleness(payloads: DataFrame, feed_series: DataFrame, securities: DataFrame,
+                   cfg: RunConfig) -> DataFrame:
+    """Per configured series: its security, the newest writable value time
+    and fetch time over all landed payloads, and the age in days of the
+    newest value at ``as_of`` (NULL when the series never yielded a row).
+
+    Accepted rows are first reduced to one row per (feed, series) with an
+    aggregate that combines map-side, then joined onto the configuration.
+    """
+    newest = (resolved_feeds(payloads, feed_series, securities, cfg)
+              .where(F.col("reason").isNull())
+              .select("feed", "series_key",
+                      F.coalesce("value_ts", floor_minute("fetched_at")).alias("value_ts"),
+                      "fetched_at")
+              .groupBy("feed", "series_key")
+              .agg(F.max("value_ts").alias("last_value_ts"), F.max("fetched_at").alias("last_fetched_at")))
+    series = master_series(feed_series, securities)
+    return (series.join(newest, ["feed", "series_key"], "left")
+            .select("feed", "series_key", "name", "security_id", "last_value_ts", "last_fetched_at",
+                    F.datediff(F.lit(cfg.run_date.isoformat()).cast("date"),
+                               day_of("last_value_ts")).alias("age_days")))
+
+
+def master_series(feed_series: DataFrame, securities: DataFrame) -> DataFrame:
+    """Configured series with their resolved security ids."""
+    from pricetide.operators.master import resolve_series
+
+    return resolve_series(feed_series, securities)

@@ -105,3 +105,21 @@ def approx_distinct_securities_per_day(quotes: DataFrame, rsd: float = 0.01) ->
     return (quotes.groupBy(day_of(run_time()).alias("run_day"))
             .agg(F.count(F.lit(1)).alias("n_quotes"),
                  F.approx_count_distinct("security_id", rsd).alias("n_securities")))
+
+
+def quote_arrival_lag(quotes: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Per source: quote count, share of late quotes (value day before run
+    day) and approximate median, 90th and 99th percentile of the lag from
+    value time to run time, in minutes. Quantile sketches combine map-side,
+    so a source holding most quotes costs one sketch."""
+    lag = (F.expr("timestampdiff(SECOND, value_ts, timestampadd(MICROSECOND, seq, "
+                  "TIMESTAMP_NTZ'1970-01-01 00:00:00'))") / 60.0)
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], accuracy)
+    late = day_of("value_ts") < day_of(run_time())
+    return (quotes.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("n_quotes"),
+                 (F.count_if(late) / F.count(F.lit(1))).alias("late_share"),
+                 q.alias("q"))
+            .select("source", "n_quotes", "late_share",
+                    F.col("q")[0].alias("lag_p50_min"), F.col("q")[1].alias("lag_p90_min"),
+                    F.col("q")[2].alias("lag_p99_min")))

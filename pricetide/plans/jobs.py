@@ -317,6 +317,15 @@ def feed_series_history(spark, root, cfg: RunConfig = DEFAULT):
     return feeds.feed_series_history(t.payloads, t.feed_series, t.securities, cfg)
 
 
+def feed_staleness(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return feeds.feed_staleness(t.payloads, t.feed_series, t.securities, cfg)
+
+
+def quote_arrival_lag(spark, root, cfg: RunConfig = DEFAULT):
+    return quotes.quote_arrival_lag(_t(spark, root).quotes)
+
+
 def dedupe_payloads(spark, root, cfg: RunConfig = DEFAULT):
     return feeds.dedupe_payloads(_t(spark, root).payloads)
 
