@@ -26,7 +26,8 @@ from pricetide.plans import export as export_plan
 from pricetide.session import work_dir
 from pricetide.sinks import history_store
 from pricetide.sinks.json_export import export_json
-from pricetide.sources.tables import Tables
+from pricetide.sources import paths
+from pricetide.sources.tables import Tables, table_path
 from pricetide.streaming import history as stream_history
 from pricetide.streaming import latest as stream_latest
 
@@ -441,9 +442,14 @@ def export_bundle(spark, root, cfg: RunConfig = DEFAULT):
 # ---------------------------------------------------------------------------
 
 def _stream(spark: SparkSession, root: str, table: str, max_files: int | None = None) -> DataFrame:
+    """A stored table read as a stream: a folder dataset is read as it
+    grows; a single file is picked out of the table folder by name."""
     reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    path = table_path(root, table)
+    if paths.is_dir(spark, path):
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(root)
 
 

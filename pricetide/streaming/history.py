@@ -5,15 +5,16 @@ Each micro-batch is applied with :func:`pricetide.operators.runs.apply_runs`
 touches are rewritten. The history is the state: no watermark is needed
 and no late row is dropped.
 
-Exactly once: the batch id is recorded in a commit folder next to the
-store after the batch's days are written, and a replayed batch whose id
-is recorded is skipped. Together with the query checkpoint this makes a
-restart resume without loss or double effect.
+Exactly once: each batch's final rows of the days it touches are staged,
+the batch is marked prepared, the staged days are published into the
+store (a step that can be repeated) and the batch is marked committed.
+A replayed batch is skipped, finishes its publish, or starts over while
+the store is still untouched. Together with the query checkpoint this
+makes a restart resume without loss or double effect.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,28 +22,54 @@ from pricetide.config import RunConfig
 from pricetide.operators import feeds
 from pricetide.operators.runs import apply_runs
 from pricetide.plans import collect
-from pricetide.sinks.history_store import collect_days, read_store, write_days
+from pricetide.operators.history import DAY, with_value_day
+from pricetide.schemas import PRICE_COLUMNS
+from pricetide.sinks.history_store import STORE_SCHEMA, collect_days, read_store
+from pricetide.sources import paths
 
 
-def _committed(spark: SparkSession, store: str, batch_id: int) -> bool:
-    try:
-        spark.read.text(f"{store}_commits/{batch_id}")
-        return True
-    except AnalysisException:
-        return False
+def _marker(store: str, state: str, batch_id: int) -> str:
+    return f"{store}_batches/{state}/{batch_id}"
 
 
-def _commit(spark: SparkSession, store: str, batch_id: int) -> None:
+def _mark(spark: SparkSession, store: str, state: str, batch_id: int) -> None:
     spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite") \
-        .text(f"{store}_commits/{batch_id}")
+        .text(_marker(store, state, batch_id))
+
+
+def _publish(spark: SparkSession, store: str, staged: str) -> None:
+    """Replace the store's days with the staged rows of those days. Reading
+    the staged folder and overwriting those days again gives the same store,
+    so this step may be repeated after a crash."""
+    rows = spark.read.schema(STORE_SCHEMA).parquet(staged)
+    (rows.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(DAY).parquet(store))
 
 
 def _apply_batch(spark: SparkSession, store: str, runs: DataFrame, batch_id: int) -> None:
-    if _committed(spark, store, batch_id):
+    """Apply one micro-batch exactly once.
+
+    The batch's final rows of every day it touches are staged first, then
+    the batch is marked prepared, then published into the store, then
+    marked committed. A replayed committed batch is skipped; a replayed
+    prepared batch only repeats the publish; any other replay starts over,
+    because the store is unchanged until the batch is prepared.
+    """
+    if paths.exists(spark, _marker(store, "committed", batch_id)):
         return
-    out, days = apply_runs(read_store(spark, store), runs)
-    write_days(out, store, collect_days(days))
-    _commit(spark, store, batch_id)
+    staged = f"{store}_batches/staged/{batch_id}"
+    if not paths.exists(spark, _marker(store, "prepared", batch_id)):
+        out, days = apply_runs(read_store(spark, store), runs)
+        day_list = collect_days(days)
+        if not day_list:
+            _mark(spark, store, "committed", batch_id)
+            return
+        lits = [F.lit(d.isoformat()).cast("date") for d in day_list]
+        (with_value_day(out).where(F.col(DAY).isin(lits)).select(*PRICE_COLUMNS, DAY)
+         .write.mode("overwrite").parquet(staged))
+        _mark(spark, store, "prepared", batch_id)
+    _publish(spark, store, staged)
+    _mark(spark, store, "committed", batch_id)
 
 
 def price_stream_writer(store: str, cfg: RunConfig):
@@ -59,7 +86,7 @@ def payload_stream_writer(store: str, quarantine: str, feed_series: DataFrame,
     of payloads (one run per payload); rows that cannot be written go to
     the quarantine folder with their reason."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if _committed(batch.sparkSession, store, batch_id):
+        if paths.exists(batch.sparkSession, _marker(store, "committed", batch_id)):
             return
         quotes, resolved = collect.payload_runs(batch, feed_series, securities, cfg)
         (resolved.where(F.col("reason").isNotNull())

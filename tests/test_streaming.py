@@ -116,3 +116,44 @@ def test_payload_stream_restart_equals_backfill(spark, data_dir):
     run = collect.backfill_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, DEFAULT)
     assert _norm(streamed) == _norm(run.history.collect())
     assert spark.read.parquet(f"{work}/quarantine").count() > 0
+
+
+def test_batch_replay_after_crash_is_applied_once(spark, monkeypatch):
+    import datetime as dt
+
+    from tests.conftest import prices_df
+
+    t0 = dt.datetime(2024, 1, 15, 10, 0)
+    hist = prices_df(spark, [(1, t0 + dt.timedelta(minutes=i), float(p), None, "h")
+                             for i, p in enumerate([5, 9, 1, 4])])
+    runs = spark.createDataFrame(
+        [(1, t0, 7.0, None, "q", 1, ""), (1, t0 + dt.timedelta(minutes=1), 2.0, None, "q", 2, "")],
+        "security_id long, value_ts timestamp_ntz, price double, currency string, source string, "
+        "run_ts long, run_id string")
+
+    def applied(crash):
+        store = f"{tempfile.mkdtemp(prefix='run-')}/h"
+        history_store.init_store(hist, store)
+        if crash:
+            real = stream_history._publish
+            calls = {"n": 0}
+
+            def failing(*a):
+                calls["n"] += 1
+                if calls["n"] == 1:
+                    raise RuntimeError("lost executor")
+                return real(*a)
+            monkeypatch.setattr(stream_history, "_publish", failing)
+            try:
+                stream_history._apply_batch(spark, store, runs, 0)
+            except RuntimeError:
+                pass
+        stream_history._apply_batch(spark, store, runs, 0)
+        stream_history._apply_batch(spark, store, runs, 0)
+        monkeypatch.undo()
+        return _norm(history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect())
+
+    clean = applied(False)
+    assert clean == applied(True)
+    once, _ = apply_runs(hist, runs)
+    assert clean == _norm(once.collect())
