@@ -72,6 +72,48 @@ def _apply_batch(spark: SparkSession, store: str, runs: DataFrame, batch_id: int
     _mark(spark, store, "committed", batch_id)
 
 
+def _apply_ordered_batch(spark: SparkSession, store: str, runs: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch so that runs take effect in run order whatever
+    batch delivers them.
+
+    Next to the store the stream keeps each touched day as it was before
+    the stream first touched it (``<store>_base``) and the accepted run
+    quotes of every batch (``<store>_log``). A batch rebuilds each day it
+    touches from that day's snapshot and all logged runs of the day, in run
+    order; days are independent, since a run compacts only the days its
+    quotes touch. The rebuilt days are then staged and published as in
+    :func:`_apply_batch`.
+    """
+    if paths.exists(spark, _marker(store, "committed", batch_id)):
+        return
+    staged = f"{store}_batches/staged/{batch_id}"
+    if not paths.exists(spark, _marker(store, "prepared", batch_id)):
+        base, log = f"{store}_base", f"{store}_log"
+        logged = with_value_day(runs).checkpoint()
+        day_list = collect_days(logged.select(DAY))
+        if not day_list:
+            _mark(spark, store, "committed", batch_id)
+            return
+        lits = [F.lit(d.isoformat()).cast("date") for d in day_list]
+        fresh = [d for d in day_list if not paths.exists(spark, f"{base}/{DAY}={d.isoformat()}")]
+        if fresh:
+            fresh_lits = [F.lit(d.isoformat()).cast("date") for d in fresh]
+            (read_store(spark, store).where(F.col(DAY).isin(fresh_lits)).repartition(DAY)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(DAY).parquet(base))
+        logged.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+        all_runs = (spark.read.parquet(log).where(F.col(DAY).isin(lits))
+                    .select(*logged.columns).drop(DAY))
+        snapshot = (read_store(spark, base).where(F.col(DAY).isin(lits))
+                    if paths.exists(spark, base) else read_store(spark, store).limit(0))
+        out, _ = apply_runs(snapshot.select(*PRICE_COLUMNS), all_runs)
+        (with_value_day(out).where(F.col(DAY).isin(lits)).select(*PRICE_COLUMNS, DAY)
+         .write.mode("overwrite").parquet(staged))
+        _mark(spark, store, "prepared", batch_id)
+    _publish(spark, store, staged)
+    _mark(spark, store, "committed", batch_id)
+
+
 def price_stream_writer(store: str, cfg: RunConfig):
     """``foreachBatch`` function applying a batch of quotes (one run per
     ``seq``) to the store."""
@@ -83,8 +125,9 @@ def price_stream_writer(store: str, cfg: RunConfig):
 def payload_stream_writer(store: str, quarantine: str, feed_series: DataFrame,
                           securities: DataFrame, cfg: RunConfig):
     """``foreachBatch`` function extracting, resolving and applying a batch
-    of payloads (one run per payload); rows that cannot be written go to
-    the quarantine folder with their reason."""
+    of payloads (one run per payload, in fetch order whatever batch brings
+    it); rows that cannot be written go to the quarantine folder with their
+    reason."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         if paths.exists(batch.sparkSession, _marker(store, "committed", batch_id)):
             return
@@ -93,7 +136,7 @@ def payload_stream_writer(store: str, quarantine: str, feed_series: DataFrame,
          .select("payload_id", "feed", "series_key", "fetched_at", "reason",
                  F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-        _apply_batch(batch.sparkSession, store, quotes, batch_id)
+        _apply_ordered_batch(batch.sparkSession, store, quotes, batch_id)
     return apply
 
 

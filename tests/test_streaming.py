@@ -157,3 +157,44 @@ def test_batch_replay_after_crash_is_applied_once(spark, monkeypatch):
     assert clean == applied(True)
     once, _ = apply_runs(hist, runs)
     assert clean == _norm(once.collect())
+
+
+def test_payload_stream_out_of_order_equals_backfill(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
+    work = tempfile.mkdtemp(prefix="run-")
+    ordered = t.payloads.withColumn("_r", F.percent_rank().over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.col("fetched_at").desc())))
+    for i, (lo, hi) in enumerate([(-1, 0.34), (0.34, 0.67), (0.67, 2)]):
+        (ordered.where((F.col("_r") > lo) & (F.col("_r") <= hi)).drop("_r").coalesce(1)
+         .write.parquet(f"{work}/p/part{i}"))
+    store, ckpt = f"{work}/history", f"{work}/ckpt"
+    history_store.init_store(t.prices, store)
+    q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, f"{work}/p"), store,
+                                            f"{work}/quarantine", ckpt, t.feed_series, t.securities, DEFAULT)
+    q.awaitTermination()
+    streamed = history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()
+    run = collect.backfill_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, DEFAULT)
+    assert _norm(streamed) == _norm(run.history.collect())
+
+
+def test_payload_stream_orders_rewrites_across_batches(spark):
+    # Two fetches of one fund page with the same NAV date but other prices,
+    # and a coin page; the bodies are made up for the test.
+    import datetime as dt
+
+    page = "<b>CHF</b><p>{}</p><p>NAV Datum</p><p>15.01.2025</p>"
+    older = ("a1", "fund", "f1", dt.datetime(2025, 1, 15, 19, 0), page.format("10.00"))
+    newer = ("a2", "fund", "f1", dt.datetime(2025, 1, 15, 20, 0), page.format("12.00"))
+    work = tempfile.mkdtemp(prefix="run-")
+    for i, row in enumerate([newer, older]):
+        spark.createDataFrame([row], schemas.PAYLOADS).coalesce(1).write.parquet(f"{work}/p/part{i}")
+    fs = spark.createDataFrame([("fund", "f1", "Fund One", "CHF", "Valbank Börse")], schemas.FEED_SERIES)
+    sec = spark.createDataFrame([(7, 7, "Fund One", True, "CHF", None)], schemas.SECURITIES)
+    prices = spark.createDataFrame([], schemas.PRICES)
+    store = f"{work}/history"
+    history_store.init_store(prices, store)
+    q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, f"{work}/p"), store,
+                                            f"{work}/quarantine", f"{work}/ck", fs, sec, DEFAULT)
+    q.awaitTermination()
+    got = [tuple(r) for r in history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()]
+    assert got == [(7, dt.datetime(2025, 1, 15, 18, 0), 12.0, "CHF", "Valbank Börse")]
