@@ -22,6 +22,14 @@ from pricetide.schemas import PRICE_COLUMNS
 STORE_SCHEMA = T.StructType(list(schemas.PRICES.fields) + [T.StructField(DAY, schemas.DATE)])
 
 
+def by_day(rows: DataFrame) -> DataFrame:
+    """Lay rows out for a day-partitioned write: range-partitioned by (day,
+    security), so a large day is split over many writers while a small day
+    stays in one file, and sorted by security within each file, which keeps
+    Parquet row-group statistics useful for security filters."""
+    return rows.repartitionByRange(DAY, "security_id").sortWithinPartitions(DAY, "security_id", "value_ts")
+
+
 def read_store(spark: SparkSession, location: str) -> DataFrame:
     """The stored history with its partition column ``value_day``."""
     return spark.read.schema(STORE_SCHEMA).parquet(location)
@@ -29,8 +37,7 @@ def read_store(spark: SparkSession, location: str) -> DataFrame:
 
 def init_store(prices: DataFrame, location: str) -> None:
     """Write a whole history once, partitioned by value day."""
-    (with_value_day(prices).select(*PRICE_COLUMNS, DAY)
-     .repartition(DAY)
+    (by_day(with_value_day(prices).select(*PRICE_COLUMNS, DAY))
      .write.mode("overwrite").partitionBy(DAY).parquet(location))
 
 
@@ -52,7 +59,7 @@ def write_days(history: DataFrame, location: str, days: list[dt.date]) -> int:
     rows = (with_value_day(history).where(F.col(DAY).isin(lits))
             .select(*PRICE_COLUMNS, DAY).checkpoint())
     n = rows.count()
-    (rows.repartition(DAY).write.mode("overwrite")
+    (by_day(rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(location))
     return n

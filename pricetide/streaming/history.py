@@ -24,7 +24,7 @@ from pricetide.operators.runs import apply_runs
 from pricetide.plans import collect
 from pricetide.operators.history import DAY, with_value_day
 from pricetide.schemas import PRICE_COLUMNS
-from pricetide.sinks.history_store import STORE_SCHEMA, collect_days, read_store
+from pricetide.sinks.history_store import STORE_SCHEMA, by_day, collect_days, read_store
 from pricetide.sources import paths
 
 
@@ -42,7 +42,7 @@ def _publish(spark: SparkSession, store: str, staged: str) -> None:
     the staged folder and overwriting those days again gives the same store,
     so this step may be repeated after a crash."""
     rows = spark.read.schema(STORE_SCHEMA).parquet(staged)
-    (rows.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DAY).parquet(store))
 
 
@@ -98,7 +98,7 @@ def _apply_ordered_batch(spark: SparkSession, store: str, runs: DataFrame, batch
         fresh = [d for d in day_list if not paths.exists(spark, f"{base}/{DAY}={d.isoformat()}")]
         if fresh:
             fresh_lits = [F.lit(d.isoformat()).cast("date") for d in fresh]
-            (read_store(spark, store).where(F.col(DAY).isin(fresh_lits)).repartition(DAY)
+            (by_day(read_store(spark, store).where(F.col(DAY).isin(fresh_lits)))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(DAY).parquet(base))
         logged.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
