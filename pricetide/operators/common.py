@@ -18,8 +18,3 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
     """
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
-
-
-def first_of(struct_col: str, *fields: str) -> list:
-    """Select fields of a struct column under their own names."""
-    return [F.col(f"{struct_col}.{f}").alias(f) for f in fields]

@@ -23,7 +23,6 @@ from pricetide.functions.times import at_hour, ts_literal
 
 # Row shapes returned by the extractors.
 RATE_COLUMNS = ["payload_id", "series_key", "fetched_at", "price", "error"]
-PAGE_COLUMNS = ["payload_id", "series_key", "fetched_at", "price", "value_ts", "error"]
 
 
 def _feed(payloads: DataFrame, feed: str) -> DataFrame:

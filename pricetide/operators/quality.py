@@ -12,10 +12,6 @@ from pricetide.functions.times import date_literal, day_of, ts_literal
 from pricetide.operators.parameters import ACTIVE_TICKERS_SQL
 from pricetide.schemas import PRICE_COLUMNS
 
-# Rule names, in reporting order.
-HISTORY_RULES = ("null_price", "nan_price", "future", "not_positive", "orphan", "bad_currency")
-
-
 def price_rule_breaks(prices: DataFrame, securities: DataFrame, as_of: dt.datetime,
                       positive_sources) -> DataFrame:
     """Each stored row with the array of rules it breaks.

@@ -21,3 +21,12 @@ def test_scan_payloads_replaces_bad_bytes_and_keeps_empty_files(spark):
     assert (rows["a7"].feed, rows["a7"].feed_key, rows["a7"].n_bytes) == ("fund", "101", len(damaged))
     assert rows["a7"].body == "�(<b>CHF</b> Börse"
     assert (rows["b1"].feed, rows["b1"].n_bytes, rows["b1"].body) == ("rss", 0, "")
+
+
+def test_scan_table_declared_schema(spark, data_dir):
+    from pricetide import schemas
+    from pricetide.sources.tables import scan_table
+
+    df = scan_table(spark, "prices", os.path.join(data_dir, "sf0.001"))
+    assert df.schema == schemas.PRICES
+    assert df.count() > 0
