@@ -87,3 +87,39 @@ def approx_price_quantiles(prices: DataFrame, as_of: dt.datetime, days: int = 30
     return (window.groupBy("security_id")
             .agg(F.count(F.lit(1)).alias("n_rows"), q.alias("q"))
             .select("security_id", "n_rows", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+def distribution_yield(distributions: DataFrame, prices: DataFrame, as_of: dt.datetime,
+                       months: int = 12) -> DataFrame:
+    """Trailing distribution yield per security and currency.
+
+    The sums of :func:`trailing_distributions` divided by the security's
+    latest usable, positive price at or before ``as_of`` when that price is
+    in the same currency (both trimmed and upper-cased); NULL otherwise.
+    Prices are reduced to one row per security (map-side) before the join.
+    """
+    from pricetide.functions.text import clean_currency
+
+    sums = trailing_distributions(distributions, as_of.date(), months)
+    latest = (prices.where((F.col("value_ts") <= ts_literal(as_of)) & is_usable("price")
+                           & (F.col("price") > 0))
+              .groupBy("security_id")
+              .agg(F.max(F.struct("value_ts", "price", "currency")).alias("p"))
+              .select("security_id", F.col("p.value_ts").alias("price_ts"), F.col("p.price").alias("price"),
+                      clean_currency("p.currency").alias("price_currency")))
+    same = clean_currency("currency") == F.col("price_currency")
+    return (sums.join(latest, "security_id", "left")
+            .select("security_id", "currency", "n", "total", "price_ts", "price",
+                    F.when(same, F.col("total").cast("double") / F.col("price")).alias("yield")))
+
+
+DISTRIBUTION_YIELD_SQL = """
+WITH s AS (""" + TRAILING_DISTRIBUTIONS_SQL + """),
+l AS (SELECT security_id, value_ts AS price_ts, price, nullif(upper(trim(currency)), '') AS price_currency FROM (
+  SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY value_ts DESC) AS rn FROM prices
+  WHERE value_ts <= TIMESTAMP '2025-01-15 16:45:30' AND price IS NOT NULL AND NOT isnan(price) AND price > 0)
+  WHERE rn = 1)
+SELECT s.security_id, s.currency, s.n, s.total, l.price_ts, l.price,
+  CASE WHEN nullif(upper(trim(s.currency)), '') = l.price_currency THEN CAST(s.total AS DOUBLE) / l.price END AS yield
+FROM s LEFT JOIN l ON s.security_id = l.security_id
+"""

@@ -187,6 +187,11 @@ def trailing_distributions(spark, root, cfg: RunConfig = DEFAULT):
     return analytics.trailing_distributions(_t(spark, root).distributions, cfg.run_date)
 
 
+def distribution_yield(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return analytics.distribution_yield(t.distributions, t.prices, cfg.as_of)
+
+
 def approx_price_quantiles(spark, root, cfg: RunConfig = DEFAULT):
     return analytics.approx_price_quantiles(_t(spark, root).prices, cfg.as_of, cfg.quantile_days)
 

@@ -54,6 +54,7 @@ CASES = {
     "write_prices": (jobs.write_prices, history.UPSERT_PRICES_SQL),
     "year_end_prices": (jobs.year_end_prices, history.YEAR_END_PRICES_SQL),
     "ambiguous_names": (jobs.ambiguous_names, master.AMBIGUOUS_NAMES_SQL),
+    "distribution_yield": (jobs.distribution_yield, analytics.DISTRIBUTION_YIELD_SQL),
     "unresolved_series": (jobs.unresolved_series, master.UNRESOLVED_SERIES_SQL),
     "main_security_roots": (jobs.main_security_roots, master.MAIN_SECURITY_ROOTS_SQL),
     "missing_price_days": (jobs.missing_price_days, quality.MISSING_PRICE_DAYS_SQL),
