@@ -35,3 +35,34 @@ def test_export_writes_and_counts(spark):
     with open(f"{folder}/empty.json", encoding="utf-8") as f:
         assert f.read() == "[]"
     assert os.path.exists(f"{folder}/one.json")
+
+
+def test_bundle_round_trip(spark, data_dir):
+    import glob
+
+    from pricetide.config import DEFAULT
+    from pricetide.plans import export as export_plan
+    from pricetide.sources.tables import Tables
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    datasets = export_plan.bundle_datasets(t.securities, t.prices, t.distributions, t.metric_values,
+                                           t.parameter_log, DEFAULT)
+    out = tempfile.mkdtemp(prefix="run-")
+    report = {r.dataset: r.rows for r in export_plan.export_bundle(datasets, out).collect()}
+    assert report == {name: df.count() for name, df in datasets.items()}
+
+    def records(name):
+        lines = []
+        for part in sorted(glob.glob(f"{out}/{name}/part-*")):
+            with open(part, encoding="utf-8") as f:
+                lines += [json.loads(line) for line in f if line.strip()]
+        return lines
+
+    dist = records("distributions")
+    want = datasets["distributions"].collect()
+    assert [d["DistributionID"] for d in dist] == [r.distribution_id for r in want]
+    assert all(d["Amount"] is None or d["Amount"] == f"{r.amount:.6f}" for d, r in zip(dist, want))
+    prices = records("prices")
+    keys = [(p["SecurityID"], p["ValueDate"]) for p in prices]
+    assert keys == sorted(keys) and set(prices[0]) == {"SecurityID", "ValueDate", "PriceLC", "Currency", "Source"}
+    assert report["securities"] == len(records("securities"))
