@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.sources.paths import empty_files
+
 # Path layout of a landed response: feed, feed key and payload id.
 _PATH = r"/([^/]+)/([^/]+)/([^/]+)\.raw$"
-_KEY = ["payload_id", "feed", "feed_key"]
 
 
 def _keys(path_col):
@@ -23,9 +24,9 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
     from the path; ``body`` is the bytes decoded as UTF-8 with each invalid
     sequence replaced by U+FFFD, so undecodable bytes never fail the job.
 
-    File sources make no read split for a zero-length file, so the file
-    list of the source's index (already held by the Spark driver) supplies
-    the empty files, which get an empty body and 0 bytes.
+    File sources make no read split for a zero-length file, so the empty
+    files are found by a listing on the Spark driver and added with an
+    empty body and 0 bytes.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
@@ -33,7 +34,6 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
              .load(path))
     read = files.select(*_keys("path"), F.col("length").alias("n_bytes"),
                         F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
-    listed = spark.createDataFrame([(p,) for p in files.inputFiles()], "path string").select(*_keys("path"))
-    empty = (listed.join(files.select(*_keys("path")), _KEY, "left_anti")
-             .select(*_KEY, F.lit(0).cast("long").alias("n_bytes"), F.lit("").alias("body")))
+    empty = (spark.createDataFrame([(p,) for p in empty_files(spark, path, ".raw")], "path string")
+             .select(*_keys("path"), F.lit(0).cast("long").alias("n_bytes"), F.lit("").alias("body")))
     return read.unionByName(empty)
