@@ -5,6 +5,8 @@ import math
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from pricetide.operators.runs import apply_runs
 from tests.conftest import prices_df
@@ -124,3 +126,23 @@ def test_untouched_days_pass_through(spark):
     quotes = [(1, dt.datetime(2024, 1, 2, 10, 0), 1.0, None, "q", 1, "")]
     out, _ = apply_runs(prices_df(spark, history), _quotes_df(spark, quotes))
     assert out.count() == 6
+
+
+_price = st.one_of(st.none(), st.just(math.nan), st.integers(-2, 6).map(float))
+_quote = st.tuples(st.integers(1, 2), st.integers(0, 1), st.integers(0, 6), _price,
+                   st.sampled_from([None, "A", "B"]), st.integers(1, 4), st.sampled_from(["", "x"]))
+_stored = st.tuples(st.integers(1, 2), st.integers(0, 1), st.integers(0, 6), _price)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(_stored, max_size=10), st.lists(_quote, min_size=1, max_size=20))
+def test_generated_runs_match_replay(spark, stored, quotes):
+    base = dt.datetime(2024, 5, 1, 9, 0)
+    hist = {}
+    for sec, day, minute, p in stored:
+        hist[(sec, base + dt.timedelta(days=day, minutes=minute))] = p
+    history = [(s, t, p, "CHF", "h") for (s, t), p in hist.items()]
+    rows = [(sec, base + dt.timedelta(days=day, minutes=minute), p, ccy, "q", run, rid)
+            for sec, day, minute, p, ccy, run, rid in quotes]
+    out, _ = apply_runs(prices_df(spark, history), _quotes_df(spark, rows))
+    assert _norm(map(tuple, out.collect())) == _norm(replay(history, rows))
