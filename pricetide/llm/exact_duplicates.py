@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.common import broadcast_narrow, staged
 from pricetide.session import work_dir
+from pricetide.sources.paths import is_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,6 +45,15 @@ def update_seen(rows: DataFrame, checkpoint: str) -> DataFrame:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
 
 
+def read_growing(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table, a folder or a single file, as a stream of its files."""
+    reader = spark.readStream.schema(schema)
+    if is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
+
+
 def exact_duplicates(spark: SparkSession, path: str, id_col: str = "doc_id", text_col: str = "text",
                      checkpoint: str | None = None, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """One row per document of the Parquet table at ``path``: ``id_col,
@@ -62,7 +72,7 @@ def exact_duplicates(spark: SparkSession, path: str, id_col: str = "doc_id", tex
         return df.select(digest(text).alias("digest"), F.col(id_col).alias("id"), F.col("_metadata.file_path").alias("file"),
                          F.col("_metadata.row_index").alias("row"), *more)
 
-    stream = located(spark.readStream.schema(table.schema).parquet(path))
+    stream = located(read_growing(spark, path, table.schema))
     seen = update_seen(stream, checkpoint or work_dir(spark, "exact-duplicates"))
     hits = broadcast_narrow(staged(seen.where("copies > 1").select("digest")))
     # Two texts that share a digest are told apart by a second hash.

@@ -130,7 +130,8 @@ def listed_keys(df: DataFrame, keys: str, filters: list[BloomFilter]) -> Column:
 
     if not filters:
         return F.transform(keys, lambda k: F.lit(False))
-    return test(*(F.transform(keys, lambda k, s=f.seed: F.xxhash64(F.lit(s), k)) for f in filters))
+    hashes = lambda seed: F.transform(keys, lambda k: F.xxhash64(F.lit(seed), k))
+    return test(*(hashes(f.seed) for f in filters))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, id_col: str = "page_id", url_col: str = "url",
