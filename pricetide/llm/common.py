@@ -2,20 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import atexit
+import contextlib
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.session import ensure_checkpoint_dir
+from pricetide.session import work_dir
 
 # Rows of a few fixed-width columns (under 64 bytes each) that may be
 # broadcast: at most about 64 MB.
 BROADCAST_ROWS = 1_000_000
 
 
+_folders: dict[str, str] = {}
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    with contextlib.suppress(Exception):  # the session may have ended already
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and read back from the shared work folder.
+
+    A written table also cuts what the optimizer infers about a plan; in
+    loops those inferences would double with every round. The process
+    removes its own staging folder when it ends."""
+    spark = df.sparkSession
+    app = spark.sparkContext.applicationId
+    if app not in _folders:
+        _folders[app] = work_dir(spark, "staged")
+        atexit.register(_remove, spark, _folders[app])
+    path = f"{_folders[app]}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def broadcast_narrow(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:

@@ -12,11 +12,11 @@ long documents need about one point per shingle.
 
 Signatures are cut into bands; documents that agree on a whole band are
 compared by their real shingle bags. Exact copies are folded into one text
-first. Only buckets of a few texts are expanded into pairs. In a larger one
-the first member is compared with all others, which settles a group of near
-copies at once; if the bucket still holds several classes, it is cut finer by
-further bands of the signatures, which similar texts very likely share too,
-and the finer buckets are treated in the same way until none is left.
+first. A bucket is expanded into the pairs between its classes only if they
+are few for its size. In other buckets the first member is compared with all
+others, which settles a group of near copies at once; a bucket that still
+holds several classes is cut finer by further bands of the signatures, which
+similar texts very likely share too, and treated in the same way again.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ from pricetide.llm.words import Words, find_words, mix, slices
 
 SHINGLE = 5
 BANDS, BAND_SIZE = 25, 5
-FEW, MORE = 16, 128  # texts in a bucket that is expanded into pairs: at first, and among buckets left over
-FINER = 5  # further bands by which a mixed larger bucket is cut
+PAIRS_PER_TEXT = 8  # pairs between classes, per text, for which a bucket is expanded
+FINER = 4  # further bands by which a bucket with more pairs is cut
 _ROW_SHIFT = np.uint64(52)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -121,11 +121,8 @@ def _compare(shingle: int):
 
 def _similar_pairs(pairs: DataFrame, bodies: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
-    pairs = staged(pairs.distinct())
-    needed = staged(pairs.select(F.col("a").alias("text_id")).union(pairs.select("b")).distinct())
-    bodies = staged(bodies.join(broadcast_narrow(needed), "text_id"))
     side = lambda c: bodies.select(F.col("text_id").alias(c), F.col("text").alias(f"text_{c}"))
-    return staged(pairs.join(side("a"), "a").join(side("b"), "b")
+    return staged(pairs.distinct().join(side("a"), "a").join(side("b"), "b")
                   .mapInArrow(_compare(shingle), "a long, b long, similarity double")
                   .where(F.col("similarity") >= similarity).select("a", "b"))
 
@@ -136,6 +133,14 @@ def _shared(members: DataFrame) -> DataFrame:
     return staged(members.join(mixed, "band"))
 
 
+def _finer(members: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
+    """The members placed in smaller buckets that also share a further band."""
+    return (members.join(texts.select("text_id", "bands"), "text_id")
+            .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(FINER))))
+            .withColumn("at", ((F.col("at") + F.col("step")) % bands).cast("int"))
+            .select("at", F.xxhash64("band", F.col("bands")[F.col("at")]).alias("band"), "text_id", "class"))
+
+
 def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                            shingle: int = SHINGLE, bands: int = BANDS, band_size: int = BAND_SIZE) -> DataFrame:
     """One row per document: ``id_col, class_id, class_size, kept, _k1, _k2``.
@@ -160,24 +165,20 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     bodies = staged(source.join(broadcast_narrow(wanted), ["_k1", "_k2"]).select("text_id", "text").dropDuplicates(["text_id"]))
     links = staged(members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0))
     classes = connected_components(links)
-    few_texts = FEW
     while not members.isEmpty():
-        heads = staged(members.groupBy("band").agg(F.min(F.struct("text_id", "class")).alias("head"), F.count("text_id").alias("n"))
-                       .select("band", F.col("head.text_id").alias("a"), F.col("head.class").alias("head_class"), "n"))
-        few = members.join(heads.where(F.col("n") <= few_texts).select("band"), "band").select("band", "text_id", "class")
-        others = few.select("band", F.col("text_id").alias("b"), F.col("class").alias("other"))
-        pairs = (members.join(heads.where(F.col("n") > few_texts), "band").where("class <> head_class").select("a", F.col("text_id").alias("b"))
-                 .union(few.join(others, "band").where("text_id < b and class <> other").select("text_id", "b")))
+        buckets = staged(members.groupBy("band", "class").agg(F.count("text_id").alias("n"), F.min("text_id").alias("first"))
+                         .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
+                                              F.max(F.struct("n", "class")).alias("main"), F.min(F.struct("first", "class")).alias("head"))
+                         .withColumn("few", F.col("n") * F.col("n") - F.col("squares") <= 2 * PAIRS_PER_TEXT * F.col("n")))
+        placed = members.join(buckets.select("band", "few", "main.class", "head").withColumnRenamed("class", "main"), "band")
+        minor = placed.where("few and class <> main").select("band", F.col("text_id").alias("a"), F.col("class").alias("own"), "main")
+        pairs = (minor.join(members, "band").where("class <> own and (class = main or a < text_id)").select("a", F.col("text_id").alias("b"))
+                 .union(placed.where("not few and class <> head.class").select("head.first", "text_id")))
         links = links.union(_similar_pairs(pairs, bodies, shingle, similarity))
         classes = connected_components(links)
-        rest = (members.join(heads.where(F.col("n") > few_texts).select("band", "a"), "band").where("text_id <> a")
-                .join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
+        rest = (placed.where("not few").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
                 .select("at", "band", "text_id", F.coalesce("component", "text_id").alias("class")))
-        finer = (_shared(rest).join(texts.select("text_id", "bands"), "text_id")
-                 .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(FINER))))
-                 .withColumn("at", ((F.col("at") + F.col("step")) % bands).cast("int"))
-                 .select("at", F.xxhash64("band", F.col("bands")[F.col("at")]).alias("band"), "text_id", "class"))
-        members, few_texts = _shared(finer), MORE
+        members = _shared(_finer(_shared(rest), texts, bands))
     named = (texts.select("_k1", "_k2", "text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
              .select("_k1", "_k2", F.coalesce("component", "text_id").alias("class")))
     rows = staged(signed.select("id", "_k1", "_k2", "row").join(named, ["_k1", "_k2"]))
