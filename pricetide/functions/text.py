@@ -39,7 +39,7 @@ def normalize_currency(c) -> Column:
 
 def clean_currency(c) -> Column:
     """Trimmed and upper-cased currency; empty becomes NULL."""
-    return F.nullif(F.upper(F.trim(_col(c))), F.lit(""))
+    return F.nullif(F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", "")), F.lit(""))
 
 
 # The page reader's clean-up, in order: script blocks and style blocks to a

@@ -49,7 +49,9 @@ def micros_to_ts(c) -> Column:
 
 def ts_to_micros(c) -> Column:
     """A zone-less timestamp as microseconds since 1970-01-01 00:00:00."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {_sql(c)})")
+    c = _col(c)  # from its parts, so that the session time zone plays no role
+    seconds = F.unix_date(c.cast("date")).cast("long") * 86400 + F.hour(c) * 3600 + F.minute(c) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), c) * 1_000_000).cast("long")
 
 
 def at_hour(date_col, hour: int) -> Column:

@@ -54,35 +54,43 @@ ITEM_PATTERN = r"(?s)<item>(.*?)</item>"
 RSS_VALUE_PATTERN = r"(?U)<cb:value>\s*([\d,.\-]+)\s*</cb:value>"
 
 
-def rss_rate_pattern(rate_name: str) -> str:
-    return r"(?U)<cb:rateName>\s*" + re.escape(rate_name) + r"\s*</cb:rateName>"
+def rss_rate_pattern(rate_name: Column) -> Column:
+    """Pattern of an item that names the rate, with the name taken literally."""
+    literal = F.concat(F.lit(r"\Q"), F.replace(rate_name, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    return F.concat(F.lit(r"(?U)<cb:rateName>\s*"), literal, F.lit(r"\s*</cb:rateName>"))
 
 
-def extract_rss_rates(payloads: DataFrame, rate_name: str) -> DataFrame:
-    """One named rate from every RSS payload.
+def extract_rss_series(payloads: DataFrame, names: DataFrame) -> DataFrame:
+    """Every named rate (``series_key`` of ``names``) from every RSS payload.
 
     Items are the texts between a literal ``<item>`` and the next
-    ``</item>``. The first item naming ``rate_name`` exactly is chosen; its
-    ``<cb:value>`` is read with a decimal comma or point and an optional
-    minus. No such item, no value in it or an unreadable number is an
-    error; later items never rescue an earlier match.
+    ``</item>``, split once per payload whatever the number of names. The
+    first item naming a rate exactly is chosen; its ``<cb:value>`` is read
+    with a decimal comma or point and an optional minus. No such item, no
+    value in it or an unreadable number is an error; later items never
+    rescue an earlier match.
     """
-    name_rx = rss_rate_pattern(rate_name)
     items = F.regexp_extract_all(F.col("body"), _rx(ITEM_PATTERN), F.lit(1))
-    chosen = F.get(F.filter(items, lambda x: x.rlike(name_rx)), 0)
-    df = (_feed(payloads, "rss")
-          .select("payload_id", "fetched_at", "body", chosen.alias("_item"))
+    wanted = names.where("series_key is not null").select(F.lit("rss").alias("feed"), "series_key").distinct()
+    df = (_feed(payloads, "rss").select("feed", "payload_id", "fetched_at", F.col("body").isNull().alias("_none"), items.alias("_items"))
+          .join(wanted, "feed").withColumn("_name", rss_rate_pattern(F.col("series_key")))
+          .withColumn("_item", F.get(F.filter("_items", lambda x: F.rlike(x, F.col("_name"))), F.lit(0)))
           .withColumn("_txt", _extract(F.col("_item"), RSS_VALUE_PATTERN))
           .withColumn("_num", parse_decimal_comma("_txt")))
-    error = _errors((F.col("body").isNull(), "null_body"),
+    error = _errors((F.col("_none"), "null_body"),
                     (F.col("_item").isNull(), "no_item"),
                     (F.col("_txt").isNull(), "no_value"),
                     (F.col("_num").isNull(), "bad_number"))
     return (df.withColumn("error", error)
-            .select("payload_id", F.lit(rate_name).alias("series_key"), "fetched_at",
+            .select("payload_id", "series_key", "fetched_at",
                     F.when(F.col("error").isNull(), F.col("_num")).alias("price"), "error"))
 
 
+def extract_rss_rates(payloads: DataFrame, rate_name: str) -> DataFrame:
+    """One named rate from every RSS payload, as :func:`extract_rss_series` reads it."""
+    return extract_rss_series(payloads, payloads.sparkSession.createDataFrame([(rate_name,)], "series_key string"))
+
+
 # ---------------------------------------------------------------------------
 # Tenor rates (product JSON)
 # ---------------------------------------------------------------------------
@@ -345,7 +353,7 @@ def ticker_bar_coverage(tickers: DataFrame, bars: DataFrame, as_of: dt.datetime,
     plus the count of bars after ``as_of``."""
     lo, hi = ts_literal(as_of - dt.timedelta(days=days)), ts_literal(as_of)
     in_window = (F.col("bar_ts") > lo) & (F.col("bar_ts") <= hi)
-    counts = (bars.groupBy("symbol")
+    counts = (bars.where(F.col("bar_ts") > lo).groupBy("symbol")
               .agg(F.count_if(in_window & (F.col("bar_interval") == "1m")).alias("minute_bars"),
                    F.count_if(in_window & (F.col("bar_interval") == "1d")).alias("daily_bars"),
                    F.count_if(in_window & F.col("bar_interval").isin("1m", "1d")

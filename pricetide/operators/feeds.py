@@ -18,32 +18,17 @@ from pricetide.operators.master import name_ids
 COMBINED_COLUMNS = ["payload_id", "feed", "series_key", "fetched_at", "price", "value_ts",
                     "error", "name", "currency", "source"]
 
-# Largest number of RSS rate names a feed configuration may list.
-MAX_RSS_SERIES = 1000
-
-
-def rss_series_keys(feed_series: DataFrame) -> list[str]:
-    """Rate names configured for the RSS feed (a configuration table that
-    does not grow with the data; its size is checked)."""
-    rows = (feed_series.where(F.col("feed") == "rss").select("series_key").distinct()
-            .limit(MAX_RSS_SERIES + 1).collect())
-    if len(rows) > MAX_RSS_SERIES:
-        raise ValueError("too many RSS series configured")
-    return sorted(r.series_key for r in rows if r.series_key is not None)
-
 
 def extract_all(payloads: DataFrame, feed_series: DataFrame, cfg: RunConfig) -> DataFrame:
     """Rows of every extractor in the ``extracted`` shape, stacked.
 
-    The RSS extractor runs once per configured rate name; tenor, quote,
-    fund and coin extractors run once each. ``value_ts`` is NULL where the
+    Each extractor reads its payloads once; RSS payloads give a row for every
+    configured rate name. ``value_ts`` is NULL where the
     extractor has no page time.
     """
     null_ts = F.lit(None).cast("timestamp_ntz")
-    frames = []
-    for key in rss_series_keys(feed_series):
-        frames.append(extract.extract_rss_rates(payloads, key)
-                      .select(*extract.RATE_COLUMNS, null_ts.alias("value_ts")).withColumn("feed", F.lit("rss")))
+    frames = [extract.extract_rss_series(payloads, feed_series.where(F.col("feed") == "rss"))
+              .select(*extract.RATE_COLUMNS, null_ts.alias("value_ts")).withColumn("feed", F.lit("rss"))]
     frames.append(extract.extract_tenor_rates(payloads, cfg.tenor_product, cfg.tenors)
                   .select(*extract.RATE_COLUMNS, null_ts.alias("value_ts")).withColumn("feed", F.lit("tenor")))
     frames.append(extract.extract_json_quotes(payloads)

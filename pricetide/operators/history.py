@@ -283,9 +283,8 @@ def latest_prices(prices: DataFrame) -> DataFrame:
 
 
 LATEST_PRICES_SQL = """
-SELECT p.security_id, p.value_ts, p.price, p.currency FROM prices p
-JOIN (SELECT security_id, max(value_ts) AS m FROM prices GROUP BY security_id) l
-  ON p.security_id = l.security_id AND p.value_ts = l.m
+SELECT security_id, value_ts, price, currency FROM prices
+QUALIFY row_number() OVER (PARTITION BY security_id ORDER BY value_ts DESC) = 1
 """
 
 

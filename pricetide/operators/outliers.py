@@ -3,7 +3,7 @@
 Extraction and feed errors show up as prices far from a security's usual
 range: a unit slip (pence read as pounds, a misplaced decimal point), a
 number grabbed from the wrong table cell, a zero or a sign flip. The model
-learns, per security, the band its recent prices moved in (approximate
+learns, per security, the band its prices moved in (approximate
 1st, 50th and 99th percentiles) and scores each incoming quote by how far
 it lies outside that band, in band widths.
 
@@ -33,13 +33,13 @@ RATIO_LIMIT = 20.0
 MIN_RELATIVE_WIDTH = 0.1
 
 
-def fit_price_model(prices: DataFrame, as_of: dt.datetime, days: int = 90,
+def fit_price_model(prices: DataFrame, as_of: dt.datetime, days: int | None = None,
                     accuracy: int = 1000) -> DataFrame:
     """Per security: row count, median and the 1st-99th percentile band of
-    the usable prices in the ``days`` up to ``as_of``."""
-    lo = ts_literal(as_of - dt.timedelta(days=days))
-    recent = prices.where((F.col("value_ts") > lo) & (F.col("value_ts") <= ts_literal(as_of))
-                          & is_usable("price"))
+    the usable prices up to ``as_of``: of all history, or of its last ``days``."""
+    recent = prices.where((F.col("value_ts") <= ts_literal(as_of)) & is_usable("price"))
+    if days is not None:
+        recent = recent.where(F.col("value_ts") > ts_literal(as_of - dt.timedelta(days=days)))
     q = F.percentile_approx("price", [0.01, 0.5, 0.99], accuracy)
     return (recent.groupBy("security_id")
             .agg(F.count(F.lit(1)).alias("n_history"), q.alias("q"))

@@ -27,7 +27,7 @@ def price_rule_breaks(prices: DataFrame, securities: DataFrame, as_of: dt.dateti
         F.when(F.col("value_ts") > ts_literal(as_of), F.lit("future")),
         F.when((F.col("price") <= 0) & F.col("source").isin(list(positive_sources)), F.lit("not_positive")),
         F.when(F.col("_known").isNull(), F.lit("orphan")),
-        F.when(F.col("currency").isNotNull() & ~F.col("currency").rlike("^[A-Z]{3}$"),
+        F.when(F.col("currency").isNotNull() & ~F.col("currency").rlike(r"^[A-Z]{3}\z"),
                F.lit("bad_currency")),
     ))
     return (prices.select(*PRICE_COLUMNS).join(known, "security_id", "left")
@@ -74,9 +74,9 @@ def currency_mismatches(prices: DataFrame, securities: DataFrame) -> DataFrame:
             .select("security_id", "price_currency", "master_currency", "n_rows"))
 
 
-CURRENCY_MISMATCHES_SQL = """
-WITH p AS (SELECT security_id, nullif(upper(trim(currency)), '') AS price_currency FROM prices),
-m AS (SELECT security_id, nullif(upper(trim(currency)), '') AS master_currency FROM securities)
+CURRENCY_MISMATCHES_SQL = r"""
+WITH p AS (SELECT security_id, nullif(upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')), '') AS price_currency FROM prices),
+m AS (SELECT security_id, nullif(upper(regexp_replace(currency, '^\s+|\s+$', '', 'g')), '') AS master_currency FROM securities)
 SELECT p.security_id, p.price_currency, m.master_currency, CAST(count(*) AS BIGINT) AS n_rows
 FROM p JOIN m ON p.security_id = m.security_id
 WHERE p.price_currency IS NOT NULL AND m.master_currency IS NOT NULL AND p.price_currency <> m.master_currency

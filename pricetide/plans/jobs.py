@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricetide import schemas
 from pricetide.config import DEFAULT, PARAM_TICKER, RunConfig
@@ -309,7 +310,8 @@ def extraction_errors(spark, root, cfg: RunConfig = DEFAULT):
     out = work_dir(spark, "extraction_errors")
     (resolved.withColumn("_ok", F.col("reason").isNull()).write.mode("overwrite")
      .partitionBy("_ok").parquet(out))
-    return (spark.read.parquet(out).where(~F.col("_ok"))
+    schema = T.StructType([*resolved.schema.fields, T.StructField("_ok", T.BooleanType())])
+    return (spark.read.schema(schema).parquet(out).where(~F.col("_ok"))
             .select("payload_id", "feed", "series_key", "fetched_at", "reason"))
 
 

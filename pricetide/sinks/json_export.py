@@ -26,7 +26,10 @@ from pricetide.schemas import PUBLISHED_NAMES
 
 def _encode(field: T.StructField) -> Column:
     c = F.col(field.name)
-    if isinstance(field.dataType, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(field.dataType, T.TimestampNTZType):
+        text = F.replace(c.cast("string"), F.lit(" "), F.lit("T"))  # no session time zone
+        return F.when(F.length(text) > 19, F.rpad(text, 26, "0")).otherwise(text)
+    if isinstance(field.dataType, T.TimestampType):
         whole = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss")
         frac = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         return F.when(F.date_format(c, "SSSSSS") == "000000", whole).otherwise(frac)

@@ -155,7 +155,6 @@ def stream_feed_payloads(payload_stream: DataFrame, store: str, quarantine: str,
                          feed_series: DataFrame, securities: DataFrame, cfg: RunConfig,
                          available_now: bool = True):
     """Start the stream keeping ``store`` up to date from landed payloads."""
-    feeds.rss_series_keys(feed_series)
     writer = (payload_stream.writeStream
               .foreachBatch(payload_stream_writer(store, quarantine, feed_series, securities, cfg))
               .option("checkpointLocation", checkpoint))
