@@ -36,14 +36,14 @@ def _word_sets(texts: pa.Array) -> pa.Array:
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> np.ndarray:
     """Weights and bias (last) of an L2-penalised logistic regression, by Newton's method."""
-    x = np.column_stack([x, np.ones(len(x))])
+    x = np.column_stack([x, np.ones(len(x), x.dtype)])
     ridge = np.diag(np.append(np.full(x.shape[1] - 1, penalty), 1e-6))
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
+        step = np.linalg.solve((x * (p * (1 - p)).astype(x.dtype)[:, None]).T @ x + ridge, x.T @ (y - p) - ridge @ w)
         w += step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < 1e-4:
             break
     return w
 
@@ -117,7 +117,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str], text_col: str
     words = np.sort(np.array(sorted(chosen), np.int64).view(np.uint64))
     listed = F.array(*(F.lit(int(w)) for w in words.view(np.int64))).cast("array<long>")
     data = sample.select("_key", *categories, F.array_intersect("words", listed).alias("words")).orderBy("_key").toPandas()
-    x = np.zeros((len(data), len(words)))
+    x = np.zeros((len(data), len(words)), np.float32)
     for i, found in enumerate(data["words"]):
         x[i, np.searchsorted(words, np.asarray(found, np.int64).view(np.uint64))] = 1
     fold = data["_key"].to_numpy(np.int64) % folds
@@ -125,7 +125,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str], text_col: str
     for category in categories:
         y = data[category].to_numpy(float)
         weights[category] = fit_logistic(x, y)
-        apart = np.zeros(len(y))
+        apart = np.zeros(len(y), np.float32)
         for k in np.unique(fold):
             apart[fold == k] = predict_logistic(fit_logistic(x[fold != k], y[fold != k]), x[fold == k])
         x = np.column_stack([x, apart])
