@@ -47,32 +47,6 @@ def _publish(spark: SparkSession, store: str, staged: str) -> None:
 
 
 def _apply_batch(spark: SparkSession, store: str, runs: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch exactly once.
-
-    The batch's final rows of every day it touches are staged first, then
-    the batch is marked prepared, then published into the store, then
-    marked committed. A replayed committed batch is skipped; a replayed
-    prepared batch only repeats the publish; any other replay starts over,
-    because the store is unchanged until the batch is prepared.
-    """
-    if paths.exists(spark, _marker(store, "committed", batch_id)):
-        return
-    staged = f"{store}_batches/staged/{batch_id}"
-    if not paths.exists(spark, _marker(store, "prepared", batch_id)):
-        out, days = apply_runs(read_store(spark, store), runs)
-        day_list = collect_days(days)
-        if not day_list:
-            _mark(spark, store, "committed", batch_id)
-            return
-        lits = [F.lit(d.isoformat()).cast("date") for d in day_list]
-        (with_value_day(out).where(F.col(DAY).isin(lits)).select(*PRICE_COLUMNS, DAY)
-         .write.mode("overwrite").parquet(staged))
-        _mark(spark, store, "prepared", batch_id)
-    _publish(spark, store, staged)
-    _mark(spark, store, "committed", batch_id)
-
-
-def _apply_ordered_batch(spark: SparkSession, store: str, runs: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch so that runs take effect in run order whatever
     batch delivers them.
 
@@ -81,8 +55,12 @@ def _apply_ordered_batch(spark: SparkSession, store: str, runs: DataFrame, batch
     quotes of every batch (``<store>_log``). A batch rebuilds each day it
     touches from that day's snapshot and all logged runs of the day, in run
     order; days are independent, since a run compacts only the days its
-    quotes touch. The rebuilt days are then staged and published as in
-    :func:`_apply_batch`.
+    quotes touch.
+
+    The rebuilt days are staged first, then the batch is marked prepared,
+    then published into the store, then marked committed. A replayed
+    committed batch is skipped, a replayed prepared batch only repeats the
+    publish, and any other replay starts over.
     """
     if paths.exists(spark, _marker(store, "committed", batch_id)):
         return
@@ -95,7 +73,9 @@ def _apply_ordered_batch(spark: SparkSession, store: str, runs: DataFrame, batch
             _mark(spark, store, "committed", batch_id)
             return
         lits = [F.lit(d.isoformat()).cast("date") for d in day_list]
-        fresh = [d for d in day_list if not paths.exists(spark, f"{base}/{DAY}={d.isoformat()}")]
+        # A logged day has its snapshot, though one without stored rows has no folder.
+        known = set(collect_days(spark.read.parquet(log).select(DAY))) if paths.exists(spark, log) else set()
+        fresh = [d for d in day_list if d not in known]
         if fresh:
             fresh_lits = [F.lit(d.isoformat()).cast("date") for d in fresh]
             (by_day(read_store(spark, store).where(F.col(DAY).isin(fresh_lits)))
@@ -116,7 +96,7 @@ def _apply_ordered_batch(spark: SparkSession, store: str, runs: DataFrame, batch
 
 def price_stream_writer(store: str, cfg: RunConfig):
     """``foreachBatch`` function applying a batch of quotes (one run per
-    ``seq``) to the store."""
+    ``seq``) to the store, in order of ``seq`` whatever batch brings them."""
     def apply(batch: DataFrame, batch_id: int) -> None:
         _apply_batch(batch.sparkSession, store, collect.quote_runs(batch, cfg), batch_id)
     return apply
@@ -136,7 +116,7 @@ def payload_stream_writer(store: str, quarantine: str, feed_series: DataFrame,
          .select("payload_id", "feed", "series_key", "fetched_at", "reason",
                  F.lit(batch_id).alias("batch_id"))
          .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-        _apply_ordered_batch(batch.sparkSession, store, quotes, batch_id)
+        _apply_batch(batch.sparkSession, store, quotes, batch_id)
     return apply
 
 

@@ -198,3 +198,26 @@ def test_payload_stream_orders_rewrites_across_batches(spark):
     q.awaitTermination()
     got = [tuple(r) for r in history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()]
     assert got == [(7, dt.datetime(2025, 1, 15, 18, 0), 12.0, "CHF", "Valbank Börse")]
+
+
+def test_runs_split_over_batches_equal_the_batch_form(spark):
+    """Late runs and a run in two batches, on a day with and one without stored rows."""
+    import datetime as dt
+
+    from tests.conftest import prices_df
+
+    def at(day, minute):
+        return dt.datetime(2024, 1, day, 10, minute)
+
+    hist = prices_df(spark, [(1, at(15, 7), 6.0, None, "h")])
+    # (run, minute, price, batch), made up for the test
+    runs = [(0, 0, 3.0, 0), (1, 0, 5.0, 1), (2, 2, 4.0, 0), (2, 2, 9.0, 1), (3, 0, 3.0, 1), (4, 3, 2.0, 0)]
+    schema = ("security_id long, value_ts timestamp_ntz, price double, currency string, source string, "
+              "run_ts long, run_id string, batch int")
+    rows = spark.createDataFrame([(1, at(day, m), p, None, "q", r, "", b) for day in (15, 16) for r, m, p, b in runs], schema)
+    store = f"{tempfile.mkdtemp(prefix='run-')}/h"
+    history_store.init_store(hist, store)
+    for batch in (0, 1):
+        stream_history._apply_batch(spark, store, rows.where(F.col("batch") == batch).drop("batch"), batch)
+    whole, _ = apply_runs(hist, rows.drop("batch"))
+    assert _norm(history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()) == _norm(whole.collect())
