@@ -163,8 +163,8 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     members = _shared(texts.select(F.posexplode("bands").alias("at", "band"), "text_id", F.col("text_id").alias("class")))
     wanted = staged(members.select("text_id").distinct().join(texts.select("text_id", "_k1", "_k2"), "text_id"))
     bodies = staged(source.join(broadcast_narrow(wanted), ["_k1", "_k2"]).select("text_id", "text").dropDuplicates(["text_id"]))
-    links = staged(members.select(F.col("text_id").alias("a"), F.col("text_id").alias("b")).limit(0))
-    classes = connected_components(links)
+    links = documents.sparkSession.createDataFrame([], "a long, b long")
+    classes = links.toDF("id", "component")
     while not members.isEmpty():
         buckets = staged(members.groupBy("band", "class").agg(F.count("text_id").alias("n"), F.min("text_id").alias("first"))
                          .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
@@ -176,6 +176,8 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
                  .union(placed.where("not few and class <> head.class").select("head.first", "text_id")))
         links = links.union(_similar_pairs(pairs, bodies, shingle, similarity))
         classes = connected_components(links)
+        if buckets.where("not few").isEmpty():
+            break
         rest = (placed.where("not few").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
                 .select("at", "band", "text_id", F.coalesce("component", "text_id").alias("class")))
         members = _shared(_finer(_shared(rest), texts, bands))
