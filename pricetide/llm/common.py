@@ -14,6 +14,7 @@ from pricetide.session import work_dir
 # Rows of a few fixed-width columns (under 64 bytes each) that may be
 # broadcast: at most about 64 MB.
 BROADCAST_ROWS = 1_000_000
+ROWS_PER_FILE = 4_000
 
 
 _folders: dict[str, str] = {}
@@ -25,8 +26,15 @@ def _remove(spark: SparkSession, folder: str) -> None:
         path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """``df`` computed once and read back from the shared work folder.
+def files_for(rows: int) -> int:
+    """How many files suit a table of ``rows`` rows, for ``staged``."""
+    return max(1, -(-rows // ROWS_PER_FILE))
+
+
+def staged(df: DataFrame, files: int | None = None) -> DataFrame:
+    """``df`` computed once and read back from the shared work folder, in at
+    most ``files`` files if given: writing many tiny ones takes longer than
+    the work itself.
 
     A written table also cuts what the optimizer infers about a plan; in
     loops those inferences would double with every round. The process
@@ -37,7 +45,7 @@ def staged(df: DataFrame) -> DataFrame:
         _folders[app] = work_dir(spark, "staged")
         atexit.register(_remove, spark, _folders[app])
     path = f"{_folders[app]}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    (df.coalesce(files) if files else df).write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

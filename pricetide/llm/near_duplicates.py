@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.common import broadcast_narrow, staged, text_keys
+from pricetide.llm.common import broadcast_narrow, files_for, staged, text_keys
 from pricetide.llm.components import connected_components
 from pricetide.llm.words import Words, find_words, mix, slices
 
@@ -119,18 +119,18 @@ def _compare(shingle: int):
     return run
 
 
-def _similar_pairs(pairs: DataFrame, bodies: DataFrame, shingle: int, similarity: float) -> DataFrame:
+def _similar_pairs(pairs: DataFrame, bodies: DataFrame, shingle: int, similarity: float, files: int) -> DataFrame:
     """The pairs (a, b) whose texts are similar enough."""
     side = lambda c: bodies.select(F.col("text_id").alias(c), F.col("text").alias(f"text_{c}"))
     return staged(pairs.distinct().join(side("a"), "a").join(side("b"), "b")
                   .mapInArrow(_compare(shingle), "a long, b long, similarity double")
-                  .where(F.col("similarity") >= similarity).select("a", "b"))
+                  .where(F.col("similarity") >= similarity).select("a", "b"), files)
 
 
-def _shared(members: DataFrame) -> DataFrame:
+def _shared(members: DataFrame, files: int) -> DataFrame:
     """The members of buckets that hold more than one class."""
     mixed = members.groupBy("band").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y").select("band")
-    return staged(members.join(mixed, "band"))
+    return staged(members.join(mixed, "band"), files)
 
 
 def _finer(members: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
@@ -158,32 +158,33 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     source = documents.select(F.col(id_col).alias("id"), text.alias("text"), *text_keys(text))
     signed = staged(source.mapInArrow(_sign(shingle, bands, band_size), f"id {id_type}, _k1 long, _k2 long, bands array<long>")
                     .withColumn("row", F.monotonically_increasing_id()))
+    files = files_for(signed.count())
     texts = staged(signed.groupBy("_k1", "_k2").agg(F.first("bands").alias("bands"))
-                   .select("_k1", "_k2", "bands", F.monotonically_increasing_id().alias("text_id")))
-    members = _shared(texts.select(F.posexplode("bands").alias("at", "band"), "text_id", F.col("text_id").alias("class")))
-    wanted = staged(members.select("text_id").distinct().join(texts.select("text_id", "_k1", "_k2"), "text_id"))
-    bodies = staged(source.join(broadcast_narrow(wanted), ["_k1", "_k2"]).select("text_id", "text").dropDuplicates(["text_id"]))
+                   .select("_k1", "_k2", "bands", F.monotonically_increasing_id().alias("text_id")), files)
+    members = _shared(texts.select(F.posexplode("bands").alias("at", "band"), "text_id", F.col("text_id").alias("class")), files)
+    wanted = staged(members.select("text_id").distinct().join(texts.select("text_id", "_k1", "_k2"), "text_id"), files)
+    bodies = staged(source.join(broadcast_narrow(wanted), ["_k1", "_k2"]).select("text_id", "text").dropDuplicates(["text_id"]), files)
     links = documents.sparkSession.createDataFrame([], "a long, b long")
     classes = links.toDF("id", "component")
     while not members.isEmpty():
         buckets = staged(members.groupBy("band", "class").agg(F.count("text_id").alias("n"), F.min("text_id").alias("first"))
                          .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
                                               F.max(F.struct("n", "class")).alias("main"), F.min(F.struct("first", "class")).alias("head"))
-                         .withColumn("few", F.col("n") * F.col("n") - F.col("squares") <= 2 * PAIRS_PER_TEXT * F.col("n")))
+                         .withColumn("few", F.col("n") * F.col("n") - F.col("squares") <= 2 * PAIRS_PER_TEXT * F.col("n")), files)
         placed = members.join(buckets.select("band", "few", "main.class", "head").withColumnRenamed("class", "main"), "band")
         minor = placed.where("few and class <> main").select("band", F.col("text_id").alias("a"), F.col("class").alias("own"), "main")
         pairs = (minor.join(members, "band").where("class <> own and (class = main or a < text_id)").select("a", F.col("text_id").alias("b"))
                  .union(placed.where("not few and class <> head.class").select("head.first", "text_id")))
-        links = links.union(_similar_pairs(pairs, bodies, shingle, similarity))
-        classes = connected_components(links)
+        links = links.union(_similar_pairs(pairs, bodies, shingle, similarity, files))
+        classes = connected_components(links, files)
         if buckets.where("not few").isEmpty():
             break
         rest = (placed.where("not few").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
                 .select("at", "band", "text_id", F.coalesce("component", "text_id").alias("class")))
-        members = _shared(_finer(_shared(rest), texts, bands))
+        members = _shared(_finer(_shared(rest, files), texts, bands), files)
     named = (texts.select("_k1", "_k2", "text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
              .select("_k1", "_k2", F.coalesce("component", "text_id").alias("class")))
-    rows = staged(signed.select("id", "_k1", "_k2", "row").join(named, ["_k1", "_k2"]))
+    rows = staged(signed.select("id", "_k1", "_k2", "row").join(named, ["_k1", "_k2"]), files)
     size = rows.groupBy("class").agg(F.count(F.lit(1)).alias("class_size"), F.min(F.struct("id", "row")).alias("first"))
     return rows.join(size, "class").select(
         F.col("id").alias(id_col), F.col("first.id").alias("class_id"), "class_size",
