@@ -12,11 +12,12 @@ long documents need about one point per shingle.
 
 Signatures are cut into bands; documents that agree on a whole band are
 compared by their real shingle bags. Exact copies are folded into one text
-first. A bucket is expanded into the pairs between its classes only if they
-are few for its size. In other buckets the first member is compared with all
-others, which settles a group of near copies at once; a bucket that still
-holds several classes is cut finer by further bands of the signatures, which
-similar texts very likely share too, and treated in the same way again.
+first. In every bucket the first member is compared with all others, which
+settles a group of near copies at once. A bucket that still holds several
+classes is expanded into the pairs between them if these are few for its
+size. Otherwise its first member is compared with the other classes again, and
+the bucket is cut finer by further bands of the signatures, which similar
+texts very likely share too, and treated in the same way.
 """
 
 from __future__ import annotations
@@ -133,6 +134,12 @@ def _shared(members: DataFrame, files: int) -> DataFrame:
     return staged(members.join(mixed, "band"), files)
 
 
+def _classed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members with their present classes."""
+    return (members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
+            .select("at", "band", "text_id", F.coalesce("component", "text_id").alias("class")))
+
+
 def _finer(members: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
     """The members placed in smaller buckets that also share a further band."""
     return (members.join(texts.select("text_id", "bands"), "text_id")
@@ -164,8 +171,11 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     members = _shared(texts.select(F.posexplode("bands").alias("at", "band"), "text_id", F.col("text_id").alias("class")), files)
     wanted = staged(members.select("text_id").distinct().join(texts.select("text_id", "_k1", "_k2"), "text_id"), files)
     bodies = staged(source.join(broadcast_narrow(wanted), ["_k1", "_k2"]).select("text_id", "text").dropDuplicates(["text_id"]), files)
-    links = documents.sparkSession.createDataFrame([], "a long, b long")
-    classes = links.toDF("id", "component")
+    heads = members.groupBy("band").agg(F.min("text_id").alias("a"))
+    pairs = members.join(heads, "band").where("text_id <> a").select("a", F.col("text_id").alias("b"))
+    links = _similar_pairs(pairs, bodies, shingle, similarity, files)
+    classes = connected_components(links, files)
+    members = _shared(_classed(members, classes), files)
     while not members.isEmpty():
         buckets = staged(members.groupBy("band", "class").agg(F.count("text_id").alias("n"), F.min("text_id").alias("first"))
                          .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
@@ -179,8 +189,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
         classes = connected_components(links, files)
         if buckets.where("not few").isEmpty():
             break
-        rest = (placed.where("not few").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
-                .select("at", "band", "text_id", F.coalesce("component", "text_id").alias("class")))
+        rest = _classed(placed.where("not few"), classes)
         members = _shared(_finer(_shared(rest, files), texts, bands), files)
     named = (texts.select("_k1", "_k2", "text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
              .select("_k1", "_k2", F.coalesce("component", "text_id").alias("class")))
