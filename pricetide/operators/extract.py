@@ -98,6 +98,13 @@ def extract_rss_rates(payloads: DataFrame, rate_name: str) -> DataFrame:
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
+def _whole_json(body: str) -> Column:
+    """The one JSON value that a body holds; NULL if it holds none or other
+    text follows it."""
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
 def _duration_is(months: float):
     return lambda x: x["m"] == F.lit(months)
 
@@ -106,7 +113,7 @@ def _tenor_parts(product_type: str, tenors) -> dict[str, Column]:
     """Per-payload expressions shared by :func:`extract_tenor_rates` and
     :func:`tenor_curve`: the error code and, per wanted tenor, whether it is
     present and its rate (the last variant with that duration wins)."""
-    products = F.try_variant_get(F.try_parse_json("body"), "$", "array<variant>")
+    products = F.try_variant_get(_whole_json("body"), "$", "array<variant>")
     fixed = F.get(F.filter(products,
                            lambda p: F.try_variant_get(p, "$.type", "string") == F.lit(product_type)), 0)
     variants = F.try_variant_get(fixed, "$.variants", "array<variant>")
@@ -183,9 +190,10 @@ def _truthy(v: Column) -> Column:
 
 def _number(v: Column) -> Column:
     """A JSON number, or a string holding one, as double; else NULL."""
-    t = F.schema_of_variant(v)
+    t, text = F.schema_of_variant(v), F.try_variant_get(v, "$", "string")
+    typed = text.rlike(r"[\d.][dDfF]\s*$")  # a cast takes '12.5d' for a number
     return (F.when(t.rlike(_NUMERIC_TYPE), F.try_variant_get(v, "$", "double"))
-            .when(t == "STRING", F.try_variant_get(v, "$", "string").try_cast("double")))
+            .when((t == "STRING") & ~typed, text.try_cast("double")))
 
 
 def extract_json_quotes(payloads: DataFrame, field: str = "last",
@@ -198,7 +206,7 @@ def extract_json_quotes(payloads: DataFrame, field: str = "last",
     object, or a used value that is absent, null or not numeric, is an
     error.
     """
-    v = F.try_parse_json("body")
+    v = _whole_json("body")
     df = (_feed(payloads, "quote")
           .select("payload_id", "feed_key", "fetched_at", "body", v.alias("_v"))
           .withColumn("_obj", F.schema_of_variant("_v").startswith("OBJECT"))

@@ -68,6 +68,15 @@ def test_json_quote_fallback_truthiness(spark):
     assert all((r.error is None) == (r.price is not None) for r in out.values())
 
 
+def test_json_bodies_must_be_one_whole_value(spark):
+    bodies = ['{"last": 5} trailing', '{"last": "12.5d"}', '{"last": 5},{"last": 6}', "", ' {"last": 5} ']
+    out = _by_id(extract.extract_json_quotes(_run(spark, "quote", bodies)))
+    assert [out[f"p{i}"].price for i in range(5)] == [None, None, None, None, 5.0]
+    tenor = '[{"type":"FIXED","variants":[{"durationInMonths":12,"rate":1}]}]'
+    rows = extract.extract_tenor_rates(_run(spark, "tenor", [tenor, tenor + " more"]), "FIXED", (12,)).collect()
+    assert sorted((r.payload_id, r.price, r.error) for r in rows) == [("p0", 1.0, None), ("p1", None, "bad_json")]
+
+
 def test_html_to_text_example(spark):
     body = '<SCRIPT>x="</p>"</SCRIPT><p>A  &amp; B&nbsp;C</p>'
     df = _run(spark, "fund", [body, None])
