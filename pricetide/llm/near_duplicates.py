@@ -15,16 +15,16 @@ compared by their real shingle bags. Exact copies are folded into one text
 first. In every bucket the first member is compared with all others, which
 settles a group of near copies at once. A bucket that still holds several
 classes is expanded into the pairs between them if these are few for its
-size. Otherwise its first member is compared with the other classes again, and
-the bucket is cut finer by further bands of the signatures, which similar
-texts very likely share too, and treated in the same way.
+size. The texts of all other buckets are searched exactly: in one common order
+of shingles, rare ones first, two similar texts must share one of the first
+shingles of each, so only texts that do are compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.llm.common import broadcast_narrow, files_for, staged, text_keys
@@ -34,7 +34,6 @@ from pricetide.llm.words import Words, find_words, mix, slices
 SHINGLE = 5
 BANDS, BAND_SIZE = 25, 5
 PAIRS_PER_TEXT = 8  # pairs between classes, per text, for which a bucket is expanded
-FINER = 4  # further bands by which a bucket with more pairs is cut
 _ROW_SHIFT = np.uint64(52)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -134,18 +133,54 @@ def _shared(members: DataFrame, files: int) -> DataFrame:
     return staged(members.join(mixed, "band"), files)
 
 
-def _classed(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members with their present classes."""
-    return (members.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
-            .select("at", "band", "text_id", F.coalesce("component", "text_id").alias("class")))
+def _with_class(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds the present ``class`` of each text."""
+    return (texts.join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
+            .withColumn("class", F.coalesce("component", "text_id")).drop("component"))
 
 
-def _finer(members: DataFrame, texts: DataFrame, bands: int) -> DataFrame:
-    """The members placed in smaller buckets that also share a further band."""
-    return (members.join(texts.select("text_id", "bands"), "text_id")
-            .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(FINER))))
-            .withColumn("at", ((F.col("at") + F.col("step")) % bands).cast("int"))
-            .select("at", F.xxhash64("band", F.col("bands")[F.col("at")]).alias("band"), "text_id", "class"))
+def _occurrences(shingle: int):
+    """A row for each shingle of a text; the n-th repeat of a shingle is an
+    element of its own, which makes the weighted similarity one of plain sets."""
+    def run(batches):
+        for batch in batches:
+            for first, n in slices(batch.column("text"), 1 << 20):
+                keys, weights = _shingle_bags(find_words(batch.column("text").slice(first, n)), shingle)
+                owner = np.repeat(np.arange(len(keys)), weights)
+                repeat = np.arange(len(owner)) - np.repeat(np.cumsum(weights) - weights, weights)
+                row = (keys[owner] >> _ROW_SHIFT).astype(np.int64)
+                element = mix((keys[owner] << np.uint64(12)) + repeat.astype(np.uint64) * _STEP)
+                at = pa.array(row + first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("text_id").take(at), batch.column("class").take(at),
+                     pa.array(np.bincount(row, minlength=n)[row]), pa.array(element.view(np.int64))],
+                    names=["text_id", "class", "size", "element"])
+    return run
+
+
+def _early_elements(members: DataFrame, bodies: DataFrame, shingle: int, similarity: float, files: int) -> DataFrame:
+    """The elements by which ``members (text_id, class)`` can find all similar
+    texts of other classes: ``text_id, size, left, element``.
+
+    Of a text's n elements, at least ``similarity`` * n are in a similar text
+    too. The first common element in any fixed order therefore comes early in
+    both texts, and what follows it bounds the similarity. Elements that only
+    one class has come first in the order, then rare ones.
+    """
+    elements = staged(bodies.join(members, "text_id").select("text_id", "class", "text")
+                      .mapInArrow(_occurrences(shingle), "text_id long, class long, size long, element long"), files)
+    common = (elements.groupBy("element").agg(F.count("text_id").alias("n"), F.min("class").alias("x"), F.max("class").alias("y"))
+              .where("x <> y").select("element", "n"))
+    return staged(elements.join(common, "element").groupBy("text_id", "size")
+                  .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("common"))
+                  .select("text_id", "size", F.size("common").alias("common_size"), F.posexplode("common").alias("at", "e"))
+                  .select("text_id", "size", (F.col("common_size") - F.col("at")).alias("left"), F.col("e.element").alias("element"))
+                  .where(F.col("left") >= similarity * F.col("size") - 1e-6), files)
+
+
+def _may_be_similar(similarity: float) -> Column:
+    """Whether what is left of texts a and b from a common element on suffices."""
+    return F.least("a.left", "b.left") >= similarity / (1 + similarity) * (F.col("a.size") + F.col("b.size")) - 1e-6
 
 
 def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -168,29 +203,34 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
     files = files_for(signed.count())
     texts = staged(signed.groupBy("_k1", "_k2").agg(F.first("bands").alias("bands"))
                    .select("_k1", "_k2", "bands", F.monotonically_increasing_id().alias("text_id")), files)
-    members = _shared(texts.select(F.posexplode("bands").alias("at", "band"), "text_id", F.col("text_id").alias("class")), files)
+    members = _shared(texts.select(F.explode("bands").alias("band"), "text_id", F.col("text_id").alias("class")), files)
     wanted = staged(members.select("text_id").distinct().join(texts.select("text_id", "_k1", "_k2"), "text_id"), files)
     bodies = staged(source.join(broadcast_narrow(wanted), ["_k1", "_k2"]).select("text_id", "text").dropDuplicates(["text_id"]), files)
     heads = members.groupBy("band").agg(F.min("text_id").alias("a"))
     pairs = members.join(heads, "band").where("text_id <> a").select("a", F.col("text_id").alias("b"))
     links = _similar_pairs(pairs, bodies, shingle, similarity, files)
     classes = connected_components(links, files)
-    members = _shared(_classed(members, classes), files)
-    while not members.isEmpty():
-        buckets = staged(members.groupBy("band", "class").agg(F.count("text_id").alias("n"), F.min("text_id").alias("first"))
+    members = _shared(_with_class(members.drop("class"), classes), files)
+    if not members.isEmpty():
+        buckets = staged(members.groupBy("band", "class").agg(F.count("text_id").alias("n"))
                          .groupBy("band").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"),
-                                              F.max(F.struct("n", "class")).alias("main"), F.min(F.struct("first", "class")).alias("head"))
-                         .withColumn("few", F.col("n") * F.col("n") - F.col("squares") <= 2 * PAIRS_PER_TEXT * F.col("n")), files)
-        placed = members.join(buckets.select("band", "few", "main.class", "head").withColumnRenamed("class", "main"), "band")
+                                              F.max(F.struct("n", "class")).alias("main"))
+                         .select("band", "main.class", (F.col("n") * F.col("n") - F.col("squares") <= 2 * PAIRS_PER_TEXT * F.col("n")).alias("few")), files)
+        placed = members.join(buckets.withColumnRenamed("class", "main"), "band")
         minor = placed.where("few and class <> main").select("band", F.col("text_id").alias("a"), F.col("class").alias("own"), "main")
-        pairs = (minor.join(members, "band").where("class <> own and (class = main or a < text_id)").select("a", F.col("text_id").alias("b"))
-                 .union(placed.where("not few and class <> head.class").select("head.first", "text_id")))
+        pairs = minor.join(members, "band").where("class <> own and (class = main or a < text_id)").select("a", F.col("text_id").alias("b"))
         links = links.union(_similar_pairs(pairs, bodies, shingle, similarity, files))
         classes = connected_components(links, files)
-        if buckets.where("not few").isEmpty():
-            break
-        rest = _classed(placed.where("not few"), classes)
-        members = _shared(_finer(_shared(rest, files), texts, bands), files)
+        crowded = _shared(_with_class(placed.where("not few").select("band", "text_id"), classes), files).select("text_id", "class").distinct()
+        if not crowded.isEmpty():
+            early = _early_elements(crowded, bodies, shingle, similarity, files)
+            heads = early.groupBy("element").agg(F.max(F.struct("left", "size", "text_id")).alias("b")).select("element", "b.*")
+            for others in (heads, early):  # one text of each element first, as its links spare most other pairs
+                a, b = (_with_class(x, classes).alias(n) for x, n in ((early, "a"), (others, "b")))
+                pairs = (a.join(b, (F.col("a.element") == F.col("b.element")) & (F.col("a.class") != F.col("b.class")) & _may_be_similar(similarity))
+                         .select(F.least("a.text_id", "b.text_id").alias("a"), F.greatest("a.text_id", "b.text_id").alias("b")))
+                links = links.union(_similar_pairs(pairs, bodies, shingle, similarity, files))
+                classes = connected_components(links, files)
     named = (texts.select("_k1", "_k2", "text_id").join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
              .select("_k1", "_k2", F.coalesce("component", "text_id").alias("class")))
     rows = staged(signed.select("id", "_k1", "_k2", "row").join(named, ["_k1", "_k2"]), files)

@@ -147,6 +147,17 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_that_share_boilerplate(spark):
+    """All texts share most words, so every bucket holds many classes."""
+    rng, rows = random.Random(12), []
+    common = prose(rng, 100)
+    for pair in range(60):
+        own = prose(rng, 22)
+        rows += [(2 * pair + i, f"{common} {own} {prose(rng, 14)}") for i in range(2)]
+    got = near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), bands=5, band_size=1).collect()
+    assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(120)}
+
+
 @pytest.mark.parametrize("digest", [None, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
 def test_exact_duplicates(spark, docs, tmp_path, digest):
     """Also with a digest of one hex digit, so that most texts collide."""
