@@ -2,9 +2,10 @@
 
 A line goes down a tree by its number of tokens and then by its leading
 tokens, where tokens with digits count as variable. Lines that reach the same
-leaf and agree with the leaf's most frequent line in enough places are one
-template, whatever stands in the other places; a line that differs more is a
-template of its own. Templates found in several documents are dropped.
+leaf and agree with its most frequent line in enough places are one template,
+whatever stands in the other places; the most frequent of the lines left over
+leads the next template, until every line has one. Templates found in several
+documents are dropped.
 
 Only DataFrame functions are used. The tree's keys are hashes, so the first
 pass moves a few bytes per line; line texts are moved only for leaves that
@@ -13,12 +14,13 @@ several documents reach.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetide.llm.common import broadcast_narrow, staged
 
 DEPTH = 3
+FORMS_PER_STEP = 200  # forms of a leaf among which one step looks for leaders
 
 
 def masked(line: str) -> Column:
@@ -30,6 +32,40 @@ def _document_key(id_col: str, text_col: str) -> list[Column]:
     return [F.xxhash64(id_col, text_col).alias("_d1"), F.xxhash64(F.lit(1), F.col(id_col), F.col(text_col)).alias("_d2")]
 
 
+def _alike(a: Column, b: Column, likeness: float) -> Column:
+    """Whether two token lists agree in a share ``likeness`` of their places."""
+    agree = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)
+    return F.size(agree) >= likeness * F.size(a)
+
+
+def _templates(forms: DataFrame, likeness: float, min_documents: int) -> DataFrame:
+    """``leaf, form, template`` for the distinct ``forms (leaf, form, tokens, n)``.
+
+    By falling frequency, a form joins the first leader it is like or becomes
+    a leader. Each step finds the leaders among the next forms of all leaves
+    and gives them their followers. Forms left in a leaf with fewer than
+    ``min_documents`` lines cannot recur and get no template.
+    """
+    found = None
+    while True:
+        order = Window.partitionBy("leaf").orderBy(F.desc("n"), "form")
+        first = forms.withColumn("at", F.row_number().over(order)).where(F.col("at") <= FORMS_PER_STEP)
+        inputs = F.sort_array(F.collect_list(F.struct("at", "form", "tokens")))
+        none = F.filter("inputs", lambda x: F.lit(False))
+        leaders = F.aggregate("inputs", none, lambda led, x: F.when(
+            F.exists(led, lambda y: _alike(x["tokens"], y["tokens"], likeness)), led).otherwise(F.concat(led, F.array(x))))
+        leaders = staged(first.groupBy("leaf").agg(inputs.alias("inputs")).select("leaf", leaders.alias("leaders")))
+        own = F.filter("leaders", lambda y: (y["form"] == F.col("form")) | _alike(F.col("tokens"), y["tokens"], likeness))
+        step = staged(forms.join(leaders, "leaf").select("leaf", "form", "tokens", "n", F.get(own, F.lit(0))["form"].alias("template")))
+        done = step.where("template is not null").select("leaf", "form", "template")
+        found = done if found is None else found.union(done)
+        rest = step.where("template is null").drop("template")
+        enough = rest.groupBy("leaf").agg(F.sum("n").alias("lines")).where(F.col("lines") >= min_documents).select("leaf")
+        forms = staged(rest.join(enough, "leaf"))
+        if forms.isEmpty():
+            return found
+
+
 def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, likeness: float = 0.6, id_col: str = "doc_id",
                          text_col: str = "text", depth: int = DEPTH) -> DataFrame:
     """``documents`` with recurring lines taken out of the text, plus
@@ -49,12 +85,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, likeness:
     reached = lines.select("leaf", "_d1", "_d2").distinct().groupBy("leaf").count()
     shared = broadcast_narrow(staged(reached.where(F.col("count") >= min_documents).select("leaf")))
     lines = staged(lines.join(shared, "leaf").select("leaf", "_d1", "_d2", "at", "line"))
-    forms = staged(lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n")).withColumn("form", F.xxhash64("line")))
-    leaders = forms.groupBy("leaf").agg(F.max(F.struct("n", "line")).alias("top")).select("leaf", F.col("top.line").alias("top"))
-    tokens = F.split("line", " ")
-    agree = F.aggregate(F.zip_with(tokens, F.split("top", " "), lambda a, b: (a == b).cast("int")), F.lit(0), lambda n, x: n + x)
-    template = F.when(agree >= likeness * F.size(tokens), F.lit(0)).otherwise(F.col("form"))
-    forms = forms.join(leaders, "leaf").select("leaf", "form", template.alias("template"))
+    forms = staged(lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
+                   .select("leaf", F.xxhash64("line").alias("form"), F.split("line", " ").alias("tokens"), "n"))
+    forms = _templates(forms, likeness, min_documents)
     placed = staged(lines.select("leaf", F.xxhash64("line").alias("form"), "_d1", "_d2", "at").join(forms, ["leaf", "form"]))
     recurring = (placed.select("leaf", "template", "_d1", "_d2").distinct().groupBy("leaf", "template").count()
                  .where(F.col("count") >= min_documents).select("leaf", "template"))

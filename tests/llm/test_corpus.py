@@ -197,6 +197,16 @@ def test_recurring_lines(spark, docs):
     assert got[0].text is None and got[1].text == "" and got[0].n_lines == 0 and got[100].n_words == "kept"
 
 
+def test_recurring_lines_with_several_templates_in_a_leaf(spark):
+    # Made-up lines of eleven words that begin alike; names stand where they vary.
+    names = ["Ada", "Bo", "Cy", "Di"]
+    rows = [(i, f"This page was written for our readers by {n} last week\nThis page was checked against all sources that {n} had listed")
+            for i, n in enumerate(names)]
+    rows = [(i, f"{t}\nown {n}") for (i, t), n in zip(rows, names)]
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.text for r in got} == {f"own {n}" for n in names}
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     # Made-up tree: a/x has too little, so a/y makes up for it and b keeps its half.
     rows = [(i, "w " * 9 + "w", d, s) for i, (d, s) in enumerate([("a", "x")] * 5 + [("a", "y")] * 60 + [("b", "z")] * 100 + [(None, "q")] * 0)]
