@@ -2,7 +2,7 @@
 
 A line goes down a tree by its number of tokens and then by its leading
 tokens, where tokens with digits count as variable. Lines that reach the same
-leaf and agree with its most frequent line in enough places are one template,
+leaf and agree with its most frequent line in enough later places are one template,
 whatever stands in the other places; the most frequent of the lines left over
 leads the next template, until every line has one. Templates found in several
 documents are dropped.
@@ -20,12 +20,15 @@ from pyspark.sql import functions as F
 from pricetide.llm.common import broadcast_narrow, staged
 
 DEPTH = 3
+CONSTANT_WORD = r"(?:^| )[^ \d]*\p{L}[^ \d]*(?: |$)"  # a token with letters and no digit
 FORMS_PER_STEP = 200  # forms of a leaf among which one step looks for leaders
 
 
 def masked(line: str) -> Column:
-    """The line with every token that holds a digit replaced by ``<*>``."""
-    return F.regexp_replace(F.trim(F.col(line)), r"[^ ]*\d[^ ]*", "<*>")
+    """The line with every token that holds a digit replaced by ``<*>``. A line
+    without a constant word, such as a row of numbers, stays as it is."""
+    text = F.trim(F.col(line))
+    return F.when(text.rlike(CONSTANT_WORD), F.regexp_replace(text, r"[^ ]*\d[^ ]*", "<*>")).otherwise(text)
 
 
 def _document_key(id_col: str, text_col: str) -> list[Column]:
@@ -33,9 +36,10 @@ def _document_key(id_col: str, text_col: str) -> list[Column]:
 
 
 def _alike(a: Column, b: Column, likeness: float) -> Column:
-    """Whether two token lists agree in a share ``likeness`` of their places."""
-    agree = F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)
-    return F.size(agree) >= likeness * F.size(a)
+    """Whether two token lists agree in a share ``likeness`` of their places,
+    at least one of them constant."""
+    agree = F.filter(F.zip_with(a, b, lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
+    return (F.size(agree) >= likeness * F.size(a)) & F.exists(agree, lambda x: x != "<*>")
 
 
 def _templates(forms: DataFrame, likeness: float, min_documents: int) -> DataFrame:
@@ -72,8 +76,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, likeness:
     ``n_lines`` and ``n_dropped``.
 
     A line is dropped if at least ``min_documents`` documents have its
-    template; its first ``depth`` tokens and a share ``likeness`` of all
-    tokens agree with the template. Blank lines are never dropped. NULL and
+    template; its first ``depth`` tokens and a share ``likeness`` of the
+    tokens after them agree with the template. Lines that differ are one
+    template only if they share constant words. Blank lines are never dropped. NULL and
     empty texts stay as they are with 0 lines. Rows that repeat id and text
     count as one document and are treated alike. Other columns are kept.
     """
@@ -85,8 +90,9 @@ def drop_recurring_lines(documents: DataFrame, min_documents: int = 3, likeness:
     reached = lines.select("leaf", "_d1", "_d2").distinct().groupBy("leaf").count()
     shared = broadcast_narrow(staged(reached.where(F.col("count") >= min_documents).select("leaf")))
     lines = staged(lines.join(shared, "leaf").select("leaf", "_d1", "_d2", "at", "line"))
+    tokens = F.when(F.col("line").rlike(CONSTANT_WORD), F.slice(F.split("line", " "), depth + 1, 1 << 30)).otherwise(F.array())
     forms = staged(lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("n"))
-                   .select("leaf", F.xxhash64("line").alias("form"), F.split("line", " ").alias("tokens"), "n"))
+                   .select("leaf", F.xxhash64("line").alias("form"), tokens.alias("tokens"), "n"))
     forms = _templates(forms, likeness, min_documents)
     placed = staged(lines.select("leaf", F.xxhash64("line").alias("form"), "_d1", "_d2", "at").join(forms, ["leaf", "form"]))
     recurring = (placed.select("leaf", "template", "_d1", "_d2").distinct().groupBy("leaf", "template").count()

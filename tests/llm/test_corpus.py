@@ -207,6 +207,13 @@ def test_recurring_lines_with_several_templates_in_a_leaf(spark):
     assert {r.text for r in got} == {f"own {n}" for n in names}
 
 
+def test_lines_that_only_begin_alike_or_hold_only_numbers_stay(spark):
+    # Made-up lines: the same three first words, and table rows.
+    texts = [f"We went home {w}\n{i} {i + 3} {i * 7} {i + 1} 5 5 5\nPage {i} of the index" for i, w in enumerate(["early", "late", "again"])]
+    got = drop_recurring_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t.rsplit("\n", 1)[0] for i, t in enumerate(texts)}
+
+
 def test_mixing_shares_shortages_among_siblings_first(spark):
     # Made-up tree: a/x has too little, so a/y makes up for it and b keeps its half.
     rows = [(i, "w " * 9 + "w", d, s) for i, (d, s) in enumerate([("a", "x")] * 5 + [("a", "y")] * 60 + [("b", "z")] * 100 + [(None, "q")] * 0)]
