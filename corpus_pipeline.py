@@ -18,6 +18,7 @@ from pricetide.llm.mixing import mix_sources
 from pricetide.llm.near_duplicates import near_duplicate_classes
 from pricetide.llm.packing import pack_tokens
 from pricetide.llm.queries import MIX_LEVELS, MIX_WEIGHTS, TOXIC_FROM, tokenizer_file, toxicity_model, with_domain
+from pricetide.llm.tokens import token_count
 from pricetide.session import work_dir
 
 
@@ -56,7 +57,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents by the target weights, a document once for each epoch that uses it."""
-    return mix_sources(with_domain(docs), MIX_LEVELS, MIX_WEIGHTS).select(*docs.columns)
+    count = token_count(spark, tokenizer_file("byte_bpe_50k.json"), F.col("text"))
+    counted = staged(docs.withColumn("_n_tokens", count))
+    return mix_sources(with_domain(counted), MIX_LEVELS, MIX_WEIGHTS, tokens=F.col("_n_tokens")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetide.llm.common import staged
 from pricetide.llm.decontaminate import find_contamination
 from pricetide.llm.exact_duplicates import exact_duplicates
 from pricetide.llm.language import identify_language, learn_pieces, read_vocabulary
@@ -14,7 +15,7 @@ from pricetide.llm.line_templates import drop_recurring_lines
 from pricetide.llm.mixing import mix_sources
 from pricetide.llm.near_duplicates import near_duplicate_classes
 from pricetide.llm.packing import pack_tokens
-from pricetide.llm.tokens import count_tokens
+from pricetide.llm.tokens import count_tokens, token_count
 from pricetide.llm.toxicity import ToxicityChain, fit_toxicity_chain
 from pricetide.llm.url_rules import judge_urls
 
@@ -51,8 +52,9 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityChain:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training mixture with the corpus's own token count,
     one row for each epoch in which a document is used."""
-    documents = with_domain(_table(spark, folder, "documents").select("doc_id", "text", "lang", "source"))
-    return mix_sources(documents, MIX_LEVELS, MIX_WEIGHTS).drop("text")
+    count = token_count(spark, tokenizer_file("byte_bpe_50k.json"), F.col("text"))
+    documents = staged(_table(spark, folder, "documents").select("doc_id", "lang", "source", count.alias("n_tokens")))
+    return mix_sources(with_domain(documents), MIX_LEVELS, MIX_WEIGHTS, tokens=F.col("n_tokens")).drop("n_tokens")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

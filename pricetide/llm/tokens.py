@@ -15,8 +15,9 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
 from pricetide.llm.words import slices
@@ -109,6 +110,19 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, id_col: str = "doc_i
             .select(F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
 
 
+def token_count(spark: SparkSession, tokenizer_path: str, text: Column) -> Column:
+    """The number of tokens of each text, as ``count_tokens`` gives it."""
+    definition = read_definition(tokenizer_path)
+    shared = spark.sparkContext.broadcast(PieceTable(definition, len, frequent_lengths(definition)))
+
+    @arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        found = [sum(v) for first, n in slices(texts) for v in shared.value.encodings(texts.slice(first, n).to_pylist())]
+        return pa.array(found, pa.int64())
+
+    return count(F.coalesce(text.cast("string"), F.lit("")))
+
+
 def id_type_of(definition: str) -> str:
     """The smallest little-endian integer type that holds every id."""
     return "<u2" if load_tokenizer(definition).get_vocab_size() <= 1 << 16 else "<u4"

@@ -225,6 +225,15 @@ def test_mixing_shares_shortages_among_siblings_first(spark):
     assert mix_sources(docs.limit(0), ["lang", "source"]).count() == 0
 
 
+def test_mixture_counts_the_tokens_that_are_packed(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tokenizer = Tokenizer.from_file(queries.tokenizer_file("byte_bpe_50k.json"))
+    size = {r.doc_id: len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) for r in docs.collect()}
+    got = queries.mixed_sources(spark, str(tmp_path)).collect()
+    assert sum(r.used_tokens == size[r.doc_id] for r in got) >= len(got) - len({(r.lang, r.source) for r in got})
+    assert abs(sum(r.used_tokens for r in got) - sum(size.values())) <= 10
+
+
 def test_toxicity_chain_on_held_out_rows(spark):
     rng, rows = random.Random(4), []
     for i in range(600):
