@@ -97,7 +97,8 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str], text_col: str
     with a NULL label or text are left out and copies count once. A model uses up to ``max_words``
     words that at least ``min_texts`` texts have and whose count among the
     category's texts is ``least_z`` standard deviations off the expected one.
-    Without labelled texts every probability is one half.
+    Without labelled texts nothing speaks for a category and every
+    probability is 0 (below 1e-12).
     """
     rows = (labelled.select(F.col(text_col).cast("string").alias("_text"), *(F.col(c).cast("double").alias(c) for c in categories))
             .dropna().withColumn("_key", F.xxhash64("_text")))
@@ -124,7 +125,7 @@ def fit_toxicity_chain(labelled: DataFrame, categories: list[str], text_col: str
     weights = {}
     for category in categories:
         y = data[category].to_numpy(float)
-        weights[category] = fit_logistic(x, y)
+        weights[category] = fit_logistic(x, y) if len(y) else np.append(np.zeros(x.shape[1]), -np.inf)
         apart = np.zeros(len(y), np.float32)
         for k in np.unique(fold):
             apart[fold == k] = predict_logistic(fit_logistic(x[fold != k], y[fold != k]), x[fold == k])

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import drop_toxic
 from pricetide.llm import queries
 from pricetide.llm.decontaminate import find_contamination
 from pricetide.llm.exact_duplicates import exact_duplicates
@@ -247,6 +248,15 @@ def test_toxicity_chain_on_held_out_rows(spark):
     assert fit_toxicity_chain(df.limit(0), ["toxic"]).weights
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None, None)], [(-5, 1, 1)]])
+def test_nothing_is_toxic_without_labelled_texts(spark, docs, tmp_path, labels):
+    """Also if all labels are missing or belong to no document."""
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+    assert not queries.toxicity(spark, str(tmp_path)).where("toxic").count()
+
+
 def test_languages_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = queries.languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
