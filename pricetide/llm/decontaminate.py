@@ -96,15 +96,15 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     ``n_hit`` counts the document's words inside any occurrence of a
     benchmark window, ``items`` lists the items with occurring windows as
     sorted strings. NULL and empty texts have no words and are clean, as are
-    all documents if the benchmark is empty; items without words or id match
-    nothing. Repeated rows and repeated ids are judged row by row. Further
+    all documents if the benchmark is empty; items without words match nothing.
+    Items without id count as hits but are not listed. Repeated rows and repeated ids are judged row by row. Further
     columns of either table are ignored.
     """
     spark = documents.sparkSession
     id_type = documents.schema[id_col].dataType.simpleString()
     items = staged(
         benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("string").alias("text"))
-        .where("item is not null").mapInArrow(_benchmark_windows(window), "item string, size int, print long, words long").distinct())
+        .mapInArrow(_benchmark_windows(window), "item string, size int, print long, words long").distinct())
     sizes = [r["size"] for r in items.select("size").distinct().collect()]
     marks = (items.select(F.shiftrightunsigned("print", 64 - TABLE_BITS).alias("bit"))
              .groupBy(F.shiftright("bit", 3).alias("byte"))

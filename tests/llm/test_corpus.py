@@ -57,8 +57,8 @@ def test_contamination_matches_brute_force(spark, docs):
     windows = {}
     for item, text in items:
         w = words(text)
-        for i in range(max(1, len(w) - 9) if w and item else 0):
-            windows.setdefault(tuple(w[i:i + 10]), set()).add(str(item))
+        for i in range(max(1, len(w) - 9) if w else 0):
+            windows.setdefault(tuple(w[i:i + 10]), set()).update([str(item)] if item else [])
     want = []
     for r in both.collect():
         w, hit, found = words(r.text), set(), set()
@@ -67,9 +67,9 @@ def test_contamination_matches_brute_force(spark, docs):
                 if tuple(w[i:i + size]) in windows:
                     hit |= set(range(i, i + size))
                     found |= windows[tuple(w[i:i + size])]
-        want.append((r.doc_id, len(w), len(hit), sorted(found)))
+        want.append((r.doc_id, len(w), len(hit), sorted(found), bool(hit)))
     got = find_contamination(both, spark.createDataFrame(items, "item_id long, text string"))
-    assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"]) for r in got.collect()), key=repr) == sorted(want, key=repr)
+    assert sorted(((r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in got.collect()), key=repr) == sorted(want, key=repr)
     assert find_contamination(docs.limit(0), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
