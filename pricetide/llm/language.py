@@ -142,17 +142,20 @@ def learn_pieces(labelled: DataFrame, vocabulary: list[bytes], lang_col: str = "
                  texts_per_language: int = 2000, rounds: int = 4) -> tuple[Pieces, list[str], np.ndarray]:
     """The pieces, the languages and (piece, language) log probabilities.
 
-    The model is fitted on at most ``texts_per_language`` texts of each
-    language, those with the smallest hashes; the languages are all values
+    The model is fitted on at most ``texts_per_language`` different texts of
+    each language, those with the smallest hashes; the languages are all values
     of ``lang_col``. Rows without text or language are left out.
     """
     spark = labelled.sparkSession
     rows = (labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
             .where("lang is not null and text is not null").withColumn("k", F.xxhash64("text")))
-    picked = staged(rows.select("lang", "k").selectExpr("lang", "k", "row_number() over (partition by lang order by k) as n")
-                    .where(F.col("n") <= texts_per_language).select("lang", "k").distinct())
+    picked = rows.select("lang", "k").distinct()
+    for group in ("lang, k & 63", "lang"):  # by parts first, so that no task ranks a whole language
+        picked = (picked.selectExpr("lang", "k", f"row_number() over (partition by {group} order by k) as n")
+                  .where(F.col("n") <= texts_per_language).select("lang", "k"))
+    picked = staged(picked)
     languages = sorted(r["lang"] for r in picked.select("lang").distinct().collect())
-    sample = staged(rows.join(broadcast_narrow(picked), ["lang", "k"]).select("lang", "text"))
+    sample = staged(rows.join(broadcast_narrow(picked), ["lang", "k"]).dropDuplicates(["lang", "k"]).select("lang", "text"))
     pieces = Pieces(vocabulary)
     share = np.full((len(pieces.hashes), len(languages)), 1 / len(pieces.hashes))
 

@@ -15,6 +15,7 @@ from corpus_pipeline import drop_toxic
 from pricetide.llm import queries
 from pricetide.llm.decontaminate import find_contamination
 from pricetide.llm.exact_duplicates import exact_duplicates
+from pricetide.llm.language import learn_pieces
 from pricetide.llm.line_templates import drop_recurring_lines
 from pricetide.llm.mixing import mix_sources
 from pricetide.llm.near_duplicates import bag_signatures, near_duplicate_classes
@@ -257,6 +258,13 @@ def test_nothing_is_toxic_without_labelled_texts(spark, docs, tmp_path, labels):
     assert not queries.toxicity(spark, str(tmp_path)).where("toxic").count()
 
 
+def test_copies_do_not_change_the_language_model(spark):
+    rng = random.Random(6)
+    rows = [("en", prose(rng, 20)) for _ in range(12)]
+    learn = lambda rows: learn_pieces(spark.createDataFrame(rows, "lang string, text string"), [b"ab", b"cde"], texts_per_language=8, rounds=1)[2]
+    assert np.allclose(learn(rows), learn([r for i, r in enumerate(rows) for _ in range(i + 1)]))
+
+
 def test_languages_of_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = queries.languages(spark, folder).join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
