@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.llm.common import staged
+from pricetide.llm.common import broadcast_narrow, staged
 from pricetide.llm.decontaminate import find_contamination
 from pricetide.llm.exact_duplicates import exact_duplicates
 from pricetide.llm.language import identify_language, learn_pieces, read_vocabulary
@@ -15,9 +16,11 @@ from pricetide.llm.line_templates import drop_recurring_lines
 from pricetide.llm.mixing import mix_sources
 from pricetide.llm.near_duplicates import near_duplicate_classes
 from pricetide.llm.packing import pack_tokens
+from pricetide.llm.repeated_passages import drop_repeated_passages
 from pricetide.llm.tokens import count_tokens, token_count
 from pricetide.llm.toxicity import ToxicityChain, fit_toxicity_chain
 from pricetide.llm.url_rules import judge_urls
+from pricetide.llm.vector_codes import encode_vectors
 
 MIX_LEVELS = ["domain", "lang", "source"]
 # Twice the share for one domain and for English; all other nodes count alike.
@@ -108,3 +111,22 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = _table(spark, folder, "documents").select("doc_id", scores.alias("p"))
     return scored.select("doc_id", F.col("p.low_quality").alias("p_low_quality"), F.col("p.toxic").alias("p_toxic"),
                          (F.col("p.toxic") >= TOXIC_FROM).alias("toxic"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of 35 words that repeat
+    anywhere, and a digest of the others."""
+    kept = drop_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's codes as text, its error, that of all vectors with its
+    label, and a digest of the codebooks."""
+    coded, books = encode_vectors(_table(spark, folder, "embeddings"))
+    coded = staged(coded)
+    digest = hashlib.sha256(",".join(str(x) for part in books for entry in part for x in entry).encode()).hexdigest()
+    labels = staged(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    return coded.join(broadcast_narrow(labels), F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
