@@ -4,13 +4,15 @@ A window is ``window`` consecutive words of one document. Windows with equal
 words are found by seed and extend: every window's seed is the smallest hash
 of the short word runs inside it, so equal windows have equal seeds. Seeds that
 occur once end there; around each of the others the match is extended both
-ways to the whole windows that hold it, and those that occur again are merged
-into maximal repeats and cut out.
+ways to the whole windows that hold it. Windows that no other occurrence shares
+are struck out, and the rest are merged into maximal repeats and cut.
 
 No two occurrences are ever paired: occurrences are counted by seed and by
 window, so a passage in a third of all documents costs as much as any other
 text of its length. A bit table of fixed size marks the repeated seeds; it lets
-tasks drop most windows where they stand and decides nothing by itself.
+tasks drop most windows where they stand and decides nothing by itself. Nearly
+all windows that it lets through do repeat, so only the few that don't travel
+back to their documents.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.common import text_keys
 from pricetide.llm.words import mix, slices
 
 SEED_WORDS = 10
@@ -125,39 +126,48 @@ def _count_seeds(window: int, seed: int):
     return run
 
 
+def _marked(texts: _Texts, bits: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, seed and hash of the windows around repeated seeds."""
+    if len(texts.start) < window:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
+    words = texts.word_hashes()
+    _, smallest, whole = _windows(texts, words, window, seed)
+    bit = smallest >> np.uint64(64 - TABLE_BITS)
+    at = np.flatnonzero(whole & (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0))
+    return at, smallest[at], _run_hashes(words, window)[at]
+
+
 def _extend_seeds(table, window: int, seed: int):
-    """The windows around repeated seeds: text keys, first word, seed, hash."""
+    """The windows around repeated seeds: row key, first word, seed, hash."""
     def run(batches):
         bits = np.frombuffer(table.value, np.uint8)
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
-                if len(texts.start) < window:
-                    continue
-                words = texts.word_hashes()
-                _, smallest, whole = _windows(texts, words, window, seed)
-                bit = smallest >> np.uint64(64 - TABLE_BITS)
-                marked = bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1
-                at = np.flatnonzero(whole & (marked > 0))
+                at, seeds, words = _marked(texts, bits, window, seed)
                 row = texts.row[at]
                 yield pa.RecordBatch.from_pydict({
-                    "_k1": batch.column("_k1").take(pa.array(row + first)), "_k2": batch.column("_k2").take(pa.array(row + first)),
-                    "start": pa.array((at - texts.first_word()[row]).astype(np.int32)),
-                    "seed": pa.array(smallest[at].view(np.int64)),
-                    "words": pa.array(_run_hashes(words, window)[at].view(np.int64))})
+                    "key": batch.column("key").take(pa.array(row + first)), "start": pa.array((at - texts.first_word()[row]).astype(np.int32)),
+                    "seed": pa.array(seeds.view(np.int64)), "words": pa.array(words.view(np.int64))})
     return run
 
 
-def _cut(window: int):
-    """Each text without the words of its repeated windows (``starts``)."""
+def _cut(table, window: int, seed: int):
+    """Each text without the words of its repeated windows: those around
+    repeated seeds but for the ``single`` ones."""
     def run(batches):
+        bits = np.frombuffer(table.value, np.uint8)
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
                 begins = texts.first_word()
-                starts = batch.column("starts").slice(first, n)
-                hit = np.repeat(begins[:-1], np.asarray(pa.compute.list_value_length(starts).fill_null(0)))
-                at = np.asarray(starts.flatten()).astype(np.int64) + hit
+                at, _, words = _marked(texts, bits, window, seed)
+                single = batch.column("single").slice(first, n)
+                start, hashed = (np.asarray(x) for x in single.flatten().flatten())
+                start = start + np.repeat(begins[:-1], np.asarray(pa.compute.list_value_length(single).fill_null(0)))
+                place = np.searchsorted(at, start)  # rows with equal keys may bring each other's windows
+                own = (place < len(at)) & (np.append(at, -1)[place] == start) & (np.append(words, 0)[place] == hashed.view(np.uint64))
+                at = np.delete(at, place[own])
                 depth = np.zeros(len(texts.start) + 1, np.int64)
                 np.add.at(depth, at, 1)
                 np.add.at(depth, at + window, -1)
@@ -196,20 +206,18 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35, id_col: str =
         raise ValueError("a window needs two words or more")
     seed = min(SEED_WORDS, window - 1)
     id_type = documents.schema[id_col].dataType.simpleString()
-    text = F.col(text_col).cast("string")
-    keyed = documents.select(*text_keys(text), text.alias("text"))
-    seeds = (keyed.select("text").mapInArrow(_count_seeds(window, seed), "seed long, n long")
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("id", "text"))
+    seeds = (texts.select("text").mapInArrow(_count_seeds(window, seed), "seed long, n long")
              .groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1"))
     bit = F.shiftrightunsigned("seed", 64 - TABLE_BITS) + 1
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
     marks = seeds.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
     for part, bits in marks.collect():  # at most 2**TABLE_BITS bits, 16 MB
         table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
     shared = documents.sparkSession.sparkContext.broadcast(table.tobytes())
-    windows = keyed.mapInArrow(_extend_seeds(shared, window, seed), "_k1 long, _k2 long, start int, seed long, words long")
-    repeated = windows.groupBy("seed", "words").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    spans = windows.join(repeated, ["seed", "words"]).groupBy("_k1", "_k2").agg(F.collect_set("start").alias("starts"))
-    return (documents.select(F.col(id_col).alias("id"), text.alias("text"), *text_keys(text))
-            .join(spans, ["_k1", "_k2"], "left").select("id", "text", "starts")
-            .mapInArrow(_cut(window), f"id {id_type}, n_words long, n_removed long, text string")
+    windows = texts.select("key", "text").mapInArrow(_extend_seeds(shared, window, seed), "key long, start int, seed long, words long")
+    single = (windows.groupBy("seed", "words").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("start").alias("start"))
+              .where("n = 1").groupBy("key").agg(F.collect_list(F.struct("start", "words")).alias("single")))
+    return (texts.join(single, "key", "left").select("id", "text", "single")
+            .mapInArrow(_cut(shared, window, seed), f"id {id_type}, n_words long, n_removed long, text string")
             .withColumnRenamed("id", id_col))
