@@ -1,18 +1,18 @@
 """Removal of passages that repeat word for word anywhere in the corpus.
 
 A window is ``window`` consecutive words of one document. Windows with equal
-words are found by seed and extend: every window's seed is the smallest hash
-of the short word runs inside it, so equal windows have equal seeds. Seeds that
-occur once end there; around each of the others the match is extended both
-ways to the whole windows that hold it. Windows that no other occurrence shares
-are struck out, and the rest are merged into maximal repeats and cut.
-
-No two occurrences are ever paired: occurrences are counted by seed and by
-window, so a passage in a third of all documents costs as much as any other
-text of its length. A bit table of fixed size marks the repeated seeds; it lets
-tasks drop most windows where they stand and decides nothing by itself. Nearly
-all windows that it lets through do repeat, so only the few that don't travel
-back to their documents.
+words are found by seed and extend. Every window's seed is the smallest hash of
+the shorter word runs inside it, so equal windows have equal seeds, and
+neighbouring windows mostly share one. Seeds that occur once end there. Around
+each of the others the match is extended both ways at once, to all neighbouring
+windows with that seed; inside a long repeat this whole stretch occurs again.
+Where it doesn't, at the ends of repeats, its windows are counted one by one and
+those without an equal are struck out. What is left are the maximal repeats.
+
+No two occurrences are ever paired: they are counted by seed and content, so a
+passage in a third of all documents costs as much as any other text of its
+length. Bit tables of fixed size carry the seeds of interest back to the texts;
+a seed marked by chance causes more counting but no other result.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from pricetide.llm.words import mix, slices
 
-SEED_WORDS = 10
+SEED_WORDS = 16
+STRETCH = 32  # windows
 TABLE_BITS = 27
 
 _SPACE = np.zeros(256, bool)
@@ -126,25 +127,68 @@ def _count_seeds(window: int, seed: int):
     return run
 
 
-def _marked(texts: _Texts, bits: np.ndarray, window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, seed and hash of the windows around repeated seeds."""
+def _marked(texts: _Texts, tables: list[np.ndarray], window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, seed and hash of the windows whose seeds all tables mark."""
     if len(texts.start) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     words = texts.word_hashes()
     _, smallest, whole = _windows(texts, words, window, seed)
-    bit = smallest >> np.uint64(64 - TABLE_BITS)
-    at = np.flatnonzero(whole & (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0))
+    at = np.flatnonzero(whole)
+    for bits in tables:
+        at = at[_is_set(bits, smallest[at])]
     return at, smallest[at], _run_hashes(words, window)[at]
 
 
-def _extend_seeds(table, window: int, seed: int):
-    """The windows around repeated seeds: row key, first word, seed, hash."""
+def _is_set(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    bit = seeds >> np.uint64(64 - TABLE_BITS)
+    return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+
+
+def _bit_table(seeds: DataFrame):
+    """A shared table that marks the seeds; at most 2**TABLE_BITS bits (16 MB)
+    reach the driver."""
+    bit = F.shiftrightunsigned("seed", 64 - TABLE_BITS) + 1
+    marks = seeds.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
+    for part, bits in marks.collect():
+        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+    return seeds.sparkSession.sparkContext.broadcast(table.tobytes())
+
+
+def _stretches(repeated, window: int, seed: int):
+    """Seeds and hashes of the stretches of neighbouring windows around them.
+
+    The first and last window of a stretch overlap or touch, so together with
+    its length they stand for all of its words."""
+    longest = min(STRETCH, window)
+
     def run(batches):
-        bits = np.frombuffer(table.value, np.uint8)
+        bits = np.frombuffer(repeated.value, np.uint8)
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
-                at, seeds, words = _marked(texts, bits, window, seed)
+                at, seeds, words = _marked(texts, [bits], window, seed)
+                if not len(at):
+                    continue
+                row = texts.row[at]
+                begin = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (seeds[1:] != seeds[:-1]) | (row[1:] != row[:-1])))
+                size = np.diff(np.append(begin, len(at)))
+                begin = np.flatnonzero((np.arange(len(at)) - np.repeat(begin, size)) % longest == 0)
+                size = np.diff(np.append(begin, len(at)))
+                whole = mix(words[begin] + mix(words[begin + size - 1] + size.astype(np.uint64)))
+                yield pa.RecordBatch.from_pydict({"seed": pa.array(seeds[begin].view(np.int64)), "stretch": pa.array(whole.view(np.int64))})
+    return run
+
+
+def _end_windows(repeated, ends, window: int, seed: int):
+    """The windows around seeds at the ends of repeats: row key, first word,
+    seed, hash."""
+    def run(batches):
+        tables = [np.frombuffer(table.value, np.uint8) for table in (repeated, ends)]
+        for batch in batches:
+            for first, n in slices(batch.column("text")):
+                texts = _split(batch.column("text").slice(first, n))
+                at, seeds, words = _marked(texts, tables, window, seed)
                 row = texts.row[at]
                 yield pa.RecordBatch.from_pydict({
                     "key": batch.column("key").take(pa.array(row + first)), "start": pa.array((at - texts.first_word()[row]).astype(np.int32)),
@@ -152,16 +196,16 @@ def _extend_seeds(table, window: int, seed: int):
     return run
 
 
-def _cut(table, window: int, seed: int):
+def _cut(repeated, window: int, seed: int):
     """Each text without the words of its repeated windows: those around
     repeated seeds but for the ``single`` ones."""
     def run(batches):
-        bits = np.frombuffer(table.value, np.uint8)
+        bits = np.frombuffer(repeated.value, np.uint8)
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
                 begins = texts.first_word()
-                at, _, words = _marked(texts, bits, window, seed)
+                at, _, words = _marked(texts, [bits], window, seed)
                 single = batch.column("single").slice(first, n)
                 start, hashed = (np.asarray(x) for x in single.flatten().flatten())
                 start = start + np.repeat(begins[:-1], np.asarray(pa.compute.list_value_length(single).fill_null(0)))
@@ -207,17 +251,14 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35, id_col: str =
     seed = min(SEED_WORDS, window - 1)
     id_type = documents.schema[id_col].dataType.simpleString()
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("id", "text"))
-    seeds = (texts.select("text").mapInArrow(_count_seeds(window, seed), "seed long, n long")
-             .groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1"))
-    bit = F.shiftrightunsigned("seed", 64 - TABLE_BITS) + 1
-    marks = seeds.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    for part, bits in marks.collect():  # at most 2**TABLE_BITS bits, 16 MB
-        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(table.tobytes())
-    windows = texts.select("key", "text").mapInArrow(_extend_seeds(shared, window, seed), "key long, start int, seed long, words long")
+    seeds = texts.select("text").mapInArrow(_count_seeds(window, seed), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    repeated = _bit_table(seeds.where("n > 1"))
+    stretches = texts.select("text").mapInArrow(_stretches(repeated, window, seed), "seed long, stretch long").groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    ends = _bit_table(stretches.where("n = 1"))
+    windows = texts.select("key", "text").mapInArrow(_end_windows(repeated, ends, window, seed), "key long, start int, seed long, words long")
     single = (windows.groupBy("seed", "words").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("start").alias("start"))
-              .where("n = 1").groupBy("key").agg(F.collect_list(F.struct("start", "words")).alias("single")))
+              .where("n = 1").select("key", "start", "words").repartition("key")
+              .groupBy("key").agg(F.collect_list(F.struct("start", "words")).alias("single")))
     return (texts.join(single, "key", "left").select("id", "text", "single")
-            .mapInArrow(_cut(shared, window, seed), f"id {id_type}, n_words long, n_removed long, text string")
+            .mapInArrow(_cut(repeated, window, seed), f"id {id_type}, n_words long, n_removed long, text string")
             .withColumnRenamed("id", id_col))
