@@ -20,14 +20,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetide.llm.common import staged
 from pricetide.llm.words import mix, slices
 
-SEED_WORDS = 16
+SEED_WORDS = 24
 STRETCH = 32  # windows
 TABLE_BITS = 27
 
@@ -139,20 +141,20 @@ def _marked(texts: _Texts, tables: list[np.ndarray], window: int, seed: int) ->
     return at, smallest[at], _run_hashes(words, window)[at]
 
 
-def _is_set(bits: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    bit = seeds >> np.uint64(64 - TABLE_BITS)
+def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes >> np.uint64(64 - TABLE_BITS)
     return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _bit_table(seeds: DataFrame):
-    """A shared table that marks the seeds; at most 2**TABLE_BITS bits (16 MB)
-    reach the driver."""
-    bit = F.shiftrightunsigned("seed", 64 - TABLE_BITS) + 1
-    marks = seeds.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+def _bit_table(hashes: DataFrame):
+    """A shared table that marks the hashes in the first column; at most
+    2**TABLE_BITS bits (16 MB) reach the driver."""
+    bit = F.shiftrightunsigned(hashes.columns[0], 64 - TABLE_BITS) + 1
+    marks = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
     for part, bits in marks.collect():
         table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return seeds.sparkSession.sparkContext.broadcast(table.tobytes())
+    return hashes.sparkSession.sparkContext.broadcast(table.tobytes())
 
 
 def _stretches(repeated, window: int, seed: int):
@@ -256,9 +258,18 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35, id_col: str =
     stretches = texts.select("text").mapInArrow(_stretches(repeated, window, seed), "seed long, stretch long").groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("n"))
     ends = _bit_table(stretches.where("n = 1"))
     windows = texts.select("key", "text").mapInArrow(_end_windows(repeated, ends, window, seed), "key long, start int, seed long, words long")
-    single = (windows.groupBy("seed", "words").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("start").alias("start"))
-              .where("n = 1").select("key", "start", "words").repartition("key")
-              .groupBy("key").agg(F.collect_list(F.struct("start", "words")).alias("single")))
-    return (texts.join(single, "key", "left").select("id", "text", "single")
-            .mapInArrow(_cut(repeated, window, seed), f"id {id_type}, n_words long, n_removed long, text string")
+    single = staged(windows.groupBy("seed", "words").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("start").alias("start"))
+                    .where("n = 1").select("key", "start", "words").repartition("key")
+                    .groupBy("key").agg(F.collect_list(F.struct("start", "words")).alias("single")))
+    struck = _bit_table(single)
+
+    @F.pandas_udf("boolean")
+    def has_single(keys: pd.Series) -> pd.Series:
+        return pd.Series(_is_set(np.frombuffer(struck.value, np.uint8), keys.to_numpy().view(np.uint64)))
+
+    # Only texts that may have single windows are shuffled to meet them.
+    flagged = texts.withColumn("has_single", has_single("key"))
+    joined = flagged.where("has_single").join(single, "key", "left").select("id", "text", "single")
+    others = flagged.where("not has_single").select("id", "text", F.lit(None).cast(single.schema["single"].dataType).alias("single"))
+    return (joined.union(others).mapInArrow(_cut(repeated, window, seed), f"id {id_type}, n_words long, n_removed long, text string")
             .withColumnRenamed("id", id_col))
