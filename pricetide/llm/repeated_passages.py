@@ -11,7 +11,7 @@ those without an equal are struck out. What is left are the maximal repeats.
 
 No two occurrences are ever paired: they are counted by seed and content, so a
 passage in a third of all documents costs as much as any other text of its
-length. Bit tables of fixed size carry the seeds of interest back to the texts;
+length. Bloom filters of bounded size carry the seeds of interest back to the texts;
 a seed marked by chance causes more counting but no other result.
 """
 
@@ -31,7 +31,9 @@ from pricetide.llm.words import mix, slices
 
 SEED_WORDS = 24
 STRETCH = 32  # windows
-TABLE_BITS = 27
+BITS_PER_HASH = 32
+MOST_BITS = 30
+PROBES = 4
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -129,32 +131,48 @@ def _count_seeds(window: int, seed: int):
     return run
 
 
-def _marked(texts: _Texts, tables: list[np.ndarray], window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _marked(texts: _Texts, tables: list[_HashTable], window: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, seed and hash of the windows whose seeds all tables mark."""
     if len(texts.start) < window:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     words = texts.word_hashes()
     _, smallest, whole = _windows(texts, words, window, seed)
     at = np.flatnonzero(whole)
-    for bits in tables:
-        at = at[_is_set(bits, smallest[at])]
+    for table in tables:
+        at = at[table.marks(smallest[at])]
     return at, smallest[at], _run_hashes(words, window)[at]
 
 
-def _is_set(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes >> np.uint64(64 - TABLE_BITS)
-    return bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-
-def _bit_table(hashes: DataFrame):
-    """A shared table that marks the hashes in the first column; at most
-    2**TABLE_BITS bits (16 MB) reach the driver."""
-    bit = F.shiftrightunsigned(hashes.columns[0], 64 - TABLE_BITS) + 1
-    marks = hashes.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    table = np.zeros(1 << TABLE_BITS - 3, np.uint8)
-    for part, bits in marks.collect():
-        table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(table.tobytes())
+class _HashTable:
+    """A Bloom filter of 64-bit hashes, built on the executors and shared with all tasks.
+
+    It has ``BITS_PER_HASH`` bits for each hash, but never more than
+    ``2**MOST_BITS`` (128 MB). In a corpus with more repeated seeds than that
+    suits, more windows are marked by chance and counted, at worst all."""
+
+    def __init__(self, hashes: DataFrame):
+        """Marks the first column of a staged table without repeated rows."""
+        self.bits = min(MOST_BITS, max(20, (BITS_PER_HASH * hashes.count()).bit_length()))
+        self.mask = (1 << self.bits) - 1
+        value = F.col(hashes.columns[0])
+        step = F.shiftrightunsigned(value, MOST_BITS).bitwiseAND(F.lit(self.mask)).bitwiseOR(F.lit(1))
+        places = F.array(*[(value.bitwiseAND(F.lit(self.mask)) + step * i).bitwiseAND(F.lit(self.mask)) + 1 for i in range(PROBES)])
+        parts = (hashes.select(F.explode(places).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+                 .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")))
+        table = np.zeros((1 << self.bits) // 8, np.uint8)
+        for part, bits in parts.toLocalIterator():
+            table[(part - 1) * len(bits):part * len(bits)] = np.frombuffer(bits, np.uint8)
+        self.table = hashes.sparkSession.sparkContext.broadcast(table.tobytes())
+
+    def marks(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes are in the table or look like it."""
+        table = np.frombuffer(self.table.value, np.uint8)
+        step = hashes >> np.uint64(MOST_BITS) & np.uint64(self.mask) | np.uint64(1)
+        found = np.ones(len(hashes), bool)
+        for i in range(PROBES):
+            bit = hashes + step * np.uint64(i) & np.uint64(self.mask)
+            found &= table[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1 > 0
+        return found
 
 
 def _stretches(repeated, window: int, seed: int):
@@ -165,11 +183,10 @@ def _stretches(repeated, window: int, seed: int):
     longest = min(STRETCH, window)
 
     def run(batches):
-        bits = np.frombuffer(repeated.value, np.uint8)
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
-                at, seeds, words = _marked(texts, [bits], window, seed)
+                at, seeds, words = _marked(texts, [repeated], window, seed)
                 if not len(at):
                     continue
                 row = texts.row[at]
@@ -186,11 +203,10 @@ def _end_windows(repeated, ends, window: int, seed: int):
     """The windows around seeds at the ends of repeats: row key, first word,
     seed, hash."""
     def run(batches):
-        tables = [np.frombuffer(table.value, np.uint8) for table in (repeated, ends)]
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
-                at, seeds, words = _marked(texts, tables, window, seed)
+                at, seeds, words = _marked(texts, [repeated, ends], window, seed)
                 row = texts.row[at]
                 yield pa.RecordBatch.from_pydict({
                     "key": batch.column("key").take(pa.array(row + first)), "start": pa.array((at - texts.first_word()[row]).astype(np.int32)),
@@ -202,12 +218,11 @@ def _cut(repeated, window: int, seed: int):
     """Each text without the words of its repeated windows: those around
     repeated seeds but for the ``single`` ones."""
     def run(batches):
-        bits = np.frombuffer(repeated.value, np.uint8)
         for batch in batches:
             for first, n in slices(batch.column("text")):
                 texts = _split(batch.column("text").slice(first, n))
                 begins = texts.first_word()
-                at, _, words = _marked(texts, [bits], window, seed)
+                at, _, words = _marked(texts, [repeated], window, seed)
                 single = batch.column("single").slice(first, n)
                 start, hashed = (np.asarray(x) for x in single.flatten().flatten())
                 start = start + np.repeat(begins[:-1], np.asarray(pa.compute.list_value_length(single).fill_null(0)))
@@ -254,18 +269,18 @@ def drop_repeated_passages(documents: DataFrame, window: int = 35, id_col: str =
     id_type = documents.schema[id_col].dataType.simpleString()
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).withColumn("key", F.xxhash64("id", "text"))
     seeds = texts.select("text").mapInArrow(_count_seeds(window, seed), "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    repeated = _bit_table(seeds.where("n > 1"))
+    repeated = _HashTable(staged(seeds.where("n > 1").drop("n")))
     stretches = texts.select("text").mapInArrow(_stretches(repeated, window, seed), "seed long, stretch long").groupBy("seed", "stretch").agg(F.count(F.lit(1)).alias("n"))
-    ends = _bit_table(stretches.where("n = 1"))
+    ends = _HashTable(staged(stretches.where("n = 1").select("seed").distinct()))
     windows = texts.select("key", "text").mapInArrow(_end_windows(repeated, ends, window, seed), "key long, start int, seed long, words long")
     single = staged(windows.groupBy("seed", "words").agg(F.count(F.lit(1)).alias("n"), F.min("key").alias("key"), F.min("start").alias("start"))
                     .where("n = 1").select("key", "start", "words").repartition("key")
                     .groupBy("key").agg(F.collect_list(F.struct("start", "words")).alias("single")))
-    struck = _bit_table(single)
+    struck = _HashTable(single)
 
     @F.pandas_udf("boolean")
     def has_single(keys: pd.Series) -> pd.Series:
-        return pd.Series(_is_set(np.frombuffer(struck.value, np.uint8), keys.to_numpy().view(np.uint64)))
+        return pd.Series(struck.marks(keys.to_numpy().view(np.uint64)))
 
     # Only texts that may have single windows are shuffled to meet them.
     flagged = texts.withColumn("has_single", has_single("key"))
