@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from pricetide.functions.times import date_literal, day_of, ts_literal, ts_to_micros
 from pricetide.schemas import PRICE_COLUMNS, PRICE_KEY, QUOTE_COLUMNS
+from pricetide.session import ensure_checkpoint_dir
 
 DAY = "value_day"
 
@@ -38,7 +39,17 @@ def with_value_day(df: DataFrame) -> DataFrame:
 def _day_filter(df: DataFrame, days: Iterable[dt.date] | None) -> Column | None:
     if days is None:
         return None
-    return _day(df).isin([date_literal(d) for d in days])
+    days = list(days)
+    if not days:
+        return F.lit(False)
+    first, end = (dt.datetime.combine(d, dt.time()) for d in (min(days), max(days) + dt.timedelta(days=1)))
+    # The range reaches the scan also where the history is not partitioned.
+    return (F.col("value_ts") >= ts_literal(first)) & (F.col("value_ts") < ts_literal(end)) & _day(df).isin([date_literal(d) for d in days])
+
+
+def on_days(prices: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """The rows of the given days."""
+    return prices.where(_day_filter(prices, days))
 
 
 # ---------------------------------------------------------------------------
@@ -155,14 +166,17 @@ def compact_prices(prices: DataFrame, days: Iterable[dt.date] | None = None) ->
     return kept if others is None else others.select(*PRICE_COLUMNS).unionByName(kept)
 
 
-def compaction_counts(prices: DataFrame, days: Iterable[dt.date] | None = None) -> DataFrame:
-    """Rows deleted per value day by :func:`compact_prices` with the same days."""
+def compact_and_count(prices: DataFrame, days: Iterable[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The result of :func:`compact_prices` and, per compacted ``value_day``,
+    ``rows_before`` and ``deleted``. Both come from one aggregate, which is
+    checkpointed: at most three rows per security and day."""
+    ensure_checkpoint_dir(prices.sparkSession)
     days = None if days is None else list(days)
-    selected, _ = _split_days(prices, days)
-    return (daily_keepers(selected)
-            .groupBy(DAY)
-            .agg(F.sum("n_rows").alias("rows_before"),
-                 F.sum(F.col("n_rows") - F.size("kept")).alias("deleted")))
+    selected, others = _split_days(prices, days)
+    keepers = daily_keepers(selected).checkpoint()
+    kept = keepers.select("security_id", F.inline("kept")).select(*PRICE_COLUMNS)
+    counts = keepers.groupBy(DAY).agg(F.sum("n_rows").alias("rows_before"), F.sum(F.col("n_rows") - F.size("kept")).alias("deleted"))
+    return kept if others is None else others.select(*PRICE_COLUMNS).unionByName(kept), counts
 
 
 def compaction_report(prices: DataFrame) -> DataFrame:

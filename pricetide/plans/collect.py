@@ -6,27 +6,57 @@ or payloads are rows in the report, never a failed job."""
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.config import RunConfig
 from pricetide.functions.text import normalize_currency
 from pricetide.functions.times import floor_minute, micros_of, ts_literal, ts_to_micros
-from pricetide.operators import extract, feeds, history, parameters
+from pricetide.operators import extract, feeds, history, master, parameters
 from pricetide.operators.quotes import PREPARED_QUOTES_SQL, prepare_quotes, rejection_reason
 from pricetide.operators.runs import apply_runs
 from pricetide.schemas import QUOTE_COLUMNS
+from pricetide.session import ensure_checkpoint_dir
+from pricetide.sinks import history_store
+
+
+ERROR_COLUMNS = "feed string, item string, security_id long, payload_id string, reason string"
 
 
 @dataclass
 class RunResult:
-    """The history after a run, the quotes it wrote, its report and the
-    days whose stored files must be replaced."""
+    """What a run did: the history after it, the quotes it wrote, its report,
+    the days whose stored files must be replaced, its counts (``part, measure,
+    n``) and what it could not price (``ERROR_COLUMNS``)."""
     history: DataFrame
     quotes: DataFrame
     report: DataFrame
     days: list
+    counts: DataFrame
+    errors: DataFrame
+
+
+def store_run(prices: DataFrame, runs: RunResult | list[RunResult], folder: str) -> DataFrame:
+    """Store what one or several runs in a row did, below ``folder``: the days
+    they changed in ``history``, their ``counts`` and their ``errors``. Returns
+    the whole history after the last, for which ``prices`` stays in place."""
+    runs = runs if isinstance(runs, list) else [runs]
+    history_store.write_days(runs[-1].history, f"{folder}/history", sorted({day for run in runs for day in run.days}))
+    for name, frames in (("counts", [run.counts for run in runs]), ("errors", [run.errors for run in runs])):
+        reduce(DataFrame.unionByName, frames).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    return history_store.rewritten_history(prices, f"{folder}/history")
+
+
+def _counts(part: Column, row: DataFrame, measures: list[str]) -> DataFrame:
+    """Count columns as rows ``part, measure, n``."""
+    return row.select(part.alias("part"), F.inline(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.coalesce(F.col(m), F.lit(0)).cast("long").alias("n")) for m in measures])))
+
+
+def _deleted(part: str, compacted: DataFrame) -> DataFrame:
+    return _counts(F.lit(part), compacted.agg(F.sum("deleted").alias("deleted")), ["deleted"])
 
 
 # ---------------------------------------------------------------------------
@@ -43,7 +73,7 @@ def ticker_quotes(log: DataFrame, securities: DataFrame, bars: DataFrame, symbol
     upper-case characters and the feed's source label.
     """
     tickers = parameters.active_tickers(log, securities, cfg.ticker_source, cfg.run_date)
-    priced = extract.last_close(tickers, bars, symbols, cfg.as_of, cfg.bar_window_days)
+    priced = _materialized(extract.last_close(tickers, bars, symbols, cfg.as_of, cfg.bar_window_days))
     quotes = (priced.where(F.col("status") == "ok")
               .select("security_id", ts_literal(cfg.run_minute).alias("value_ts"), "price",
                       normalize_currency("currency").alias("currency"),
@@ -60,14 +90,23 @@ def ticker_report(priced: DataFrame) -> DataFrame:
                       F.count_if(F.col("status") == "bad_close").alias("failed"))
 
 
+def ticker_errors(priced: DataFrame) -> DataFrame:
+    """Tickers without a usable close, with their status as the reason."""
+    return priced.where(F.col("status") != "ok").select(
+        F.lit("ticker").alias("feed"), F.col("symbol").alias("item"), "security_id",
+        F.lit(None).cast("string").alias("payload_id"), F.col("status").alias("reason"))
+
+
 def collect_ticker_prices(prices: DataFrame, log: DataFrame, securities: DataFrame,
                           bars: DataFrame, symbols: DataFrame, cfg: RunConfig) -> RunResult:
     """One ticker run: upsert the run's quotes, then compact the run day.
     Rerunning with the same inputs on the result changes nothing."""
     quotes, priced = ticker_quotes(log, securities, bars, symbols, cfg)
-    upserted = history.upsert_prices(prices, quotes)
-    out = history.compact_prices(upserted, [cfg.run_date])
-    return RunResult(out, quotes, ticker_report(priced), [cfg.run_date])
+    out, compacted = history.compact_and_count(history.upsert_prices(prices, quotes), [cfg.run_date])
+    report = ticker_report(priced)
+    named = report.withColumnsRenamed({"warned": "no_bars", "failed": "bad_close"})
+    counts = _counts(F.lit("tickers"), named, ["attempted", "written", "no_bars", "bad_close"]).unionByName(_deleted("tickers", compacted))
+    return RunResult(out, quotes, report, [cfg.run_date], counts, ticker_errors(priced))
 
 
 # ---------------------------------------------------------------------------
@@ -82,8 +121,6 @@ def writable_feed_rows(resolved: DataFrame, cfg: RunConfig) -> DataFrame:
 def _materialized(df: DataFrame) -> DataFrame:
     """Cut the lineage of a small intermediate result (extracted rows carry
     no bodies) so the extraction runs once per job, not once per action."""
-    from pricetide.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
@@ -111,6 +148,23 @@ def feed_report(payloads: DataFrame, resolved: DataFrame) -> DataFrame:
     return feeds.report_frame(payloads.sparkSession, per_payload, per_row)
 
 
+def feed_counts(report: DataFrame) -> DataFrame:
+    """The extracted series rows of each feed: attempted, accepted, rejected."""
+    return _counts(F.col("feed"), report.withColumnRenamed("series_rows", "attempted"), ["attempted", "accepted", "rejected"])
+
+
+def feed_errors(resolved: DataFrame, feed_series: DataFrame, securities: DataFrame) -> DataFrame:
+    """Extracted rows that cannot be written, with their reason, and configured
+    series for which there is no extracted row at all ('no_data')."""
+    series = _materialized(master.resolve_series(feed_series, securities).withColumnRenamed("series_key", "item"))
+    rows = resolved.withColumnRenamed("series_key", "item")
+    columns = ["feed", "item", "security_id", "payload_id", "reason"]
+    rejected = rows.where(F.col("reason").isNotNull()).select(*columns)
+    missing = (series.join(rows.select("feed", "item"), ["feed", "item"], "left_anti")
+               .withColumns({"payload_id": F.lit(None).cast("string"), "reason": F.lit("no_data")}).select(*columns))
+    return rejected.unionByName(missing)
+
+
 def collect_feed_prices(prices: DataFrame, payloads: DataFrame, feed_series: DataFrame,
                         securities: DataFrame, cfg: RunConfig) -> RunResult:
     """One feed run: upsert the newest payloads' quotes, then compact the
@@ -118,12 +172,17 @@ def collect_feed_prices(prices: DataFrame, payloads: DataFrame, feed_series: Dat
     and the value days of the quotes (fund and coin pages carry their own
     dates); they are bounded by the calendar and collected."""
     quotes, resolved = feed_quotes(payloads, feed_series, securities, cfg)
-    upserted = history.upsert_prices(prices, quotes)
-    out = history.compact_prices(upserted, [cfg.run_date])
-    latest = feeds.newest_payloads(payloads, cfg.as_of).select("feed", "body")
-    quote_days = [r[0] for r in history.touched_days(quotes).collect()]
-    days = sorted(set(quote_days) | {cfg.run_date})
-    return RunResult(out, quotes, feed_report(latest, resolved), days)
+    out, compacted = history.compact_and_count(history.upsert_prices(prices, quotes), [cfg.run_date])
+    report = feed_report(feeds.newest_payloads(payloads, cfg.as_of).select("feed", "body"), resolved)
+    days = sorted({*history_store.collect_days(history.touched_days(quotes)), cfg.run_date})
+    return RunResult(out, quotes, report, days, feed_counts(report).unionByName(_deleted("feeds", compacted)),
+                     feed_errors(resolved, feed_series, securities))
+
+
+def collect_all(tables, cfg: RunConfig) -> list[RunResult]:
+    """A ticker run and then a feed run on the history that it leaves."""
+    tickers = collect_ticker_prices(tables.prices, tables.parameter_log, tables.securities, tables.bars, tables.symbols, cfg)
+    return [tickers, collect_feed_prices(tickers.history, tables.payloads, tables.feed_series, tables.securities, cfg)]
 
 
 # ---------------------------------------------------------------------------
@@ -175,7 +234,8 @@ def backfill_feed_prices(prices: DataFrame, payloads: DataFrame, feed_series: Da
     each upserting and compacting the days it touches."""
     quotes, resolved = payload_runs(payloads, feed_series, securities, cfg)
     out, days = apply_runs(prices, quotes)
-    return RunResult(out, quotes, feed_report(payloads, resolved), days)
+    report = feed_report(payloads, resolved)
+    return RunResult(out, quotes, report, history_store.collect_days(days), feed_counts(report), feed_errors(resolved, feed_series, securities))
 
 
 def quote_runs(quotes: DataFrame, cfg: RunConfig) -> DataFrame:

@@ -342,85 +342,88 @@ def dedupe_payloads(spark, root, cfg: RunConfig = DEFAULT):
 # Runs that write the history
 # ---------------------------------------------------------------------------
 
-def _staged_store(spark: SparkSession, root: str, job: str) -> str:
-    """A fresh day-partitioned copy of the stored history for one run."""
-    store = f"{work_dir(spark, job)}/history"
-    history_store.init_store(_t(spark, root).prices, store)
-    return store
-
-
-def _read_back(spark: SparkSession, store: str) -> DataFrame:
-    return history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS)
-
-
 def write_prices(spark, root, cfg: RunConfig = DEFAULT):
     """Store the history by day, upsert the quotes and replace only the
     days the quotes touch; returns the stored history read back."""
-    store = _staged_store(spark, root, "write_prices")
+    store = f"{work_dir(spark, 'write_prices')}/history"
     t = _t(spark, root)
+    history_store.init_store(t.prices, store)
     upserted = history.upsert_prices(history_store.read_store(spark, store), t.quotes)
     days = history_store.collect_days(history.touched_days(t.quotes))
     history_store.write_days(upserted, store, days)
-    return _read_back(spark, store)
+    return history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS)
+
+
+def _store_compacted(prices: DataFrame, days: list[dt.date] | None, folder: str) -> DataFrame:
+    """Compact the given days (all if None), write those that lost rows below
+    ``folder/history`` and the rows deleted per day to ``folder/deleted``."""
+    compacted, counts = history.compact_and_count(prices, days)
+    counts.coalesce(1).write.mode("overwrite").parquet(f"{folder}/deleted")
+    lost = counts.sparkSession.read.parquet(f"{folder}/deleted").where("deleted > 0")
+    history_store.write_days(compacted, f"{folder}/history", history_store.collect_days(lost.select("value_day")))
+    return history_store.rewritten_history(prices, f"{folder}/history")
 
 
-def compact_prices(spark, root, cfg: RunConfig = DEFAULT):
-    """Compact the run day of the stored history and write back that day."""
-    store = _staged_store(spark, root, "compact_prices")
-    stored = history_store.read_store(spark, store)
-    history.compaction_counts(stored, [cfg.run_date]).collect()
-    history_store.write_days(history.compact_prices(stored, [cfg.run_date]), store, [cfg.run_date])
-    return _read_back(spark, store)
+def compact_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """Compact the run day of the stored history and write that day."""
+    return _store_compacted(_t(spark, root).prices, [cfg.run_date], folder or work_dir(spark, "compact_prices"))
 
 
-def compact_backfill(spark, root, cfg: RunConfig = DEFAULT):
-    """Compact every day; only days that lost rows are rewritten."""
-    store = _staged_store(spark, root, "compact_backfill")
-    stored = history_store.read_store(spark, store)
-    counts = history.compaction_counts(stored)
-    days = history_store.collect_days(counts.where(F.col("deleted") > 0).select("value_day"))
-    history_store.write_days(history.compact_prices(stored, days), store, days)
-    return _read_back(spark, store)
+def compact_backfill(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """Compact every day; only days that lost rows are written."""
+    return _store_compacted(_t(spark, root).prices, None, folder or work_dir(spark, "compact_backfill"))
 
 
 def rebuild_history_from_quotes(spark, root, cfg: RunConfig = DEFAULT):
-    store = _staged_store(spark, root, "rebuild_history_from_quotes")
+    store = f"{work_dir(spark, 'rebuild_history_from_quotes')}/history"
     t = _t(spark, root)
-    ready = quotes.prepare_quotes(t.quotes, cfg.positive_sources)
-    days = history_store.collect_days(history.touched_days(ready))
-    out = collect.rebuild_history_from_quotes(history_store.read_store(spark, store), t.quotes, cfg, days)
-    history_store.write_days(out, store, days)
-    return _read_back(spark, store)
+    days = history_store.collect_days(history.touched_days(quotes.prepare_quotes(t.quotes, cfg.positive_sources)))
+    history_store.write_days(collect.rebuild_history_from_quotes(t.prices, t.quotes, cfg, days), store, days)
+    return history_store.rewritten_history(t.prices, store)
 
 
-def collect_ticker_prices(spark, root, cfg: RunConfig = DEFAULT):
-    store = _staged_store(spark, root, "collect_ticker_prices")
+def collect_ticker_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """One ticker run. The changed day, the counts and the tickers that could
+    not be priced stay below ``folder`` (``history``, ``counts``, ``errors``)."""
     t = _t(spark, root)
-    run = collect.collect_ticker_prices(history_store.read_store(spark, store), t.parameter_log,
-                                        t.securities, t.bars, t.symbols, cfg)
-    run.report.collect()
-    history_store.write_days(run.history, store, run.days)
-    return _read_back(spark, store)
+    run = collect.collect_ticker_prices(t.prices, t.parameter_log, t.securities, t.bars, t.symbols, cfg)
+    return collect.store_run(t.prices, run, folder or work_dir(spark, "collect_ticker_prices"))
 
 
-def collect_feed_prices(spark, root, cfg: RunConfig = DEFAULT):
-    store = _staged_store(spark, root, "collect_feed_prices")
+def collect_feed_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """One feed run, stored like :func:`collect_ticker_prices`."""
     t = _t(spark, root)
-    run = collect.collect_feed_prices(history_store.read_store(spark, store), t.payloads,
-                                      t.feed_series, t.securities, cfg)
-    run.report.collect()
-    history_store.write_days(run.history, store, run.days)
-    return _read_back(spark, store)
+    run = collect.collect_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, cfg)
+    return collect.store_run(t.prices, run, folder or work_dir(spark, "collect_feed_prices"))
 
 
-def backfill_feed_prices(spark, root, cfg: RunConfig = DEFAULT):
-    store = _staged_store(spark, root, "backfill_feed_prices")
+def backfill_feed_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """Every landed payload as a run of its own, stored like :func:`collect_ticker_prices`."""
     t = _t(spark, root)
-    run = collect.backfill_feed_prices(history_store.read_store(spark, store), t.payloads,
-                                       t.feed_series, t.securities, cfg)
-    run.report.collect()
-    history_store.write_days(run.history, store, history_store.collect_days(run.days))
-    return _read_back(spark, store)
+    run = collect.backfill_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, cfg)
+    return collect.store_run(t.prices, run, folder or work_dir(spark, "backfill_feed_prices"))
+
+
+def collection_errors(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """What a ticker run and then a feed run could not price, with the reason."""
+    t = _t(spark, root)
+    folder = folder or work_dir(spark, "collection_errors")
+    collect.store_run(t.prices, collect.collect_all(t, cfg), folder)
+    return spark.read.schema(collect.ERROR_COLUMNS).parquet(f"{folder}/errors")
+
+
+def collect_and_export(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """A whole run: tickers, then feeds, then the export of the new history.
+    Returns the stored counts of each part; changed days, errors and the
+    exported datasets stay below ``folder`` too."""
+    t = _t(spark, root)
+    folder = folder or work_dir(spark, "collect_and_export")
+    prices = collect.store_run(t.prices, collect.collect_all(t, cfg), folder)
+    datasets = export_plan.bundle_datasets(t.securities, prices, t.distributions, t.metric_values, t.parameter_log, cfg)
+    exported = export_plan.export_bundle(datasets, f"{folder}/export")
+    (exported.select(F.lit("export").alias("part"), F.col("dataset").alias("measure"), F.col("rows").alias("n"))
+     .coalesce(1).write.mode("append").parquet(f"{folder}/counts"))
+    return spark.read.parquet(f"{folder}/counts")
 
 
 # ---------------------------------------------------------------------------
@@ -461,23 +464,18 @@ def _stream(spark: SparkSession, root: str, table: str, max_files: int | None =
 
 
 def stream_prices(spark, root, cfg: RunConfig = DEFAULT):
-    base = work_dir(spark, "stream_prices")
-    store = f"{base}/history"
-    history_store.init_store(_t(spark, root).prices, store)
-    q = stream_history.stream_prices(_stream(spark, root, "quotes"), store, f"{base}/checkpoint", cfg)
+    base, prices = work_dir(spark, "stream_prices"), _t(spark, root).prices
+    q = stream_history.stream_prices(_stream(spark, root, "quotes"), prices, f"{base}/history", f"{base}/checkpoint", cfg)
     q.awaitTermination()
-    return _read_back(spark, store)
+    return stream_history.streamed_history(prices, f"{base}/history")
 
 
 def stream_feed_payloads(spark, root, cfg: RunConfig = DEFAULT):
-    base = work_dir(spark, "stream_feed_payloads")
-    store = f"{base}/history"
-    t = _t(spark, root)
-    history_store.init_store(t.prices, store)
-    q = stream_history.stream_feed_payloads(_stream(spark, root, "payloads"), store, f"{base}/quarantine",
+    base, t = work_dir(spark, "stream_feed_payloads"), _t(spark, root)
+    q = stream_history.stream_feed_payloads(_stream(spark, root, "payloads"), t.prices, f"{base}/history",
                                             f"{base}/checkpoint", t.feed_series, t.securities, cfg)
     q.awaitTermination()
-    return _read_back(spark, store)
+    return stream_history.streamed_history(t.prices, f"{base}/history")
 
 
 def stream_latest_prices(spark, root, cfg: RunConfig = DEFAULT):

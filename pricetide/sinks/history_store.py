@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide import schemas
-from pricetide.operators.history import DAY, with_value_day
+from pricetide.functions.times import date_literal
+from pricetide.operators.history import DAY, on_days, with_value_day
 from pricetide.schemas import PRICE_COLUMNS
+from pricetide.session import ensure_checkpoint_dir
+from pricetide.sources import paths
 
 STORE_SCHEMA = T.StructType(list(schemas.PRICES.fields) + [T.StructField(DAY, schemas.DATE)])
 
@@ -35,6 +38,18 @@ def read_store(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(STORE_SCHEMA).parquet(location)
 
 
+def rewritten_history(prices: DataFrame, location: str) -> DataFrame:
+    """The stored ``prices`` with the days written below ``location`` in place
+    of theirs. A run thus writes the days it changes and copies nothing else."""
+    spark = prices.sparkSession
+    if not paths.exists(spark, location):
+        return prices.select(*PRICE_COLUMNS)
+    rewritten = read_store(spark, location)
+    days = collect_days(rewritten.select(DAY))  # at most one per calendar day
+    others = with_value_day(prices).where(~F.col(DAY).isin([date_literal(d) for d in days]))
+    return others.select(*PRICE_COLUMNS).unionByName(rewritten.select(*PRICE_COLUMNS))
+
+
 def init_store(prices: DataFrame, location: str) -> None:
     """Write a whole history once, partitioned by value day."""
     (by_day(with_value_day(prices).select(*PRICE_COLUMNS, DAY))
@@ -52,12 +67,8 @@ def write_days(history: DataFrame, location: str, days: list[dt.date]) -> int:
     """
     if not days:
         return 0
-    from pricetide.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(history.sparkSession)
-    lits = [F.lit(d.isoformat()).cast("date") for d in days]
-    rows = (with_value_day(history).where(F.col(DAY).isin(lits))
-            .select(*PRICE_COLUMNS, DAY).checkpoint())
+    rows = with_value_day(on_days(history, days)).select(*PRICE_COLUMNS, DAY).checkpoint()
     n = rows.count()
     (by_day(rows).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")

@@ -1,143 +1,72 @@
-"""Keep the stored history upserted and compacted from a stream.
-
-Each micro-batch is applied with :func:`pricetide.operators.runs.apply_runs`
-(runs in ascending run order within the batch), and only the days it
-touches are rewritten. The history is the state: no watermark is needed
-and no late row is dropped.
-
-Exactly once: each batch's final rows of the days it touches are staged,
-the batch is marked prepared, the staged days are published into the
-store (a step that can be repeated) and the batch is marked committed.
-A replayed batch is skipped, finishes its publish, or starts over while
-the store is still untouched. Together with the query checkpoint this
-makes a restart resume without loss or double effect.
+"""Keep the history upserted and compacted from a stream.
+
+The stored prices stay as they are. The stream writes two things below its own
+history folder, both partitioned by value day: the accepted quotes of all runs
+(``quotes``), which are only ever added to, and each touched day's compacted
+rows (``prices``), which take the place of that day's stored ones.
+
+A micro-batch adds its quotes and rebuilds the days they touch from the stored
+prices and all quotes of these days, in run order. The result therefore does
+not depend on how runs are split over batches or on the order they arrive in.
+Adding the same quotes again changes nothing, so a batch that is repeated after
+a crash, wherever it stopped, ends in the same state. No watermark is needed and
+no late row is dropped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.config import RunConfig
-from pricetide.operators import feeds
+from pricetide.operators.history import DAY, on_days, with_value_day
 from pricetide.operators.runs import apply_runs
 from pricetide.plans import collect
-from pricetide.operators.history import DAY, with_value_day
-from pricetide.schemas import PRICE_COLUMNS
-from pricetide.sinks.history_store import STORE_SCHEMA, by_day, collect_days, read_store
-from pricetide.sources import paths
-
-
-def _marker(store: str, state: str, batch_id: int) -> str:
-    return f"{store}_batches/{state}/{batch_id}"
-
-
-def _mark(spark: SparkSession, store: str, state: str, batch_id: int) -> None:
-    spark.createDataFrame([(str(batch_id),)], "value string").write.mode("overwrite") \
-        .text(_marker(store, state, batch_id))
-
-
-def _publish(spark: SparkSession, store: str, staged: str) -> None:
-    """Replace the store's days with the staged rows of those days. Reading
-    the staged folder and overwriting those days again gives the same store,
-    so this step may be repeated after a crash."""
-    rows = spark.read.schema(STORE_SCHEMA).parquet(staged)
-    (by_day(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(DAY).parquet(store))
+from pricetide.session import ensure_checkpoint_dir
+from pricetide.sinks.history_store import collect_days, rewritten_history, write_days
 
 
-def _apply_batch(spark: SparkSession, store: str, runs: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch so that runs take effect in run order whatever
-    batch delivers them.
+def streamed_history(prices: DataFrame, location: str) -> DataFrame:
+    """The stored prices with the days that the stream has rebuilt."""
+    return rewritten_history(prices, f"{location}/prices")
 
-    Next to the store the stream keeps each touched day as it was before
-    the stream first touched it (``<store>_base``) and the accepted run
-    quotes of every batch (``<store>_log``). A batch rebuilds each day it
-    touches from that day's snapshot and all logged runs of the day, in run
-    order; days are independent, since a run compacts only the days its
-    quotes touch.
 
-    The rebuilt days are staged first, then the batch is marked prepared,
-    then published into the store, then marked committed. A replayed
-    committed batch is skipped, a replayed prepared batch only repeats the
-    publish, and any other replay starts over.
-    """
-    if paths.exists(spark, _marker(store, "committed", batch_id)):
+def apply_batch(prices: DataFrame, location: str, runs: DataFrame) -> None:
+    """Apply one micro-batch of runs (price columns, ``run_ts``, ``run_id``)."""
+    ensure_checkpoint_dir(runs.sparkSession)
+    added = with_value_day(runs).checkpoint()
+    days = collect_days(added.select(DAY))
+    if not days:
         return
-    staged = f"{store}_batches/staged/{batch_id}"
-    if not paths.exists(spark, _marker(store, "prepared", batch_id)):
-        base, log = f"{store}_base", f"{store}_log"
-        logged = with_value_day(runs).checkpoint()
-        day_list = collect_days(logged.select(DAY))
-        if not day_list:
-            _mark(spark, store, "committed", batch_id)
-            return
-        lits = [F.lit(d.isoformat()).cast("date") for d in day_list]
-        # A logged day has its snapshot, though one without stored rows has no folder.
-        known = set(collect_days(spark.read.parquet(log).select(DAY))) if paths.exists(spark, log) else set()
-        fresh = [d for d in day_list if d not in known]
-        if fresh:
-            fresh_lits = [F.lit(d.isoformat()).cast("date") for d in fresh]
-            (by_day(read_store(spark, store).where(F.col(DAY).isin(fresh_lits)))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(DAY).parquet(base))
-        logged.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
-        all_runs = (spark.read.parquet(log).where(F.col(DAY).isin(lits))
-                    .select(*logged.columns).drop(DAY))
-        snapshot = (read_store(spark, base).where(F.col(DAY).isin(lits))
-                    if paths.exists(spark, base) else read_store(spark, store).limit(0))
-        out, _ = apply_runs(snapshot.select(*PRICE_COLUMNS), all_runs)
-        (with_value_day(out).where(F.col(DAY).isin(lits)).select(*PRICE_COLUMNS, DAY)
-         .write.mode("overwrite").parquet(staged))
-        _mark(spark, store, "prepared", batch_id)
-    _publish(spark, store, staged)
-    _mark(spark, store, "committed", batch_id)
+    added.write.mode("append").partitionBy(DAY).parquet(f"{location}/quotes")
+    quotes = on_days(runs.sparkSession.read.schema(added.schema).parquet(f"{location}/quotes"), days)
+    rebuilt, _ = apply_runs(on_days(prices, days), quotes.select(*added.columns).drop(DAY))
+    write_days(rebuilt, f"{location}/prices", days)
 
 
-def price_stream_writer(store: str, cfg: RunConfig):
-    """``foreachBatch`` function applying a batch of quotes (one run per
-    ``seq``) to the store, in order of ``seq`` whatever batch brings them."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        _apply_batch(batch.sparkSession, store, collect.quote_runs(batch, cfg), batch_id)
-    return apply
-
-
-def payload_stream_writer(store: str, quarantine: str, feed_series: DataFrame,
-                          securities: DataFrame, cfg: RunConfig):
-    """``foreachBatch`` function extracting, resolving and applying a batch
-    of payloads (one run per payload, in fetch order whatever batch brings
-    it); rows that cannot be written go to the quarantine folder with their
-    reason."""
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        if paths.exists(batch.sparkSession, _marker(store, "committed", batch_id)):
-            return
-        quotes, resolved = collect.payload_runs(batch, feed_series, securities, cfg)
-        (resolved.where(F.col("reason").isNotNull())
-         .select("payload_id", "feed", "series_key", "fetched_at", "reason",
-                 F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}"))
-        _apply_batch(batch.sparkSession, store, quotes, batch_id)
-    return apply
+def _start(stream: DataFrame, apply, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
-def stream_prices(quote_stream: DataFrame, store: str, checkpoint: str, cfg: RunConfig,
+def stream_prices(quote_stream: DataFrame, prices: DataFrame, location: str, checkpoint: str, cfg: RunConfig,
                   available_now: bool = True):
-    """Start the stream keeping ``store`` upserted and compacted from
-    ``quote_stream``; returns the streaming query."""
-    writer = (quote_stream.writeStream.foreachBatch(price_stream_writer(store, cfg))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start the stream that applies quotes (one run per ``seq``) on top of
+    ``prices``; returns the streaming query."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(prices, location, collect.quote_runs(batch, cfg))
+    return _start(quote_stream, apply, checkpoint, available_now)
 
 
-def stream_feed_payloads(payload_stream: DataFrame, store: str, quarantine: str, checkpoint: str,
+def stream_feed_payloads(payload_stream: DataFrame, prices: DataFrame, location: str, checkpoint: str,
                          feed_series: DataFrame, securities: DataFrame, cfg: RunConfig,
                          available_now: bool = True):
-    """Start the stream keeping ``store`` up to date from landed payloads."""
-    writer = (payload_stream.writeStream
-              .foreachBatch(payload_stream_writer(store, quarantine, feed_series, securities, cfg))
-              .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    """Start the stream that extracts and applies landed payloads (one run per
+    payload). Rows that cannot be written go to ``errors`` in the history
+    folder, with their reason."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        quotes, resolved = collect.payload_runs(batch, feed_series, securities, cfg)
+        (resolved.where(F.col("reason").isNotNull()).select("payload_id", "feed", "series_key", "fetched_at", "reason")
+         .write.mode("overwrite").parquet(f"{location}/errors/batch={batch_id}"))
+        apply_batch(prices, location, quotes)
+    return _start(payload_stream, apply, checkpoint, available_now)

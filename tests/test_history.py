@@ -40,7 +40,7 @@ def test_compaction_only_given_days_and_idempotent(spark):
     assert once.count() == 3 + 5
     twice = history.compact_prices(once, [dt.date(2024, 1, 15)])
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
-    counts = history.compaction_counts(df, [dt.date(2024, 1, 15)]).collect()
+    counts = history.compact_and_count(df, [dt.date(2024, 1, 15)])[1].collect()
     assert [(r.value_day, r.deleted) for r in counts] == [(dt.date(2024, 1, 15), 2)]
 
 

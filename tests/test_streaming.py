@@ -4,13 +4,13 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricetide import schemas
 from pricetide.config import DEFAULT
 from pricetide.operators.runs import apply_runs
 from pricetide.plans import collect
-from pricetide.sinks import history_store
 from pricetide.sources.tables import Tables
 from pricetide.streaming import history as stream_history
 from pricetide.streaming import latest as stream_latest
@@ -52,13 +52,12 @@ def test_stream_prices_restart_equals_batch(spark, data_dir):
     incoming = f"{work}/incoming"
     os.makedirs(incoming)
     store, ckpt = f"{work}/history", f"{work}/ckpt"
-    history_store.init_store(t.prices, store)
     for i, batch in enumerate([["part0", "part1"], ["part2", "part3"]]):
         for p in batch:
             os.rename(f"{staged}/{p}", f"{incoming}/{p}")
-        q = stream_history.stream_prices(_stream_of(spark, schemas.QUOTES, incoming), store, ckpt, DEFAULT)
+        q = stream_history.stream_prices(_stream_of(spark, schemas.QUOTES, incoming), t.prices, store, ckpt, DEFAULT)
         q.awaitTermination()
-    streamed = history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()
+    streamed = stream_history.streamed_history(t.prices, store).collect()
     batch, _ = apply_runs(t.prices, collect.quote_runs(t.quotes, DEFAULT))
     assert _norm(streamed) == _norm(batch.collect())
 
@@ -105,17 +104,16 @@ def test_payload_stream_restart_equals_backfill(spark, data_dir):
     incoming = f"{work}/incoming"
     os.makedirs(incoming)
     store, ckpt = f"{work}/history", f"{work}/ckpt"
-    history_store.init_store(t.prices, store)
     for batch in (["part0"], ["part1", "part2"]):
         for p in batch:
             os.rename(f"{staged}/{p}", f"{incoming}/{p}")
-        q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, incoming), store,
-                                                f"{work}/quarantine", ckpt, t.feed_series, t.securities, DEFAULT)
+        q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, incoming), t.prices, store, ckpt, t.feed_series, t.securities, DEFAULT)
         q.awaitTermination()
-    streamed = history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()
+    streamed = stream_history.streamed_history(t.prices, store).collect()
     run = collect.backfill_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, DEFAULT)
     assert _norm(streamed) == _norm(run.history.collect())
-    assert spark.read.parquet(f"{work}/quarantine").count() > 0
+    assert spark.read.parquet(f"{store}/errors").count() > 0
+    assert sorted(os.listdir(work)) == ["ckpt", "history", "incoming", "staged"]
 
 
 def test_batch_replay_after_crash_is_applied_once(spark, monkeypatch):
@@ -133,25 +131,16 @@ def test_batch_replay_after_crash_is_applied_once(spark, monkeypatch):
 
     def applied(crash):
         store = f"{tempfile.mkdtemp(prefix='run-')}/h"
-        history_store.init_store(hist, store)
-        if crash:
-            real = stream_history._publish
-            calls = {"n": 0}
-
+        if crash:  # after the quotes were added, before the day was rebuilt
             def failing(*a):
-                calls["n"] += 1
-                if calls["n"] == 1:
-                    raise RuntimeError("lost executor")
-                return real(*a)
-            monkeypatch.setattr(stream_history, "_publish", failing)
-            try:
-                stream_history._apply_batch(spark, store, runs, 0)
-            except RuntimeError:
-                pass
-        stream_history._apply_batch(spark, store, runs, 0)
-        stream_history._apply_batch(spark, store, runs, 0)
-        monkeypatch.undo()
-        return _norm(history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect())
+                raise RuntimeError("lost executor")
+            monkeypatch.setattr(stream_history, "write_days", failing)
+            with pytest.raises(RuntimeError):
+                stream_history.apply_batch(hist, store, runs)
+            monkeypatch.undo()
+        stream_history.apply_batch(hist, store, runs)
+        stream_history.apply_batch(hist, store, runs)
+        return _norm(stream_history.streamed_history(hist, store).collect())
 
     clean = applied(False)
     assert clean == applied(True)
@@ -168,11 +157,9 @@ def test_payload_stream_out_of_order_equals_backfill(spark, data_dir):
         (ordered.where((F.col("_r") > lo) & (F.col("_r") <= hi)).drop("_r").coalesce(1)
          .write.parquet(f"{work}/p/part{i}"))
     store, ckpt = f"{work}/history", f"{work}/ckpt"
-    history_store.init_store(t.prices, store)
-    q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, f"{work}/p"), store,
-                                            f"{work}/quarantine", ckpt, t.feed_series, t.securities, DEFAULT)
+    q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, f"{work}/p"), t.prices, store, ckpt, t.feed_series, t.securities, DEFAULT)
     q.awaitTermination()
-    streamed = history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()
+    streamed = stream_history.streamed_history(t.prices, store).collect()
     run = collect.backfill_feed_prices(t.prices, t.payloads, t.feed_series, t.securities, DEFAULT)
     assert _norm(streamed) == _norm(run.history.collect())
 
@@ -192,11 +179,9 @@ def test_payload_stream_orders_rewrites_across_batches(spark):
     sec = spark.createDataFrame([(7, 7, "Fund One", True, "CHF", None)], schemas.SECURITIES)
     prices = spark.createDataFrame([], schemas.PRICES)
     store = f"{work}/history"
-    history_store.init_store(prices, store)
-    q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, f"{work}/p"), store,
-                                            f"{work}/quarantine", f"{work}/ck", fs, sec, DEFAULT)
+    q = stream_history.stream_feed_payloads(_stream_of(spark, schemas.PAYLOADS, f"{work}/p"), prices, store, f"{work}/ck", fs, sec, DEFAULT)
     q.awaitTermination()
-    got = [tuple(r) for r in history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()]
+    got = [tuple(r) for r in stream_history.streamed_history(prices, store).collect()]
     assert got == [(7, dt.datetime(2025, 1, 15, 18, 0), 12.0, "CHF", "Valbank Börse")]
 
 
@@ -216,8 +201,7 @@ def test_runs_split_over_batches_equal_the_batch_form(spark):
               "run_ts long, run_id string, batch int")
     rows = spark.createDataFrame([(1, at(day, m), p, None, "q", r, "", b) for day in (15, 16) for r, m, p, b in runs], schema)
     store = f"{tempfile.mkdtemp(prefix='run-')}/h"
-    history_store.init_store(hist, store)
     for batch in (0, 1):
-        stream_history._apply_batch(spark, store, rows.where(F.col("batch") == batch).drop("batch"), batch)
+        stream_history.apply_batch(hist, store, rows.where(F.col("batch") == batch).drop("batch"))
     whole, _ = apply_runs(hist, rows.drop("batch"))
-    assert _norm(history_store.read_store(spark, store).select(*schemas.PRICE_COLUMNS).collect()) == _norm(whole.collect())
+    assert _norm(stream_history.streamed_history(hist, store).collect()) == _norm(whole.collect())
