@@ -98,39 +98,45 @@ def extract_rss_rates(payloads: DataFrame, rate_name: str) -> DataFrame:
 _NUMERIC_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def _whole_json(body: str) -> Column:
-    """The one JSON value that a body holds; NULL if it holds none or other
-    text follows it."""
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, 0))
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _json_document(body: str, schema: str) -> Column:
+    """The one JSON document that a body holds, read as ``schema``; NULL if it is
+    of another kind, broken, missing or followed by anything. Of repeated keys
+    the last counts.
+
+    The body is read as the only item of a list that must be closed behind it,
+    because the parser alone ignores what follows a complete value."""
+    framed = F.from_json(F.concat(F.lit('{"items": ['), F.col(body), F.lit('], "end": 1}')), f"items array<{schema}>, end int", _STRICT_JSON)
+    whole = F.filter(F.array(framed), lambda x: (x["end"] == 1) & (F.size(x["items"]) == 1))
+    return F.get(F.get(whole, 0)["items"], 0)
 
 
 def _duration_is(months: float):
     return lambda x: x["m"] == F.lit(months)
 
 
-def _tenor_parts(product_type: str, tenors) -> dict[str, Column]:
-    """Per-payload expressions shared by :func:`extract_tenor_rates` and
-    :func:`tenor_curve`: the error code and, per wanted tenor, whether it is
-    present and its rate (the last variant with that duration wins)."""
-    products = F.try_variant_get(_whole_json("body"), "$", "array<variant>")
-    fixed = F.get(F.filter(products,
-                           lambda p: F.try_variant_get(p, "$.type", "string") == F.lit(product_type)), 0)
-    variants = F.try_variant_get(fixed, "$.variants", "array<variant>")
-    parsed = F.transform(F.coalesce(variants, F.array().cast("array<variant>")), lambda v: F.struct(
-        F.when(F.schema_of_variant(F.try_variant_get(v, "$.durationInMonths", "variant")).rlike(_NUMERIC_TYPE),
-               F.try_variant_get(v, "$.durationInMonths", "double")).alias("m"),
-        F.try_variant_get(v, "$.rate", "double").alias("rate")))
-    parts = {
-        "error": _errors((F.col("body").isNull(), "null_body"),
-                         (products.isNull(), "bad_json"),
-                         (fixed.isNull(), "no_product")),
-    }
-    for t in tenors:
-        matches = F.filter(parsed, _duration_is(float(t)))
-        parts[f"has_{t}"] = F.size(matches) > 0
-        parts[f"rate_{t}"] = F.try_element_at(matches, F.lit(-1))["rate"]
-    return parts
+def _tenor_table(payloads: DataFrame, product_type: str, tenors) -> DataFrame:
+    """Per tenor payload the error code and, for each wanted tenor, whether it
+    is present (``has_<months>``) and its rate (``rate_<months>``, of the last
+    variant with that duration). Each step reads only what the one before
+    found, so a body is parsed once."""
+    product = F.get(F.filter(F.transform("_products", lambda p: F.from_json(p, "type string, variants array<string>", _STRICT_JSON)),
+                             lambda p: p["type"] == F.lit(product_type)), 0)
+    variants = F.transform("_product.variants", lambda v: F.from_json(v, "durationInMonths variant, rate variant", _STRICT_JSON))
+    parsed = F.transform(F.coalesce(variants, F.array().cast("array<struct<durationInMonths:variant,rate:variant>>")), lambda v: F.struct(
+        F.when(F.schema_of_variant(v["durationInMonths"]).rlike(_NUMERIC_TYPE),
+               F.try_variant_get(v["durationInMonths"], "$", "double")).alias("m"),
+        F.try_variant_get(v["rate"], "$", "double").alias("rate")))
+    df = (_feed(payloads, "tenor").select("payload_id", "fetched_at", "body", _json_document("body", "array<string>").alias("_products"))
+          .withColumn("_product", product)
+          .withColumn("error", _errors((F.col("body").isNull(), "null_body"), (F.col("_products").isNull(), "bad_json"),
+                                       (F.col("_product").isNull(), "no_product")))
+          .withColumn("_variants", parsed))
+    matches = {t: F.filter("_variants", _duration_is(float(t))) for t in tenors}
+    return df.select("payload_id", "fetched_at", "error", *[(F.size(m) > 0).alias(f"has_{t}") for t, m in matches.items()],
+                     *[F.try_element_at(m, F.lit(-1))["rate"].alias(f"rate_{t}") for t, m in matches.items()])
 
 
 def extract_tenor_rates(payloads: DataFrame, product_type: str, tenors) -> DataFrame:
@@ -144,7 +150,6 @@ def extract_tenor_rates(payloads: DataFrame, product_type: str, tenors) -> DataF
     ``error`` set. All of it is evaluated per row: no shuffle.
     """
     tenors = list(tenors)
-    parts = _tenor_parts(product_type, tenors)
     rows = F.array_compact(F.array(*[
         F.when(F.col(f"has_{t}"), F.struct(F.lit(str(t)).alias("series_key"),
                                            F.col(f"rate_{t}").alias("price"),
@@ -153,9 +158,8 @@ def extract_tenor_rates(payloads: DataFrame, product_type: str, tenors) -> DataF
     err_row = F.array(F.struct(F.lit(None).cast("string").alias("series_key"),
                                F.lit(None).cast("double").alias("price"),
                                F.col("error").alias("error")))
-    df = _feed(payloads, "tenor").select("payload_id", "fetched_at", "body",
-                                         *[c.alias(k) for k, c in parts.items()])
-    return (df.select("payload_id", "fetched_at",
+    return (_tenor_table(payloads, product_type, tenors)
+            .select("payload_id", "fetched_at",
                       F.inline(F.when(F.col("error").isNotNull(), err_row).otherwise(rows)))
             .select(*RATE_COLUMNS))
 
@@ -164,12 +168,9 @@ def tenor_curve(payloads: DataFrame, product_type: str, tenors) -> DataFrame:
     """One curve row per tenor payload that has the product, with the
     wanted tenors' rates side by side and the count of non-NULL rates."""
     tenors = list(tenors)
-    parts = _tenor_parts(product_type, tenors)
-    df = _feed(payloads, "tenor").select("payload_id", "fetched_at", "body",
-                                         *[c.alias(k) for k, c in parts.items()])
-    rates = [F.col(f"rate_{t}").alias(f"rate_{t}") for t in tenors]
+    rates = [f"rate_{t}" for t in tenors]
     n = sum((F.col(f"rate_{t}").isNotNull().cast("int") for t in tenors), F.lit(0))
-    return (df.where(F.col("error").isNull())
+    return (_tenor_table(payloads, product_type, tenors).where(F.col("error").isNull())
             .select("payload_id", "fetched_at", *rates, n.cast("int").alias("n_tenors")))
 
 
@@ -206,12 +207,10 @@ def extract_json_quotes(payloads: DataFrame, field: str = "last",
     object, or a used value that is absent, null or not numeric, is an
     error.
     """
-    v = _whole_json("body")
     df = (_feed(payloads, "quote")
-          .select("payload_id", "feed_key", "fetched_at", "body", v.alias("_v"))
-          .withColumn("_obj", F.schema_of_variant("_v").startswith("OBJECT"))
-          .withColumn("_main", F.try_variant_get("_v", f"$.{field}", "variant"))
-          .withColumn("_fb", F.try_variant_get("_v", f"$.{fallback_field}", "variant"))
+          .select("payload_id", "feed_key", "fetched_at", "body",
+                  _json_document("body", f"struct<`{field}`:variant, `{fallback_field}`:variant>").alias("_v"))
+          .withColumns({"_obj": F.col("_v").isNotNull(), "_main": F.col("_v")[field], "_fb": F.col("_v")[fallback_field]})
           .withColumn("_used", F.when(_truthy(F.col("_main")), F.col("_main")).otherwise(F.col("_fb")))
           .withColumn("_num", _number(F.col("_used"))))
     error = _errors((F.col("body").isNull(), "null_body"),

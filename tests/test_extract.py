@@ -73,8 +73,24 @@ def test_json_bodies_must_be_one_whole_value(spark):
     out = _by_id(extract.extract_json_quotes(_run(spark, "quote", bodies)))
     assert [out[f"p{i}"].price for i in range(5)] == [None, None, None, None, 5.0]
     tenor = '[{"type":"FIXED","variants":[{"durationInMonths":12,"rate":1}]}]'
-    rows = extract.extract_tenor_rates(_run(spark, "tenor", [tenor, tenor + " more"]), "FIXED", (12,)).collect()
-    assert sorted((r.payload_id, r.price, r.error) for r in rows) == [("p0", 1.0, None), ("p1", None, "bad_json")]
+    rows = extract.extract_tenor_rates(_run(spark, "tenor", [tenor, tenor + " more", tenor + "] x"]), "FIXED", (12,)).collect()
+    assert sorted((r.payload_id, r.price, r.error) for r in rows) == [("p0", 1.0, None), ("p1", None, "bad_json"), ("p2", None, "bad_json")]
+
+
+def test_text_behind_a_closing_bracket_is_an_error(spark):
+    bodies = ['{"last":5}]', '{"last": 5}] trailing', '{"last":5', "{'last':5}", "null", "5"]
+    out = _by_id(extract.extract_json_quotes(_run(spark, "quote", bodies)))
+    assert [r.error for r in out.values()] == ["bad_json"] * len(bodies)
+
+
+def test_last_of_repeated_json_keys_counts(spark):
+    bodies = ['{"last":1,"last":2}', '{"other":{"x":1,"x":2},"last":3}', '{"last":4,"last":0,"previousLast":5}']
+    out = _by_id(extract.extract_json_quotes(_run(spark, "quote", bodies)))
+    assert [out[f"p{i}"].price for i in range(3)] == [2.0, 3.0, 5.0]
+    tenors = ['[{"type":"X","type":"FIXED","variants":[{"durationInMonths":60,"durationInMonths":12,"rate":1,"rate":2}]}]',
+              '[1,null,{"type":"FIXED","variants":[7,{"durationInMonths":12,"rate":3}]}]']
+    rows = extract.extract_tenor_rates(_run(spark, "tenor", tenors), "FIXED", (12, 60)).collect()
+    assert sorted(tuple(r[i] for i in (0, 1, 3)) for r in rows) == [("p0", "12", 2.0), ("p1", "12", 3.0)]
 
 
 def test_html_to_text_example(spark):

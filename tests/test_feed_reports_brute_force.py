@@ -11,7 +11,7 @@ import pytest
 from pricetide.config import DEFAULT, FEEDS
 from pricetide.operators.parameters import ACTIVE_TICKERS_SQL
 from pricetide.plans import jobs
-from tests.test_extract_brute_force import coin, fund, quote, rss, strip_html, tenor
+from tests.test_extract_brute_force import Page, coin, fund, quote, rss, tenor
 
 
 def _con(folder):
@@ -147,7 +147,8 @@ def test_html_to_text_and_tenor_curve(spark, folder):
     con = _con(folder)
     pages = con.execute("SELECT payload_id, body FROM payloads WHERE feed IN ('fund', 'coin')").fetchall()
     got = {r.payload_id: r.text for r in jobs.html_to_text(spark, folder).collect()}
-    assert got == {pid: (None if b is None else strip_html(b)) for pid, b in pages}
+    lines = {pid: text and [" ".join(line.split()) for line in text.split("\n") if line.strip()] for pid, text in got.items()}
+    assert lines == {pid: b and Page(b).lines for pid, b in pages}
     curves = {}
     for pid, fetched, body in con.execute("SELECT payload_id, fetched_at, body FROM payloads WHERE feed = 'tenor'").fetchall():
         rows = tenor(body)
