@@ -49,6 +49,12 @@ class RunConfig:
     def run_date(self) -> dt.date:
         return self.as_of.date()
 
+    @property
+    def year_ago(self) -> dt.datetime:
+        """The run time on the same day one year earlier (28 February for a leap day)."""
+        leap = (self.as_of.month, self.as_of.day) == (2, 29)
+        return self.as_of.replace(year=self.as_of.year - 1, day=28 if leap else self.as_of.day)
+
     @property
     def run_minute(self) -> dt.datetime:
         return self.as_of.replace(second=0, microsecond=0)

@@ -12,12 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetide.config import RunConfig
-from pricetide.functions.text import normalize_currency
-from pricetide.functions.times import floor_minute, micros_of, ts_literal, ts_to_micros
+from pricetide.functions.numbers import is_usable
+from pricetide.functions.text import decode_ticker, normalize_currency
+from pricetide.functions.times import at_hour, day_of, floor_minute, micros_of, ts_literal, ts_to_micros
 from pricetide.operators import extract, feeds, history, master, parameters
 from pricetide.operators.quotes import PREPARED_QUOTES_SQL, prepare_quotes, rejection_reason
 from pricetide.operators.runs import apply_runs
-from pricetide.schemas import QUOTE_COLUMNS
+from pricetide.schemas import PRICE_COLUMNS, QUOTE_COLUMNS
 from pricetide.session import ensure_checkpoint_dir
 from pricetide.sinks import history_store
 
@@ -109,6 +110,54 @@ def collect_ticker_prices(prices: DataFrame, log: DataFrame, securities: DataFra
     return RunResult(out, quotes, report, [cfg.run_date], counts, ticker_errors(priced))
 
 
+def backfill_ticker_prices(prices: DataFrame, log: DataFrame, securities: DataFrame,
+                           bars: DataFrame, symbols: DataFrame, cfg: RunConfig) -> RunResult:
+    """Fill the days before the run date on which a ticker-fed security has bars
+    but no stored row, for instance after missed runs.
+
+    The day's newest minute bar counts, without minute bars its newest daily
+    bar; among equal times a usable close wins, then the larger one. The row is
+    set to 18:00. If that close is unusable, the gap stays and is reported.
+    Stored rows never change, so a second run adds nothing.
+    """
+    day = history.DAY
+    tickers = (parameters.active_tickers(log, securities, cfg.ticker_source, cfg.run_date)
+               .select("security_id", decode_ticker("ticker").alias("symbol")))
+    closes = (bars.where(F.col("bar_interval").isin("1m", "1d") & (F.col("bar_ts") < F.lit(cfg.run_date.isoformat()).cast("timestamp_ntz")))
+              .groupBy("symbol", day_of("bar_ts").alias(day))
+              .agg(F.max(F.struct((F.col("bar_interval") == "1m").alias("minute"), "bar_ts", is_usable("close").alias("usable"), "close")).alias("b")))
+    stored = history.with_value_day(prices).select("security_id", day)
+    gaps = _materialized(tickers.join(closes, "symbol").join(stored, ["security_id", day], "left_anti")
+                         .join(symbols.select("symbol", "currency"), "symbol", "left")
+                         .select("security_id", "symbol", day, "currency", "b.usable", "b.close"))
+    quotes = gaps.where("usable").select(
+        "security_id", at_hour(day, 18).alias("value_ts"), F.col("close").alias("price"), normalize_currency("currency").alias("currency"),
+        F.lit(cfg.ticker_source).alias("source"), F.lit(micros_of(cfg.as_of)).cast("long").alias("seq"))
+    report = gaps.agg(F.count_if("usable").alias("gaps_filled"), F.count_if(~F.col("usable")).alias("gaps_left"))
+    errors = gaps.where("not usable").select(
+        F.lit("ticker").alias("feed"), F.col("symbol").alias("item"), "security_id", F.lit(None).cast("string").alias("payload_id"),
+        F.concat(F.lit("bad_close on "), F.col(day).cast("string")).alias("reason"))
+    return RunResult(prices.select(*PRICE_COLUMNS).unionByName(quotes.select(*PRICE_COLUMNS)), quotes, report,
+                     history_store.collect_days(history.touched_days(quotes)),
+                     _counts(F.lit("tickers"), report, ["gaps_filled", "gaps_left"]), errors)
+
+
+BACKFILL_TICKER_PRICES_SQL = """
+WITH t AS (""" + parameters.ACTIVE_TICKERS_SQL + """),
+b AS (SELECT * FROM (SELECT symbol, CAST(bar_ts AS DATE) AS d, close, row_number() OVER (
+          PARTITION BY symbol, CAST(bar_ts AS DATE) ORDER BY bar_interval = '1m' DESC, bar_ts DESC,
+          (close IS NOT NULL AND NOT isnan(close)) DESC, close DESC NULLS LAST) AS rn
+        FROM bars WHERE bar_interval IN ('1m', '1d') AND bar_ts < TIMESTAMP '2025-01-15') WHERE rn = 1)
+SELECT security_id, value_ts, price, currency, source FROM prices
+UNION ALL
+SELECT t.security_id, b.d + INTERVAL 18 HOUR, b.close,
+  (SELECT nullif(upper(substring(s.currency, 1, 3)), '') FROM symbols s WHERE s.symbol = b.symbol), 'Yahoo Finance'
+FROM t JOIN b ON b.symbol = url_decode(t.ticker)
+WHERE b.close IS NOT NULL AND NOT isnan(b.close)
+  AND NOT EXISTS (SELECT 1 FROM prices p WHERE p.security_id = t.security_id AND CAST(p.value_ts AS DATE) = b.d)
+"""
+
+
 # ---------------------------------------------------------------------------
 # Feed run
 # ---------------------------------------------------------------------------

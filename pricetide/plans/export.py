@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetide.config import RunConfig
@@ -23,6 +25,26 @@ def bundle_datasets(securities: DataFrame, prices: DataFrame, distributions: Dat
     }
 
 
+# Datasets whose defining query sorts them.
+SORTED_DATASETS = ("securities", "prices", "distributions", "values")
+
+
+def published_records(spark: SparkSession, path: str, datasets: list[str]) -> DataFrame:
+    """The records of the array files below ``path``, each file read as the one
+    JSON document it must be: ``dataset, position, security_id, date_text``.
+
+    ``position`` is the place in the array, from 0, and NULL for datasets
+    without an order; ``date_text`` is the record's time or ex-date as written.
+    """
+    fields = "SecurityID long, ValueDate string, ExDate string"
+    files = [spark.read.schema(fields).option("multiLine", "true").option("mode", "FAILFAST").json(f"{path}/{name}.json").select(
+        F.lit(name).alias("dataset"),
+        # One file is one partition, in which these ids count up from 0.
+        (F.monotonically_increasing_id() if name in SORTED_DATASETS else F.lit(None).cast("long")).alias("position"),
+        F.col("SecurityID").alias("security_id"), F.coalesce("ValueDate", "ExDate").alias("date_text")) for name in datasets]
+    return reduce(DataFrame.unionByName, files)
+
+
 def export_bundle(datasets: dict[str, DataFrame], path: str, single_file: bool = False) -> DataFrame:
     """Write each dataset below ``path`` (replacing the previous export) and
     return one row per dataset with the number of records written, counted

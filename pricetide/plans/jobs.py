@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from pricetide import schemas
 from pricetide.config import DEFAULT, PARAM_TICKER, RunConfig
 from pricetide.operators import (analytics, extract, feeds, history, layout, master, outliers,
-                                 parameters, quality, quotes)
+                                 parameters, quality, quotes, returns)
 from pricetide.plans import collect
 from pricetide.plans import export as export_plan
 from pricetide.session import work_dir
@@ -390,6 +390,14 @@ def collect_ticker_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | N
     return collect.store_run(t.prices, run, folder or work_dir(spark, "collect_ticker_prices"))
 
 
+def backfill_ticker_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """Days that missed ticker runs left without a price, filled from the bars
+    and stored like :func:`collect_ticker_prices`."""
+    t = _t(spark, root)
+    run = collect.backfill_ticker_prices(t.prices, t.parameter_log, t.securities, t.bars, t.symbols, cfg)
+    return collect.store_run(t.prices, run, folder or work_dir(spark, "backfill_ticker_prices"))
+
+
 def collect_feed_prices(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
     """One feed run, stored like :func:`collect_ticker_prices`."""
     t = _t(spark, root)
@@ -447,6 +455,17 @@ def export_bundle(spark, root, cfg: RunConfig = DEFAULT):
     return export_plan.export_bundle(datasets, work_dir(spark, "export_bundle"))
 
 
+def export_json_files(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """Publish each export dataset as one file with one JSON array, then read the
+    files back. The records written per file stay in ``folder/counts``."""
+    t = _t(spark, root)
+    folder = folder or work_dir(spark, "export_json_files")
+    datasets = export_plan.bundle_datasets(t.securities, t.prices, t.distributions,
+                                           t.metric_values, t.parameter_log, cfg)
+    export_plan.export_bundle(datasets, folder, single_file=True).coalesce(1).write.mode("overwrite").parquet(f"{folder}/counts")
+    return export_plan.published_records(spark, folder, list(datasets))
+
+
 # ---------------------------------------------------------------------------
 # Streams (each run to completion with an available-now trigger)
 # ---------------------------------------------------------------------------
@@ -503,6 +522,25 @@ def stream_run_report(spark, root, cfg: RunConfig = DEFAULT):
     return stream_latest.report_from_counts(spark.read.parquet(f"{base}/result"))
 
 
+# ---------------------------------------------------------------------------
+# Returns and overview
+# ---------------------------------------------------------------------------
+
+def daily_returns_by_currency(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return returns.daily_returns_by_currency(history.upsert_prices(t.prices, t.quotes))
+
+
+def total_returns(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return returns.total_returns(t.prices, t.distributions, cfg.year_ago, cfg.as_of)
+
+
+def published_overview(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return returns.published_overview(t.securities, t.parameter_log, t.prices, cfg.as_of)
+
+
 # ---------------------------------------------------------------------------
 # Learned checks
 # ---------------------------------------------------------------------------

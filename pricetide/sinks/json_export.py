@@ -8,20 +8,20 @@ non-ASCII text is written unescaped.
 
 The default sink is distributed JSON Lines (one part file per partition,
 in partition order, so a sorted dataset keeps its order across files).
-The single-file form writes one JSON array, streaming partitions through
-the Spark driver one at a time; it is meant for small exports.
+The single-file form holds one JSON array. Its records are encoded and written
+by all executors; the part files are then joined, byte by byte and in order, on
+the file system that the session writes to.
 """
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.schemas import PUBLISHED_NAMES
+from pricetide.session import work_dir
+from pricetide.sources.paths import join_files
 
 
 def _encode(field: T.StructField) -> Column:
@@ -47,27 +47,20 @@ def encode_records(df: DataFrame, published: bool = True) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def export_json(df: DataFrame, path: str, single_file: bool = False) -> int:
-    """Write ``df`` as JSON, replacing what ``path`` held, and return the
-    number of records written."""
-    text = df.select(encode_records(df).alias("value"))
-    if single_file:
-        return _write_array(text, path)
+def _write_text(text: DataFrame, path: str) -> int:
     obs = Observation("export")
     text.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite") \
         .option("encoding", "UTF-8").text(path)
     return int(obs.get["rows"])
 
 
-def _write_array(text: DataFrame, path: str) -> int:
-    n = 0
-    os.makedirs(os.path.dirname(os.path.abspath(path)), exist_ok=True)
-    with open(path, "w", encoding="utf-8") as out:
-        out.write("[")
-        for row in text.toLocalIterator():
-            obj = json.loads(row.value)
-            out.write(("," if n else "") + "\n  " + json.dumps(obj, ensure_ascii=False,
-                                                                 indent=2).replace("\n", "\n  "))
-            n += 1
-        out.write("\n]" if n else "]")
-    return n
+def export_json(df: DataFrame, path: str, single_file: bool = False) -> int:
+    """Write ``df`` as JSON, replacing what ``path`` held, and return the
+    number of records written."""
+    record = encode_records(df)
+    if not single_file:
+        return _write_text(df.select(record.alias("value")), path)
+    parts = work_dir(df.sparkSession, "json-parts")
+    rows = _write_text(df.select(F.concat(F.lit(","), record).alias("value")), parts)
+    join_files(df.sparkSession, parts, path, head="[", skip=1, tail="]")  # no comma before the first record
+    return rows

@@ -36,3 +36,25 @@ def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
         if status.getLen() == 0 and status.getPath().getName().endswith(suffix):
             found.append(status.getPath().toString())
     return found
+
+
+def join_files(spark: SparkSession, folder: str, target: str, head: str = "", skip: int = 0, tail: str = "") -> None:
+    """Join the part files of a folder that Spark wrote, in order, into the file
+    ``target``, replacing it, and remove the folder. The first ``skip`` bytes of
+    the first part with content are left out. Bytes are copied by buffer, so no
+    file has to fit in memory."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source, parts = _fs(spark, folder)
+    goal, path = _fs(spark, target)
+    files = [f for f in source.listStatus(parts) if f.getPath().getName().startswith("part-") and f.getLen() > 0]
+    out = goal.create(path, True)
+    out.write(bytearray(head.encode()))
+    for file in sorted(files, key=lambda f: f.getPath().getName()):
+        part = source.open(file.getPath())
+        part.seek(skip)
+        skip = 0
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(part, out, conf, False)
+        part.close()
+    out.write(bytearray(tail.encode()))
+    out.close()
+    source.delete(parts, True)

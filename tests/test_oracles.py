@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from pricetide.operators import analytics, feeds, history, master, parameters, quality, quotes
+from pricetide.operators import analytics, feeds, history, master, parameters, quality, quotes, returns
 from pricetide.plans import collect, jobs
 from pricetide.streaming import latest
 
@@ -53,6 +53,10 @@ CASES = {
     "validate_quotes": (jobs.validate_quotes, quotes.VALIDATE_QUOTES_SQL),
     "write_prices": (jobs.write_prices, history.UPSERT_PRICES_SQL),
     "year_end_prices": (jobs.year_end_prices, history.YEAR_END_PRICES_SQL),
+    "backfill_ticker_prices": (jobs.backfill_ticker_prices, collect.BACKFILL_TICKER_PRICES_SQL),
+    "daily_returns_by_currency": (jobs.daily_returns_by_currency, returns.DAILY_RETURNS_BY_CURRENCY_SQL),
+    "published_overview": (jobs.published_overview, returns.PUBLISHED_OVERVIEW_SQL),
+    "total_returns": (jobs.total_returns, returns.TOTAL_RETURNS_SQL),
     "ambiguous_names": (jobs.ambiguous_names, master.AMBIGUOUS_NAMES_SQL),
     "distribution_yield": (jobs.distribution_yield, analytics.DISTRIBUTION_YIELD_SQL),
     "unresolved_series": (jobs.unresolved_series, master.UNRESOLVED_SERIES_SQL),
