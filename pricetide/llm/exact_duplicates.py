@@ -21,7 +21,9 @@ from pricetide.llm.common import broadcast_narrow, staged
 from pricetide.session import work_dir
 from pricetide.sources.paths import is_dir
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk, without the megabytes that each of many small stores would reserve ahead.
+_STATE = {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+          "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def sha256(text: Column) -> Column:
@@ -33,8 +35,9 @@ def update_seen(rows: DataFrame, checkpoint: str) -> DataFrame:
     the state under ``checkpoint``; returns ``digest, copies, stays``."""
     spark = rows.sparkSession
     seen = rows.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.max(F.struct("id", "file", "row")).alias("stays"))
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in _STATE}
+    for name, value in _STATE.items():
+        spark.conf.set(name, value)
     try:
         (seen.writeStream.format("noop").outputMode("update").option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start().awaitTermination())
@@ -42,7 +45,8 @@ def update_seen(rows: DataFrame, checkpoint: str) -> DataFrame:
         count, stays = state.schema["value"].dataType.names
         return staged(state.select("key.digest", F.col("value")[count].alias("copies"), F.col("value")[stays].alias("stays")))
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
 def read_growing(spark: SparkSession, path: str, schema) -> DataFrame:
