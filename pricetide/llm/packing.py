@@ -10,14 +10,13 @@ makes the same rows.
 from __future__ import annotations
 
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetide.llm.tokens import PieceTable, id_bytes, id_type_of, read_definition
+from pricetide.llm.tokens import SLICE_BYTES, PieceTable, id_type_of, read_definition
 from pricetide.llm.words import slices
 
 BLOCK_TOKENS = 1 << 21
@@ -108,18 +107,18 @@ def pack_tokens(documents: DataFrame, tokenizer_path: str, length: int = 2048, s
     """
     definition = read_definition(tokenizer_path)
     dtype = id_type_of(definition)
-    shared = documents.sparkSession.sparkContext.broadcast(PieceTable(definition, partial(id_bytes, dtype)))
+    shared = documents.sparkSession.sparkContext.broadcast(PieceTable(definition, dtype))
     id_type = documents.schema[id_col].dataType.simpleString()
 
     def run(batches):
-        table, kind, end = shared.value, None, np.array([separator], dtype).tobytes()
+        table, kind, end = shared.value, None, np.array([separator], dtype)
         ids, tokens, held = [], [], 0
         for batch in batches:
             kind = batch.schema.field("id").type
-            for first, n in slices(batch.column("text")):
+            for first, n in slices(batch.column("text"), SLICE_BYTES):
                 ids += batch.column("id").slice(first, n).to_pylist()
-                for parts in table.encodings(batch.column("text").slice(first, n).to_pylist()):
-                    tokens.append(np.frombuffer(b"".join([*parts, end]), dtype))
+                for found in table.ids(batch.column("text").slice(first, n)):
+                    tokens.append(np.concatenate([found, end]))
                     held += len(tokens[-1])
                 if held >= block_tokens:
                     yield _pack_block(ids, tokens, length, separator, kind)
