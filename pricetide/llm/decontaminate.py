@@ -22,6 +22,7 @@ from pricetide.llm.common import staged
 from pricetide.llm.words import Words, find_words, slices
 
 TABLE_BITS = 24
+SLICE_BYTES = 1 << 19
 
 _WINDOW = pa.struct([("first", pa.int32()), ("size", pa.int32()), ("print", pa.int64()), ("words", pa.int64())])
 
@@ -47,7 +48,7 @@ def _windows(words: Words, size: int, full: int) -> tuple[np.ndarray, np.ndarray
 def _benchmark_windows(window: int):
     def run(batches):
         for batch in batches:
-            for first, n in slices(batch.column("text")):
+            for first, n in slices(batch.column("text"), SLICE_BYTES):
                 words = find_words(batch.column("text").slice(first, n))
                 count = words.per_row()
                 for size in range(1, window + 1):
@@ -66,7 +67,7 @@ def _document_windows(table, sizes: list[int], window: int):
     def run(batches):
         bits = np.unpackbits(np.frombuffer(table.value, np.uint8), bitorder="little").view(bool)
         for batch in batches:
-            for first, n in slices(batch.column("text")):
+            for first, n in slices(batch.column("text"), SLICE_BYTES):
                 words = find_words(batch.column("text").slice(first, n))
                 count = words.per_row()
                 begins = np.cumsum(count) - count

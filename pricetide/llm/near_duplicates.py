@@ -86,7 +86,7 @@ def bag_signatures(keys: np.ndarray, weights: np.ndarray, rows: int, size: int)
 def _sign(shingle: int, bands: int, band_size: int):
     def run(batches):
         for batch in batches:
-            for first, n in slices(batch.column("text"), 1 << 20):
+            for first, n in slices(batch.column("text"), 1 << 19):
                 words = find_words(batch.column("text").slice(first, n))
                 keys, weights = _shingle_bags(words, shingle)
                 points = bag_signatures(keys, weights, n, bands * band_size)
@@ -107,7 +107,7 @@ def _compare(shingle: int):
     """Weighted Jaccard similarity of the two texts of each row."""
     def run(batches):
         for batch in batches:
-            for first, n in slices(batch.column("text_a"), 1 << 20):
+            for first, n in slices(batch.column("text_a"), 1 << 19):
                 a, b = (_shingle_bags(find_words(batch.column(c).slice(first, n)), shingle) for c in ("text_a", "text_b"))
                 _, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
                 row = lambda keys: (keys >> _ROW_SHIFT).astype(np.int64)
@@ -144,7 +144,7 @@ def _occurrences(shingle: int):
     element of its own, which makes the weighted similarity one of plain sets."""
     def run(batches):
         for batch in batches:
-            for first, n in slices(batch.column("text"), 1 << 20):
+            for first, n in slices(batch.column("text"), 1 << 19):
                 keys, weights = _shingle_bags(find_words(batch.column("text").slice(first, n)), shingle)
                 owner = np.repeat(np.arange(len(keys)), weights)
                 repeat = np.arange(len(owner)) - np.repeat(np.cumsum(weights) - weights, weights)
