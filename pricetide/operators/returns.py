@@ -134,3 +134,95 @@ FROM securities s JOIN a f ON f.security_id = s.security_id AND f.parameter_id =
 LEFT JOIN n ON n.security_id = s.security_id LEFT JOIN u ON u.security_id = n.security_id AND u.value_ts = n.value_ts
 WHERE s.is_active
 """
+
+
+def _last_of_day(prices: DataFrame) -> DataFrame:
+    """The last positive, finite price of each security, currency and day."""
+    usable = is_usable("price") & (F.col("price") > 0) & (F.col("price") < float("inf")) & F.col("currency").isNotNull()
+    return (with_value_day(prices).where(usable).groupBy("security_id", "currency", DAY)
+            .agg(F.max(F.struct("value_ts", "price")).alias("l")).select("security_id", "currency", DAY, F.col("l.price").alias("price")))
+
+
+def adjusted_prices(prices: DataFrame, distributions: DataFrame) -> DataFrame:
+    """The daily price history with distributions taken out, so that an ex-date
+    doesn't show as a loss.
+
+    Each ex-date lowers all earlier prices of its security and currency by the
+    share that was distributed of the last price before it. Ex-dates without a
+    price before or after them, and those that would take the whole price, are
+    ignored. Prices and ex-dates are put in one order per security and currency,
+    one row per day at most of either, so no range join is needed.
+    """
+    key = ["security_id", "currency"]
+    days = _last_of_day(prices).withColumns({"amount": F.lit(None).cast("double"), "is_day": F.lit(True)})
+    paid = (distributions.where("currency is not null and ex_date is not null").groupBy(*key, F.col("ex_date").alias(DAY))
+            .agg(F.sum("amount").cast("double").alias("amount")).withColumns({"price": F.lit(None).cast("double"), "is_day": F.lit(False)}))
+    order = Window.partitionBy(*key).orderBy(DAY, "is_day")  # an ex-date comes before the price of its day
+    before = F.last("price", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    later = F.max(F.when(F.col("is_day"), F.col(DAY))).over(Window.partitionBy(*key)) >= F.col(DAY)
+    share = 1 - F.col("amount") / F.col("before")
+    rows = (days.unionByName(paid).withColumns({"before": before, "later": later})
+            .withColumn("step", F.when(~F.col("is_day") & F.col("later") & (share > 0), share)))
+    factor = F.coalesce(F.product("step").over(order.rowsBetween(1, Window.unboundedFollowing)), F.lit(1.0))
+    return (rows.withColumn("factor", factor).where("is_day")
+            .select(*key, DAY, "price", "factor", (F.col("price") * F.col("factor")).alias("adjusted_price")))
+
+
+ADJUSTED_PRICES_SQL = """
+WITH d AS (SELECT security_id, currency, CAST(value_ts AS DATE) AS value_day, arg_max(price, value_ts) AS price FROM prices
+           WHERE currency IS NOT NULL AND price > 0 AND isfinite(price) GROUP BY 1, 2, 3),
+x AS (SELECT security_id, currency, ex_date, CAST(sum(amount) AS DOUBLE) AS amount FROM distributions GROUP BY 1, 2, 3),
+f AS (SELECT x.security_id, x.currency, x.ex_date, 1 - x.amount / (
+        SELECT arg_max(d.price, d.value_day) FROM d
+        WHERE d.security_id = x.security_id AND d.currency = x.currency AND d.value_day < x.ex_date) AS step
+      FROM x WHERE EXISTS (SELECT 1 FROM d WHERE d.security_id = x.security_id AND d.currency = x.currency AND d.value_day >= x.ex_date)),
+a AS (SELECT d.*, coalesce((SELECT product(f.step) FROM f WHERE f.step > 0 AND f.security_id = d.security_id
+        AND f.currency = d.currency AND f.ex_date > d.value_day), 1) AS factor FROM d)
+SELECT security_id, currency, value_day, price, factor, price * factor AS adjusted_price FROM a
+"""
+
+
+def mortgage_spreads(prices: DataFrame, series: DataFrame, bond_key: str) -> DataFrame:
+    """Every stored mortgage rate with the newest government bond yield known at
+    its time, and the difference in percentage points.
+
+    ``series`` has ``feed, series_key, security_id``; bond yields are those of the
+    'rss' series ``bond_key``, mortgage rates those of all 'tenor' series. Each
+    day is matched on its own: the last yield of earlier days, of which there is
+    one per day at most, is carried into it.
+    """
+    known = with_value_day(prices).where(is_usable("price")).select("security_id", DAY, "value_ts", "price")
+    named = series.where(F.col("security_id").isNotNull())
+    bond = named.where((F.col("feed") == "rss") & (F.col("series_key") == bond_key)).select("security_id").distinct()
+    rates = known.join(F.broadcast(named.where("feed = 'tenor'").select("series_key", "security_id")), "security_id")  # one row per term
+    yields = known.join(F.broadcast(bond), "security_id").select(DAY, F.struct("value_ts", "price").alias("y"))
+    days = rates.select(DAY).distinct().join(yields.groupBy(DAY).agg(F.max("y").alias("y")), DAY, "full")
+    earlier = F.last("y", ignorenulls=True).over(Window.orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1))
+    carried = days.select(DAY, earlier.alias("y")).where("y is not null")
+    rows = (yields.unionByName(carried).withColumn("value_ts", F.col("y.value_ts"))
+            .unionByName(rates.withColumn("is_rate", F.lit(True)), allowMissingColumns=True))
+    newest = F.last("y", ignorenulls=True).over(Window.partitionBy(DAY).orderBy("value_ts", F.col("is_rate").asc_nulls_first()))
+    return (rows.withColumn("y", newest).where("is_rate")
+            .select("series_key", "security_id", "value_ts", F.col("price").alias("rate"), F.col("y.value_ts").alias("yield_ts"),
+                    F.col("y.price").alias("bond_yield"), (F.col("price") - F.col("y.price")).alias("spread")))
+
+
+MORTGAGE_SPREADS_SQL = """
+WITH s AS (SELECT f.feed, f.series_key, (SELECT max(m.security_id) FROM securities m WHERE m.name = f.name) AS security_id FROM feed_series f),
+p AS (SELECT * FROM prices WHERE price IS NOT NULL AND NOT isnan(price)),
+y AS (SELECT p.value_ts, p.price FROM p WHERE security_id IN (SELECT security_id FROM s WHERE feed = 'rss' AND series_key = 'R10')),
+r AS (SELECT s.series_key, p.security_id, p.value_ts, p.price AS rate FROM p JOIN s ON s.security_id = p.security_id AND s.feed = 'tenor')
+SELECT r.*, y.value_ts AS yield_ts, y.price AS bond_yield, r.rate - y.price AS spread
+FROM r ASOF LEFT JOIN y ON r.value_ts >= y.value_ts
+"""
+
+
+def price_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The records that turn the export ``old`` into ``new``: ``change`` is
+    'added', 'changed' or 'removed'. Two NULLs are equal, and so are two NaNs."""
+    key, values = ["security_id", "value_ts"], ["price", "currency", "source"]
+    a = old.select(*key, F.struct(*values).alias("old"))
+    b = new.select(*key, F.struct(*values).alias("new"))
+    kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return (a.join(b, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select(*key, kind.alias("change"), *[F.col(f"new.{c}").alias(c) for c in values]))

@@ -265,6 +265,18 @@ WHERE NOT touched OR rh = 1 OR rl = 1 OR rt = 1
 """
 
 
+_CHANGE = """CASE WHEN o.security_id IS NULL THEN 'added' WHEN n.security_id IS NULL THEN 'removed' ELSE 'changed' END"""
+PUBLISH_CHANGES_SQL = """
+WITH n AS (SELECT * FROM (""" + REBUILD_HISTORY_FROM_QUOTES_SQL + """) WHERE value_ts >= TIMESTAMP '2023-12-12 16:45:30'),
+o AS (SELECT * FROM prices WHERE value_ts >= TIMESTAMP '2023-12-12 16:45:30')
+SELECT coalesce(o.security_id, n.security_id) AS security_id, coalesce(o.value_ts, n.value_ts) AS value_ts,
+  """ + _CHANGE + """ AS change, n.price, n.currency, n.source
+FROM o FULL JOIN n ON o.security_id = n.security_id AND o.value_ts = n.value_ts
+WHERE o.security_id IS NULL OR n.security_id IS NULL OR o.price IS DISTINCT FROM n.price
+  OR o.currency IS DISTINCT FROM n.currency OR o.source IS DISTINCT FROM n.source
+"""
+
+
 def payload_runs(payloads: DataFrame, feed_series: DataFrame, securities: DataFrame,
                  cfg: RunConfig) -> tuple[DataFrame, DataFrame]:
     """Every payload as one run at its fetch time: (quotes tagged with the

@@ -24,7 +24,7 @@ from pricetide.operators import (analytics, extract, feeds, history, layout, mas
                                  parameters, quality, quotes, returns)
 from pricetide.plans import collect
 from pricetide.plans import export as export_plan
-from pricetide.session import work_dir
+from pricetide.session import ensure_checkpoint_dir, work_dir
 from pricetide.sinks import history_store
 from pricetide.sinks.json_export import export_json
 from pricetide.sources import paths
@@ -541,6 +541,29 @@ def published_overview(spark, root, cfg: RunConfig = DEFAULT):
     return returns.published_overview(t.securities, t.parameter_log, t.prices, cfg.as_of)
 
 
+def adjusted_prices(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return returns.adjusted_prices(t.prices, t.distributions)
+
+
+def mortgage_spreads(spark, root, cfg: RunConfig = DEFAULT):
+    t = _t(spark, root)
+    return returns.mortgage_spreads(t.prices, master.resolve_series(t.feed_series, t.securities), cfg.rss_rate_name)
+
+
+def publish_changes(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
+    """Apply all quotes and publish what changed in the price export, as JSON
+    below ``folder/price_changes``. Only the days that quotes touch are compared."""
+    t = _t(spark, root)
+    days = history_store.collect_days(history.touched_days(quotes.prepare_quotes(t.quotes, cfg.positive_sources)))
+    rebuilt = collect.rebuild_history_from_quotes(t.prices, t.quotes, cfg, days)
+    old, new = (history.trailing_prices(history.on_days(df, days), cfg.as_of, cfg.trailing_days) for df in (t.prices, rebuilt))
+    ensure_checkpoint_dir(spark)
+    changes = returns.price_changes(old, new).checkpoint()
+    export_json(changes, f"{folder or work_dir(spark, 'publish_changes')}/price_changes")
+    return changes
+
+
 # ---------------------------------------------------------------------------
 # Learned checks
 # ---------------------------------------------------------------------------

@@ -57,6 +57,9 @@ CASES = {
     "daily_returns_by_currency": (jobs.daily_returns_by_currency, returns.DAILY_RETURNS_BY_CURRENCY_SQL),
     "published_overview": (jobs.published_overview, returns.PUBLISHED_OVERVIEW_SQL),
     "total_returns": (jobs.total_returns, returns.TOTAL_RETURNS_SQL),
+    "adjusted_prices": (jobs.adjusted_prices, returns.ADJUSTED_PRICES_SQL),
+    "mortgage_spreads": (jobs.mortgage_spreads, returns.MORTGAGE_SPREADS_SQL),
+    "publish_changes": (jobs.publish_changes, collect.PUBLISH_CHANGES_SQL),
     "ambiguous_names": (jobs.ambiguous_names, master.AMBIGUOUS_NAMES_SQL),
     "distribution_yield": (jobs.distribution_yield, analytics.DISTRIBUTION_YIELD_SQL),
     "unresolved_series": (jobs.unresolved_series, master.UNRESOLVED_SERIES_SQL),
