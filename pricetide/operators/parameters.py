@@ -237,3 +237,54 @@ WITH t AS (SELECT *, row_number() OVER (PARTITION BY security_id ORDER BY valid_
 SELECT security_id, parameter_value AS last_ticker, valid_to AS expired_on FROM t
 WHERE rn = 1 AND n_valid = 0 AND security_id IN (""" + SECURITIES_FOR_SOURCE_SQL + """)
 """
+
+
+def flatten_parameter_log(log: DataFrame) -> DataFrame:
+    """The log without overlaps: at most one value per security, parameter and day.
+
+    On each day the covering version with the greatest ``valid_from`` counts, of
+    equal ones that with the greater value, so an older version takes over again
+    when a newer one ends first. Each row is one longest run of days with the
+    same value; ``valid_to`` is NULL while it is open.
+
+    Repeated versions are folded before they are gathered by security and
+    parameter, which leaves at most one per start day and value.
+    """
+    key = ["security_id", "parameter_id"]
+    versions = (log.where("valid_to is null or valid_to >= valid_from").groupBy(*key, "valid_from", "parameter_value")
+                .agg(F.bool_or(F.col("valid_to").isNull()).alias("open"), F.max("valid_to").alias("valid_to"))
+                .groupBy(*key).agg(F.collect_list(F.struct("valid_from", "parameter_value", "open", "valid_to")).alias("v")))
+    ends = F.transform(F.filter("v", lambda v: ~v["open"]), lambda v: F.date_add(v["valid_to"], 1))
+    starts = F.array_sort(F.array_distinct(F.concat(F.col("v.valid_from"), ends)))  # days on which the value may change
+
+    def winner(day):
+        return F.array_max(F.filter("v", lambda v: (v["valid_from"] <= day) & (v["open"] | (v["valid_to"] >= day))))
+
+    pieces = (versions.withColumn("days", starts)
+              .withColumn("piece", F.explode(F.transform("days", lambda day, i: F.struct(
+                  day.alias("start"), F.date_sub(F.get("days", i + 1), 1).alias("end"), winner(day).alias("w")))))
+              .where("piece.w is not null").select(*key, "piece.start", "piece.end", F.col("piece.w.parameter_value").alias("parameter_value")))
+    order = Window.partitionBy(*key).orderBy("start")
+    joined = F.lag("parameter_value").over(order).eqNullSafe(F.col("parameter_value")) & (F.date_add(F.lag("end").over(order), 1) == F.col("start"))
+    runs = (pieces.withColumn("new", (~F.coalesce(joined, F.lit(False))).cast("int"))
+            .withColumn("run", F.sum("new").over(order)))
+    return (runs.groupBy(*key, "run").agg(F.first("parameter_value").alias("parameter_value"), F.min("start").alias("valid_from"),
+                                          F.max(F.struct(F.col("end").isNull().alias("open"), "end")).alias("last"))
+            .select(*key, "parameter_value", "valid_from", F.col("last.end").alias("valid_to")))
+
+
+FLATTEN_PARAMETER_LOG_SQL = """
+WITH v AS (SELECT DISTINCT * FROM parameter_log WHERE valid_to IS NULL OR valid_to >= valid_from),
+b AS (SELECT security_id, parameter_id, valid_from AS d FROM v
+      UNION SELECT security_id, parameter_id, valid_to + 1 FROM v WHERE valid_to IS NOT NULL),
+i AS (SELECT *, lead(d) OVER (PARTITION BY security_id, parameter_id ORDER BY d) - 1 AS e FROM b),
+w AS (SELECT i.security_id, i.parameter_id, i.d, i.e, v.parameter_value FROM i JOIN v ON v.security_id = i.security_id
+        AND v.parameter_id = i.parameter_id AND v.valid_from <= i.d AND (v.valid_to IS NULL OR v.valid_to >= i.d)
+      QUALIFY row_number() OVER (PARTITION BY i.security_id, i.parameter_id, i.d ORDER BY v.valid_from DESC, v.parameter_value DESC NULLS LAST) = 1),
+c AS (SELECT *, CASE WHEN lag(e) OVER o + 1 = d AND lag(parameter_value) OVER o IS NOT DISTINCT FROM parameter_value THEN 0 ELSE 1 END AS n
+      FROM w WINDOW o AS (PARTITION BY security_id, parameter_id ORDER BY d)),
+g AS (SELECT *, sum(n) OVER (PARTITION BY security_id, parameter_id ORDER BY d) AS run FROM c)
+SELECT security_id, parameter_id, any_value(parameter_value) AS parameter_value, min(d) AS valid_from,
+  CASE WHEN count(*) = count(e) THEN max(e) END AS valid_to
+FROM g GROUP BY security_id, parameter_id, run
+"""

@@ -226,3 +226,39 @@ def price_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     kind = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
     return (a.join(b, key, "full").where(~F.col("old").eqNullSafe(F.col("new")))
             .select(*key, kind.alias("change"), *[F.col(f"new.{c}").alias(c) for c in values]))
+
+
+def risk_figures(prices: DataFrame, start: dt.datetime, as_of: dt.datetime) -> DataFrame:
+    """How much each security's daily price swung after ``start`` up to ``as_of``,
+    per currency: the standard deviation of its day-over-day returns, its deepest
+    fall from a peak, and the days of that peak, the low and the recovery (NULL if
+    there was none). All windows run over one row per day."""
+    key = ["security_id", "currency"]
+    days = _last_of_day(prices.where((F.col("value_ts") > ts_literal(start)) & (F.col("value_ts") <= ts_literal(as_of))))
+    order, whole = Window.partitionBy(*key).orderBy(DAY), Window.partitionBy(*key)
+    rows = (days.withColumns({"ret": F.col("price") / F.lag("price").over(order) - 1,
+                              "peak": F.max(F.struct("price", DAY)).over(order.rowsBetween(Window.unboundedPreceding, 0))})
+            .withColumn("fall", F.col("price") / F.col("peak.price") - 1)
+            .withColumn("low", F.min(F.struct("fall", DAY, "peak")).over(whole)))
+    recovered = F.when((F.col(DAY) > F.col(f"low.{DAY}")) & (F.col("price") >= F.col("low.peak.price")), F.col(DAY))
+    out = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n_days"), F.stddev_samp("ret").alias("volatility"),
+                                 F.first("low").alias("low"), F.min(recovered).alias("recovery"))
+    fell = F.col("low.fall") < 0
+    return out.select(*key, "n_days", "volatility", F.col("low.fall").alias("max_fall"), F.when(fell, F.col(f"low.peak.{DAY}")).alias("peak_day"),
+                      F.when(fell, F.col(f"low.{DAY}")).alias("low_day"), F.when(fell, F.col("recovery")).alias("recovery_day"))
+
+
+RISK_FIGURES_SQL = """
+WITH d AS (SELECT security_id, currency, CAST(value_ts AS DATE) AS day, arg_max(price, value_ts) AS price FROM prices
+           WHERE currency IS NOT NULL AND price > 0 AND isfinite(price)
+             AND value_ts > TIMESTAMP '2024-01-15 16:45:30' AND value_ts <= TIMESTAMP '2025-01-15 16:45:30' GROUP BY 1, 2, 3),
+r AS (SELECT *, price / lag(price) OVER w - 1 AS ret, price / max(price) OVER w - 1 AS fall, max(price) OVER w AS peak
+      FROM d WINDOW w AS (PARTITION BY security_id, currency ORDER BY day)),
+l AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY security_id, currency ORDER BY fall, day) = 1),
+n AS (SELECT security_id, currency, count(*) AS n_days, stddev_samp(ret) AS volatility FROM r GROUP BY 1, 2)
+SELECT n.security_id, n.currency, n.n_days, n.volatility, l.fall AS max_fall,
+  (SELECT max(d.day) FROM d WHERE l.fall < 0 AND d.security_id = l.security_id AND d.currency = l.currency AND d.day < l.day AND d.price = l.peak) AS peak_day,
+  CASE WHEN l.fall < 0 THEN l.day END AS low_day,
+  (SELECT min(d.day) FROM d WHERE l.fall < 0 AND d.security_id = l.security_id AND d.currency = l.currency AND d.day > l.day AND d.price >= l.peak) AS recovery_day
+FROM n JOIN l ON l.security_id = n.security_id AND l.currency = n.currency
+"""

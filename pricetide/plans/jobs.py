@@ -103,6 +103,10 @@ def parameter_timeline(spark, root, cfg: RunConfig = DEFAULT):
     return parameters.parameter_timeline(_t(spark, root).parameter_log)
 
 
+def flatten_parameter_log(spark, root, cfg: RunConfig = DEFAULT):
+    return parameters.flatten_parameter_log(_t(spark, root).parameter_log)
+
+
 def ticker_changes(spark, root, cfg: RunConfig = DEFAULT):
     return parameters.ticker_changes(_t(spark, root).parameter_log)
 
@@ -551,6 +555,10 @@ def mortgage_spreads(spark, root, cfg: RunConfig = DEFAULT):
     return returns.mortgage_spreads(t.prices, master.resolve_series(t.feed_series, t.securities), cfg.rss_rate_name)
 
 
+def risk_figures(spark, root, cfg: RunConfig = DEFAULT):
+    return returns.risk_figures(_t(spark, root).prices, cfg.year_ago, cfg.as_of)
+
+
 def publish_changes(spark, root, cfg: RunConfig = DEFAULT, folder: str | None = None):
     """Apply all quotes and publish what changed in the price export, as JSON
     below ``folder/price_changes``. Only the days that quotes touch are compared."""

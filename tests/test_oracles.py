@@ -60,6 +60,8 @@ CASES = {
     "adjusted_prices": (jobs.adjusted_prices, returns.ADJUSTED_PRICES_SQL),
     "mortgage_spreads": (jobs.mortgage_spreads, returns.MORTGAGE_SPREADS_SQL),
     "publish_changes": (jobs.publish_changes, collect.PUBLISH_CHANGES_SQL),
+    "flatten_parameter_log": (jobs.flatten_parameter_log, parameters.FLATTEN_PARAMETER_LOG_SQL),
+    "risk_figures": (jobs.risk_figures, returns.RISK_FIGURES_SQL),
     "ambiguous_names": (jobs.ambiguous_names, master.AMBIGUOUS_NAMES_SQL),
     "distribution_yield": (jobs.distribution_yield, analytics.DISTRIBUTION_YIELD_SQL),
     "unresolved_series": (jobs.unresolved_series, master.UNRESOLVED_SERIES_SQL),

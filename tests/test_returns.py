@@ -4,7 +4,7 @@ import datetime as dt
 import decimal
 
 from pricetide import schemas
-from pricetide.operators import returns
+from pricetide.operators import parameters, returns
 from tests.conftest import prices_df, ts
 
 
@@ -57,3 +57,26 @@ def test_changes_turn_the_old_export_into_the_new_one(spark):
     new = prices(spark, (1, 1, 1, "CHF"), (1, 2, nan, None), (1, 4, 4, "CHF"), (1, 5, None, None))
     got = {r.value_ts.day: (r.change, r.price, r.source) for r in returns.price_changes(old, new).collect()}
     assert got == {3: ("removed", None, None), 4: ("changed", 4.0, "x"), 5: ("added", None, "x")}
+
+
+def test_deepest_fall_and_recovery(spark):
+    df = prices(spark, *[(1, day, p, "CHF") for day, p in enumerate([10, 12, 12, 6, 9, 12, 6, 13], 1)],
+                (2, 1, 5, "CHF"), (2, 2, 5, "CHF"), (3, 1, 8, "CHF"), (3, 2, 4, "CHF"))
+    got = {r.security_id: tuple(x.day if isinstance(x, dt.date) else x for x in r[2:]) for r in returns.risk_figures(df, ts("2023-12-31"), ts("2024-01-31")).collect()}
+    assert got[1][0] == 8 and got[1][2:] == (-0.5, 3, 4, 6)
+    assert got[2] == (2, None, 0.0, None, None, None)
+    assert got[3] == (2, None, -0.5, 1, 2, None)
+
+
+def test_an_older_version_takes_over_again(spark):
+    def day(n):
+        return n and dt.date(2024, 1, n)
+
+    def flat(rows):
+        log = spark.createDataFrame([(1, 20, v, day(a), day(b)) for v, a, b in rows], schemas.PARAMETER_LOG)
+        return sorted(((r.parameter_value, r.valid_from.day, r.valid_to and r.valid_to.day) for r in parameters.flatten_parameter_log(log).collect()), key=lambda r: r[1])
+
+    once = flat([("a", 1, None), ("b", 5, 7), ("b", 8, 9), ("c", 5, 6), ("b", 5, 7), ("x", 9, 2), (None, 20, 21)])
+    assert once == [("a", 1, 4), ("c", 5, 6), ("b", 7, 9), ("a", 10, 19), (None, 20, 21), ("a", 22, None)]
+    assert flat(once) == once
+    assert flat([("a", 1, 2), ("a", 3, 4), ("a", 6, 7)]) == [("a", 1, 4), ("a", 6, 7)]
