@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricetide.schemas import PUBLISHED_NAMES
-from pricetide.session import work_dir
-from pricetide.sources.paths import join_files
+from pricetide.sources.paths import join_files, scratch_folder
 
 
 def _encode(field: T.StructField) -> Column:
@@ -60,7 +59,7 @@ def export_json(df: DataFrame, path: str, single_file: bool = False) -> int:
     record = encode_records(df)
     if not single_file:
         return _write_text(df.select(record.alias("value")), path)
-    parts = work_dir(df.sparkSession, "json-parts")
-    rows = _write_text(df.select(F.concat(F.lit(","), record).alias("value")), parts)
-    join_files(df.sparkSession, parts, path, head="[", skip=1, tail="]")  # no comma before the first record
+    with scratch_folder(df.sparkSession, "json-parts") as parts:
+        rows = _write_text(df.select(F.concat(F.lit(","), record).alias("value")), parts)
+        join_files(df.sparkSession, parts, path, head="[", skip=1, tail="]")  # no comma before the first record
     return rows

@@ -3,8 +3,13 @@ any store Spark can read (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from pricetide.session import work_dir
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -40,9 +45,9 @@ def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
 
 def join_files(spark: SparkSession, folder: str, target: str, head: str = "", skip: int = 0, tail: str = "") -> None:
     """Join the part files of a folder that Spark wrote, in order, into the file
-    ``target``, replacing it, and remove the folder. The first ``skip`` bytes of
-    the first part with content are left out. Bytes are copied by buffer, so no
-    file has to fit in memory."""
+    ``target``, replacing it. The first ``skip`` bytes of the first part with
+    content are left out. Bytes are copied by buffer, so no file has to fit in
+    memory."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     source, parts = _fs(spark, folder)
     goal, path = _fs(spark, target)
@@ -57,4 +62,14 @@ def join_files(spark: SparkSession, folder: str, target: str, head: str = "", sk
         part.close()
     out.write(bytearray(tail.encode()))
     out.close()
-    source.delete(parts, True)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder in the shared work folder that goes when the block ends."""
+    folder = work_dir(spark, job)
+    try:
+        yield folder
+    finally:
+        fs, made = _fs(spark, folder)
+        fs.delete(made, True)
