@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pricetide.functions.numbers import is_usable, parse_decimal_comma, parse_grouped_number
 from pricetide.functions.text import decode_ticker, html_to_text
 from pricetide.functions.times import at_hour, ts_literal
+from pricetide.operators.common import broadcast_if_small
 
 # Row shapes returned by the extractors.
 RATE_COLUMNS = ["payload_id", "series_key", "fetched_at", "price", "error"]
@@ -73,7 +74,7 @@ def extract_rss_series(payloads: DataFrame, names: DataFrame) -> DataFrame:
     items = F.regexp_extract_all(F.col("body"), _rx(ITEM_PATTERN), F.lit(1))
     wanted = names.where("series_key is not null").select(F.lit("rss").alias("feed"), "series_key").distinct()
     df = (_feed(payloads, "rss").select("feed", "payload_id", "fetched_at", F.col("body").isNull().alias("_none"), items.alias("_items"))
-          .join(wanted, "feed").withColumn("_name", rss_rate_pattern(F.col("series_key")))
+          .join(broadcast_if_small(wanted), "feed").withColumn("_name", rss_rate_pattern(F.col("series_key")))
           .withColumn("_item", F.get(F.filter("_items", lambda x: F.rlike(x, F.col("_name"))), F.lit(0)))
           .withColumn("_txt", _extract(F.col("_item"), RSS_VALUE_PATTERN))
           .withColumn("_num", parse_decimal_comma("_txt")))

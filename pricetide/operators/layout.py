@@ -46,7 +46,7 @@ def page_layout_drift(payloads: DataFrame, cfg: RunConfig) -> DataFrame:
     n_pages = base.groupBy("feed").agg(F.count(F.lit(1)).alias("n_pages"))
     exploded = base.select("payload_id", "feed", F.explode("tags").alias("tag"))
     profile = (exploded.groupBy("feed", "tag").agg(F.count(F.lit(1)).alias("df"))
-               .join(n_pages, "feed")
+               .join(F.broadcast(n_pages), "feed")  # one row per feed
                .withColumn("share", F.col("df") / F.col("n_pages")))
     common = (profile.where(F.col("share") >= COMMON_SHARE).groupBy("feed")
               .agg(F.count(F.lit(1)).alias("n_common")))
@@ -54,7 +54,7 @@ def page_layout_drift(payloads: DataFrame, cfg: RunConfig) -> DataFrame:
                 .groupBy("payload_id")
                 .agg(F.count_if(F.col("share") >= COMMON_SHARE).alias("common_present"),
                      F.count_if(F.col("share") <= RARE_SHARE).alias("rare_tags")))
-    scored = (base.join(per_page, "payload_id", "left").join(common, "feed", "left")
+    scored = (base.join(per_page, "payload_id", "left").join(F.broadcast(common), "feed", "left")
               .select("payload_id", "feed", "feed_key", "fetched_at",
                       F.size("tags").alias("n_tags"),
                       (F.coalesce("n_common", F.lit(0)) - F.coalesce("common_present", F.lit(0)))
