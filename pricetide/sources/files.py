@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetide.sources.paths import empty_files
-
 # Path layout of a landed response: feed, feed key and payload id.
 _PATH = r"/([^/]+)/([^/]+)/([^/]+)\.raw$"
 
@@ -24,16 +22,17 @@ def scan_payloads(spark: SparkSession, path: str) -> DataFrame:
     from the path; ``body`` is the bytes decoded as UTF-8 with each invalid
     sequence replaced by U+FFFD, so undecodable bytes never fail the job.
 
-    File sources make no read split for a zero-length file, so the empty
-    files are found by a listing on the Spark driver and added with an
+    File sources list zero-length files but do not read them, so the rows
+    read are joined to the source's own listing; what is only listed has an
     empty body and 0 bytes.
     """
     files = (spark.read.format("binaryFile")
              .option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.raw")
              .load(path))
-    read = files.select(*_keys("path"), F.col("length").alias("n_bytes"),
+    listed = spark.createDataFrame([(f,) for f in files.inputFiles()], "file string")
+    read = files.select(F.input_file_name().alias("file"), F.col("length").alias("n_bytes"),
                         F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
-    empty = (spark.createDataFrame([(p,) for p in empty_files(spark, path, ".raw")], "path string")
-             .select(*_keys("path"), F.lit(0).cast("long").alias("n_bytes"), F.lit("").alias("body")))
-    return read.unionByName(empty)
+    name = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))  # listed names are URIs, in which + is a plain sign
+    return listed.join(read, "file", "left").select(
+        *_keys(name), F.coalesce("n_bytes", F.lit(0).cast("long")).alias("n_bytes"), F.coalesce("body", F.lit("")).alias("body"))

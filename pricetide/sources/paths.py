@@ -27,22 +27,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def empty_files(spark: SparkSession, path: str, suffix: str) -> list[str]:
-    """Paths of the zero-length files below ``path`` whose names end with
-    ``suffix``, from a recursive listing on the Spark driver (the listing a
-    file source makes anyway); only the empty ones are kept."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    found = []
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        status = it.next()
-        if status.getLen() == 0 and status.getPath().getName().endswith(suffix):
-            found.append(status.getPath().toString())
-    return found
-
-
 def join_files(spark: SparkSession, folder: str, target: str, head: str = "", skip: int = 0, tail: str = "") -> None:
     """Join the part files of a folder that Spark wrote, in order, into the file
     ``target``, replacing it. The first ``skip`` bytes of the first part with

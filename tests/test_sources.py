@@ -1,5 +1,6 @@
 import os
 import tempfile
+import time
 
 from pricetide.sources.files import scan_payloads
 
@@ -23,6 +24,29 @@ def test_scan_payloads_replaces_bad_bytes_and_keeps_empty_files(spark):
     assert (rows["b1"].feed, rows["b1"].n_bytes, rows["b1"].body) == ("rss", 0, "")
 
 
+def test_scan_payloads_keeps_names_with_signs(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{root}/quote/a b+c%2B")
+    names = {"full é+%41": b"x", "empty é+%41": b""}  # made up for the test
+    for name, data in names.items():
+        with open(f"{root}/quote/a b+c%2B/{name}.raw", "wb") as f:
+            f.write(data)
+    assert ({(r.payload_id, r.feed_key, r.n_bytes) for r in scan_payloads(spark, root).collect()}
+            == {(name, "a b+c%2B", len(data)) for name, data in names.items()})
+
+
+def test_scan_payloads_asks_the_file_system_by_folder_not_by_file(spark):
+    root = tempfile.mkdtemp(prefix="run-")
+    os.makedirs(f"{root}/quote/1")
+    for i in range(3000):
+        with open(f"{root}/quote/1/{i}.raw", "wb") as f:
+            f.write(b"x" * (i % 2))
+    start = time.monotonic()
+    files = scan_payloads(spark, root)
+    assert time.monotonic() - start < 6  # a call for each file takes 15 seconds
+    assert files.where("n_bytes = 0 and body = ''").count() == files.where("n_bytes = 1 and body = 'x'").count() == 1500
+
+
 def test_scan_table_declared_schema(spark, data_dir):
     from pricetide import schemas
     from pricetide.sources.tables import scan_table
