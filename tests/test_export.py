@@ -4,6 +4,9 @@ import json
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from pricetide.sinks.json_export import encode_records, export_json
 
 
@@ -66,3 +69,28 @@ def test_bundle_round_trip(spark, data_dir):
     keys = [(p["SecurityID"], p["ValueDate"]) for p in prices]
     assert keys == sorted(keys) and set(prices[0]) == {"SecurityID", "ValueDate", "PriceLC", "Currency", "Source"}
     assert report["securities"] == len(records("securities"))
+
+
+def test_array_files_are_read_back_in_blocks(spark):
+    from pricetide.plans.export import published_records
+
+    folder, n = tempfile.mkdtemp(prefix="run-"), 5000
+    rows = spark.range(n).select((n - F.col("id")).alias("security_id"), F.lit("ö\n,[").alias("name"))
+    assert export_json(rows.orderBy(F.desc("security_id")), f"{folder}/securities.json", single_file=True) == n
+    assert export_json(rows.limit(1), f"{folder}/prices.json", single_file=True) == 1
+    assert export_json(rows.limit(0), f"{folder}/values.json", single_file=True) == 0
+    names, size = ["securities", "prices", "values"], "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "20000")
+        records = published_records(spark, folder, names).withColumn("task", F.spark_partition_id()).collect()
+        assert len({r.task for r in records if r.dataset == "securities"}) > 5
+        assert sorted((r.position, r.security_id) for r in records if r.dataset == "securities") == [(i, n - i) for i in range(n)]
+        assert [r.position for r in records if r.dataset != "securities"] == [0]
+        folder = tempfile.mkdtemp(prefix="run-")
+        with open(f"{folder}/values.json", "w", encoding="utf-8") as f:
+            f.write('[{"SecurityID":1}\n')  # made up for the test: an array that does not end
+        with pytest.raises(Exception, match="not one JSON array"):
+            published_records(spark, folder, ["values"]).collect()
+    finally:
+        spark.conf.set(size, before)
