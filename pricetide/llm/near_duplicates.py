@@ -34,6 +34,7 @@ from pricetide.llm.words import Words, find_words, mix, slices
 SHINGLE = 5
 BANDS, BAND_SIZE = 25, 5
 PAIRS_PER_TEXT = 8  # pairs between classes, per text, for which a bucket is expanded
+RANK_BITS = 22  # places in the table that ranks elements by how common they are
 _ROW_SHIFT = np.uint64(52)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -139,22 +140,51 @@ def _with_class(texts: DataFrame, classes: DataFrame) -> DataFrame:
             .withColumn("class", F.coalesce("component", "text_id")).drop("component"))
 
 
-def _occurrences(shingle: int):
-    """A row for each shingle of a text; the n-th repeat of a shingle is an
-    element of its own, which makes the weighted similarity one of plain sets."""
+def _elements(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of each shingle of the texts; the n-th repeat of a shingle is
+    an element of its own, which makes the weighted similarity one of plain sets."""
+    keys, weights = _shingle_bags(find_words(texts), shingle)
+    owner = np.repeat(np.arange(len(keys)), weights)
+    repeat = np.arange(len(owner)) - np.repeat(np.cumsum(weights) - weights, weights)
+    return (keys[owner] >> _ROW_SHIFT).astype(np.int64), mix((keys[owner] << np.uint64(12)) + repeat.astype(np.uint64) * _STEP)
+
+
+def _element_counts(shingle: int):
+    """How many elements fall on each place of the table of ranks, and the
+    smallest and largest class they come from."""
     def run(batches):
         for batch in batches:
             for first, n in slices(batch.column("text"), 1 << 20):
-                keys, weights = _shingle_bags(find_words(batch.column("text").slice(first, n)), shingle)
-                owner = np.repeat(np.arange(len(keys)), weights)
-                repeat = np.arange(len(owner)) - np.repeat(np.cumsum(weights) - weights, weights)
-                row = (keys[owner] >> _ROW_SHIFT).astype(np.int64)
-                element = mix((keys[owner] << np.uint64(12)) + repeat.astype(np.uint64) * _STEP)
-                at = pa.array(row + first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("text_id").take(at), batch.column("class").take(at),
-                     pa.array(np.bincount(row, minlength=n)[row]), pa.array(element.view(np.int64))],
-                    names=["text_id", "class", "size", "element"])
+                row, element = _elements(batch.column("text").slice(first, n), shingle)
+                owner = np.asarray(batch.column("class").slice(first, n))[row]
+                place = (element >> np.uint64(64 - RANK_BITS)).astype(np.int32)
+                order = np.argsort(place, kind="stable")
+                place, owner = place[order], owner[order]
+                new = np.flatnonzero(np.diff(place, prepend=-1))
+                if len(new):
+                    yield pa.RecordBatch.from_pydict({
+                        "place": place[new], "n": np.diff(np.append(new, len(place))),
+                        "low": np.minimum.reduceat(owner, new), "high": np.maximum.reduceat(owner, new)})
+    return run
+
+
+def _first_elements(ranks, shingle: int, similarity: float):
+    """The early elements of each text, see ``_early_elements``."""
+    def run(batches):
+        rank_of = np.frombuffer(ranks.value, np.uint8)
+        for batch in batches:
+            for first, n in slices(batch.column("text"), 1 << 20):
+                row, element = _elements(batch.column("text").slice(first, n), shingle)
+                size = np.bincount(row, minlength=n)
+                rank = rank_of[element >> np.uint64(64 - RANK_BITS)]
+                order = np.lexsort((element, rank, row))
+                order = order[rank[order] > 0]
+                row, element = row[order], element[order]
+                left = np.cumsum(np.bincount(row, minlength=n))[row] - np.arange(len(row))
+                early = left >= similarity * size[row] - 1e-6
+                yield pa.RecordBatch.from_pydict({
+                    "text_id": batch.column("text_id").take(pa.array(row[early] + first)), "size": size[row[early]],
+                    "left": left[early], "element": element[early].view(np.int64)})
     return run
 
 
@@ -164,18 +194,26 @@ def _early_elements(members: DataFrame, bodies: DataFrame, shingle: int, similar
 
     Of a text's n elements, at least ``similarity`` * n are in a similar text
     too. The first common element in any fixed order therefore comes early in
-    both texts, and what follows it bounds the similarity. Elements that only
-    one class has come first in the order, then rare ones.
+    both texts, and what follows it bounds the similarity. Rare elements come
+    first, by a table of ranks of fixed size; elements on a place of the table
+    that only one class has are left out.
     """
-    elements = staged(bodies.join(members, "text_id").select("text_id", "class", "text")
-                      .mapInArrow(_occurrences(shingle), "text_id long, class long, size long, element long"), files)
-    common = (elements.groupBy("element").agg(F.count("text_id").alias("n"), F.min("class").alias("x"), F.max("class").alias("y"))
-              .where("x <> y").select("element", "n"))
-    return staged(elements.join(common, "element").groupBy("text_id", "size")
-                  .agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("common"))
-                  .select("text_id", "size", F.size("common").alias("common_size"), F.posexplode("common").alias("at", "e"))
-                  .select("text_id", "size", (F.col("common_size") - F.col("at")).alias("left"), F.col("e.element").alias("element"))
-                  .where(F.col("left") >= similarity * F.col("size") - 1e-6), files)
+    texts = staged(bodies.join(members, "text_id").select("text_id", "class", "text"), files)
+    counts = (texts.mapInArrow(_element_counts(shingle), "place int, n long, low long, high long")
+              .groupBy("place").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+              .where("low <> high").select("place", F.least(F.lit(255), 1 + F.floor(8 * F.log2("n"))).cast("int").alias("rank")).toPandas())
+    ranks = np.zeros(1 << RANK_BITS, np.uint8)
+    ranks[counts["place"].to_numpy(np.int64)] = counts["rank"].to_numpy(np.uint8)
+    return staged(texts.mapInArrow(_first_elements(texts.sparkSession.sparkContext.broadcast(ranks.tobytes()), shingle, similarity),
+                                   "text_id long, size long, left long, element long"), files)
+
+
+def _heads(early: DataFrame) -> DataFrame:
+    """One text for each element: the one with the largest share of common
+    elements, which differs least from the others. A long text that merely
+    contains the others has more of them, but is similar to none."""
+    return (early.groupBy("element").agg(F.max(F.struct(F.col("left") / F.col("size"), "left", "size", "text_id")).alias("b"))
+            .select("element", "b.left", "b.size", "b.text_id"))
 
 
 def _may_be_similar(similarity: float) -> Column:
@@ -224,7 +262,7 @@ def near_duplicate_classes(documents: DataFrame, id_col: str = "doc_id", text_co
         crowded = _shared(_with_class(placed.where("not few").select("band", "text_id"), classes), files).select("text_id", "class").distinct()
         if not crowded.isEmpty():
             early = _early_elements(crowded, bodies, shingle, similarity, files)
-            heads = early.groupBy("element").agg(F.max(F.struct("left", "size", "text_id")).alias("b")).select("element", "b.*")
+            heads = _heads(early)
             for others in (heads, early):  # one text of each element first, as its links spare most other pairs
                 a, b = (_with_class(x, classes).alias(n) for x, n in ((early, "a"), (others, "b")))
                 pairs = (a.join(b, (F.col("a.element") == F.col("b.element")) & (F.col("a.class") != F.col("b.class")) & _may_be_similar(similarity))

@@ -18,6 +18,7 @@ from pricetide.llm.exact_duplicates import exact_duplicates
 from pricetide.llm.language import learn_pieces
 from pricetide.llm.line_templates import drop_recurring_lines
 from pricetide.llm.mixing import mix_sources
+from pricetide.llm import near_duplicates
 from pricetide.llm.near_duplicates import bag_signatures, near_duplicate_classes
 from pricetide.llm.packing import best_fit_decreasing, pack_tokens
 from pricetide.llm.tokens import count_tokens
@@ -160,6 +161,13 @@ def test_near_duplicates_among_texts_that_share_boilerplate(spark):
     assert {r.doc_id: r.class_id for r in got} == {i: i - i % 2 for i in range(120)}
 
 
+def test_near_duplicates_compare_a_group_with_a_text_like_it(spark):
+    """Not with a longer text that contains the group's words and is similar to none."""
+    early = spark.createDataFrame([(1, 150, 135, 7), (2, 150, 148, 7), (3, 900, 850, 7), (3, 900, 849, 8), (4, 150, 150, 7)],
+                                  "text_id long, size long, left long, element long")
+    assert {r.element: r.text_id for r in near_duplicates._heads(early).collect()} == {7: 4, 8: 3}
+
+
 @pytest.mark.parametrize("digest", [None, lambda text: F.substring(F.sha2(text, 256), 1, 1)])
 def test_exact_duplicates(spark, docs, tmp_path, digest):
     """Also with a digest of one hex digit, so that most texts collide."""
